@@ -10,13 +10,16 @@ history is kept.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keys import assign_dense_keys
+from strata.operators.quality import CheckFailed
 
 
 def changed(old: Sequence[Column], new: Sequence[Column]) -> Column:
@@ -24,23 +27,26 @@ def changed(old: Sequence[Column], new: Sequence[Column]) -> Column:
     return ~F.struct(*old).eqNullSafe(F.struct(*new))
 
 
-def stage_distinct(silver: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Distinct members, renamed ``{dimension column: silver column}``."""
-    return silver.select(*[F.col(src).alias(dst) for dst, src in columns.items()]).distinct()
+def stage_members(silver: DataFrame, key: dict[str, Column], attrs: dict[str, Column],
+                  required: Sequence[str], greatest: dict[str, Column] | None = None) -> DataFrame:
+    """One row per natural key, staged in one aggregation (one shuffle on the key).
 
-
-def stage_greatest(silver: DataFrame, group: dict[str, str], attr: str, source: str,
-                   order: Column | None = None) -> DataFrame:
-    """One row per group with the greatest non-null ``source`` value (binary order).
-
-    With ``order`` (a comparison key of ``source``) the greatest under that key
-    wins, ties broken by the binary value.
+    ``key`` and ``attrs`` map dimension column names to Silver expressions.
+    Adds ``_variants``, the number of distinct attribute tuples of the key (a
+    type-1 load needs exactly one), and ``_missing``, whether a required value
+    is NULL. ``greatest`` attributes are not part of the tuple: they take the
+    greatest value over the key's rows (their expression is the aggregate).
+    Duplicates of a hot key collapse in the map-side partial aggregation.
     """
-    grouped = silver.groupBy(*[F.col(src).alias(dst) for dst, src in group.items()])
-    if order is None:
-        return grouped.agg(F.max(source).alias(attr))
-    best = F.max_by(F.col(source), F.struct(order, F.col(source)))
-    return grouped.agg(best.alias(attr))
+    greatest = greatest or {}
+    tuple_ = F.struct(*[c.alias(n) for n, c in attrs.items()])
+    grouped = silver.groupBy(*[c.alias(n) for n, c in key.items()]).agg(
+        F.count_distinct(tuple_).alias("_variants"),
+        F.first(tuple_, ignorenulls=False).alias("_attrs"),
+        *[agg.alias(n) for n, agg in greatest.items()])
+    staged = grouped.select(*key, *[F.col(f"_attrs.{n}").alias(n) for n in attrs], *greatest, "_variants")
+    missing = reduce(operator.or_, [F.col(c).isNull() for c in required], F.lit(False))
+    return staged.withColumn("_missing", missing)
 
 
 @dataclass
@@ -63,13 +69,16 @@ class UpsertPlan:
 
 
 def scd1_upsert(current: DataFrame, staged: DataFrame, surrogate: str,
-                natural_key: Sequence[str], attributes: Sequence[str]) -> UpsertPlan:
-    """Merge ``staged`` members into the ``current`` dimension (type 1).
+                natural_key: Sequence[str], attributes: Sequence[str], name: str = "dimension") -> UpsertPlan:
+    """Merge ``staged`` members (from :func:`stage_members`) into ``current`` (type 1).
 
-    ``staged`` must hold one row per natural key (checked by the caller).
+    One aggregate job checks the staged members (one attribute tuple per key,
+    no missing required value) and counts changes; it raises
+    :class:`~strata.operators.quality.CheckFailed` before anything is written.
     """
     cur = current.select(surrogate, *natural_key, *[F.col(a).alias(f"_old_{a}") for a in attributes])
-    joined = cur.join(staged.withColumn("_staged", F.lit(True)), list(natural_key), "full_outer")
+    incoming = staged.select(*natural_key, *attributes, "_variants", "_missing", F.lit(True).alias("_staged"))
+    joined = cur.join(incoming, list(natural_key), "full_outer")
     staged_flag = F.coalesce(F.col("_staged"), F.lit(False))
     # merged attributes: the staged values when the member is in the batch, else the stored ones
     merged_attrs = [F.when(staged_flag, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a)
@@ -80,17 +89,24 @@ def scd1_upsert(current: DataFrame, staged: DataFrame, surrogate: str,
          & changed([F.col(f"_old_{a}") for a in attributes], [F.col(a) for a in attributes])
          ).alias("_changed"),
         (staged_flag & F.col(surrogate).isNull()).alias("_new"),
+        ((F.col("_variants") > 1) | F.col("_missing")).alias("_bad"),
     ).persist()
     stats = flagged.agg(
         F.count_if(F.col("_changed")).alias("changed"),
         F.count_if(F.col("_new")).alias("inserted"),
+        F.count_if(F.col("_bad")).alias("bad"),
         F.coalesce(F.max(surrogate), F.lit(0)).alias("top"),
     ).first()
+    if stats["bad"]:
+        examples = [r.asDict() for r in flagged.where("_bad").select(*natural_key).limit(5).collect()]
+        flagged.unpersist()
+        raise CheckFailed(f"{name} staging: several values or a missing value per key", examples)
     kept = flagged.where(~F.col("_new")).select(surrogate, *natural_key, *attributes)
     if stats["inserted"]:
         fresh = assign_dense_keys(
             flagged.where(F.col("_new")).select(*natural_key, *attributes),
-            [F.col(k) for k in natural_key], surrogate, start=int(stats["top"]))
+            [F.col(k) for k in natural_key], surrogate, start=int(stats["top"]),
+            known_rows=int(stats["inserted"]))
         merged = kept.unionByName(fresh.select(surrogate, *natural_key, *attributes))
     else:
         merged = kept

@@ -18,14 +18,24 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_dir, shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+# A set of at most this many rows is numbered by one sorted task; larger sets
+# use the per-partition offsets below.
+ONE_TASK_ROWS = 1_000_000
 
 
 def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: str,
-                      start: int | Column = 0, partitions: int | None = None) -> DataFrame:
+                      start: int | Column = 0, partitions: int | None = None,
+                      known_rows: int | None = None) -> DataFrame:
     """Add ``key_name`` = start + 1, start + 2, ... in ascending ``order``.
 
     ``order`` should be unique; equal values get distinct, arbitrary keys.
+    ``known_rows``, when the caller has counted the rows, lets a small set
+    (at most :data:`ONE_TASK_ROWS`) be numbered by one sorted window.
     """
+    base = start if isinstance(start, Column) else F.lit(start)
+    if known_rows is not None and known_rows <= ONE_TASK_ROWS:
+        w = Window.orderBy(*order)
+        return df.withColumn(key_name, (base + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -37,7 +47,6 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str | Column], key_name: st
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
-    base = start if isinstance(start, Column) else F.lit(start)
     numbered = laid_out.join(F.broadcast(offsets), part == F.col("_part"))
     return numbered.withColumn(
         key_name, (base + F.col("_offset") + position + 1).cast("bigint")

@@ -123,7 +123,7 @@ def _conversion_sql() -> str:
         parts.append(f"""select row_id, order_id, product_id, '{m}' as column_name, {m} as value
 from order_lines_raw where {m} is not null and not coalesce(
   regexp_full_match(replace({m}, ',', '.'), '-?[0-9]+(\\.[0-9]+)?')
-  and abs(round(cast(replace({m}, ',', '.') as double), 4)) < 1e14, false)""")
+  and abs(round(try_cast(replace({m}, ',', '.') as double), 4)) < 1e14, false)""")
     for d in ("order_date", "ship_date"):
         parts.append(f"""select row_id, order_id, product_id, '{d}' as column_name, {d} as value
 from order_lines_raw where {d} is not null and (not regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')

@@ -48,3 +48,7 @@ def load_bronze(warehouse: Warehouse, orders: DataFrame, returns: DataFrame) ->
         _length_check(written_returns, RETURN_FIELDS, "bronze returns")
         writes.commit(step="load_bronze")
     return warehouse.read(BRONZE_ORDERS)
+
+
+# Reference SQL: Bronze orders equal the landed lines' 21 fields and file name.
+BRONZE_ORDERS_SQL = "select " + ", ".join(ORDER_FIELDS) + ", file_name from order_lines_raw"

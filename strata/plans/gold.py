@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.convert import date_key, folded
-from strata.operators.dimensions import UpsertPlan, scd1_upsert, stage_distinct, stage_greatest
+from strata.operators.dimensions import UpsertPlan, scd1_upsert, stage_members
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
 from strata.plans.contracts import (DIM_CITY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES,
@@ -35,78 +35,62 @@ CALENDAR_BROADCAST_DAYS = 1_000_000
 
 # -- staging ------------------------------------------------------------------
 
-def stage_customers(silver: DataFrame) -> DataFrame:
-    return stage_distinct(silver, {"customer_id_origin": "customer_id",
-                                   "customer_name": "customer_name", "segment": "segment"})
+def stage_customers(silver: DataFrame, fold_case: bool = False) -> DataFrame:
+    return stage_members(silver, {"customer_id_origin": F.col("customer_id")},
+                         {"customer_name": F.col("customer_name"), "segment": F.col("segment")},
+                         ["customer_id_origin", "customer_name"])
 
 
-def stage_cities(silver: DataFrame) -> DataFrame:
-    return stage_distinct(silver, {"city_origin": "city", "country": "country", "state": "state",
-                                   "postal_code": "postal_code", "region": "region"})
+def stage_cities(silver: DataFrame, fold_case: bool = False) -> DataFrame:
+    return stage_members(silver, {"city_origin": F.col("city"), "postal_code": F.col("postal_code")},
+                         {"country": F.col("country"), "state": F.col("state"), "region": F.col("region")},
+                         ["city_origin", "country", "postal_code"])
 
 
 def stage_products(silver: DataFrame, fold_case: bool = False) -> DataFrame:
-    """One row per (product, category, subcategory) with the greatest name.
+    """One row per product with its category, subcategory and greatest name.
 
-    With ``fold_case`` the grouping and the name comparison ignore case and
-    trailing spaces; the stored text of a group is its binary-smallest spelling.
+    A product staged under two (category, subcategory) pairs has ``_variants``
+    above 1. With ``fold_case`` ids, categories and names compare ignoring case
+    and trailing spaces; a group stores its binary-smallest id, category and
+    subcategory spelling and the name greatest under that comparison.
     """
-    group = {"product_id_origin": "product_id", "category": "category",
-             "sub_category": "sub_category"}
+    required = ["product_id_origin", "category", "sub_category", "product_name"]
     if not fold_case:
-        return stage_greatest(silver, group, "product_name", "product_name")
-    keyed = silver.select(
-        *[F.col(src).alias(dst) for dst, src in group.items()], "product_name",
-        *[folded(src).alias(f"_k_{dst}") for dst, src in group.items()])
-    return (keyed.groupBy(*[f"_k_{d}" for d in group])
-            .agg(*[F.min(d).alias(d) for d in group],
-                 F.max_by("product_name", F.struct(folded("product_name"), F.col("product_name")))
-                 .alias("product_name"))
-            .drop(*[f"_k_{d}" for d in group]))
-
-
-def check_staged(staged: DataFrame, key: list[Column], required: list[str], name: str) -> None:
-    """Raise if a natural key has more than one staged row or a required value is NULL."""
+        return stage_members(silver, {"product_id_origin": F.col("product_id")},
+                             {"category": F.col("category"), "sub_category": F.col("sub_category")},
+                             required, greatest={"product_name": F.max("product_name")})
+    grouped = silver.groupBy(folded("product_id").alias("_k")).agg(
+        F.min("product_id").alias("product_id_origin"),
+        F.count_distinct(F.struct(folded("category"), folded("sub_category"))).alias("_variants"),
+        F.min("category").alias("category"), F.min("sub_category").alias("sub_category"),
+        F.max_by("product_name", F.struct(folded("product_name"), F.col("product_name"))).alias("product_name"))
     missing = reduce(operator.or_, [F.col(c).isNull() for c in required])
-    problems = (staged.groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("staged_rows"), F.count_if(missing).alias("nulls"))
-                .where((F.col("staged_rows") > 1) | (F.col("nulls") > 0))
-                .limit(5).collect())
-    if problems:
-        raise CheckFailed(f"{name} staging", [r.asDict() for r in problems])
+    return grouped.drop("_k").withColumn("_missing", missing)
 
 
 DIMENSIONS = {
     "customer": dict(spec=DIM_CUSTOMER, surrogate="customer_id", key=["customer_id_origin"],
-                     attrs=["customer_name", "segment"], required=["customer_id_origin", "customer_name"],
-                     stage=stage_customers),
+                     attrs=["customer_name", "segment"], stage=stage_customers),
     "city": dict(spec=DIM_CITY, surrogate="city_id", key=["city_origin", "postal_code"],
-                 attrs=["country", "state", "region"],
-                 required=["city_origin", "country", "postal_code"], stage=stage_cities),
+                 attrs=["country", "state", "region"], stage=stage_cities),
     "product": dict(spec=DIM_PRODUCT, surrogate="product_id", key=["product_id_origin"],
-                    attrs=["category", "sub_category", "product_name"],
-                    required=["product_id_origin", "category", "sub_category", "product_name"],
-                    stage=stage_products),
+                    attrs=["category", "sub_category", "product_name"], stage=stage_products),
 }
 
 
 def upsert_dimension(warehouse: Warehouse, writes: WriteSet, which: str, silver: DataFrame,
-                     staged: DataFrame | None = None, fold_case: bool = False) -> UpsertPlan:
+                     fold_case: bool = False) -> UpsertPlan:
     """Stage, check and upsert one dimension into ``writes``.
 
     A batch that changes nothing writes no new version.
     """
     d = DIMENSIONS[which]
-    if staged is None:
-        staged = d["stage"](silver, fold_case) if which == "product" else d["stage"](silver)
-    staged = staged.persist()
-    key_cols = [folded(k) for k in d["key"]] if fold_case else [F.col(k) for k in d["key"]]
-    check_staged(staged, key_cols, d["required"], which)
-    plan = scd1_upsert(warehouse.read(d["spec"]), staged, d["surrogate"], d["key"], d["attrs"])
+    staged = d["stage"](silver, fold_case)
+    plan = scd1_upsert(warehouse.read(d["spec"]), staged, d["surrogate"], d["key"], d["attrs"], which)
     if not plan.is_noop:
         plan.merged = writes.write(d["spec"], plan.merged)
     plan.release()
-    staged.unpersist()
     return plan
 
 
@@ -138,7 +122,7 @@ def build_calendar(warehouse: Warehouse, start: dt.date = CALENDAR_START,
     if not warehouse.exists(DIM_DATE):
         with warehouse.begin() as writes:
             writes.write(DIM_DATE, calendar(warehouse.spark, start, end))
-            writes.commit(step="build_calendar")
+            writes.commit(step="build_calendar", calendar_days=(end - start).days + 1)
     return warehouse.read(DIM_DATE)
 
 
@@ -175,49 +159,65 @@ def resolve_fact_keys(silver: DataFrame, customers: DataFrame, cities: DataFrame
 FACT_KEYS = ("order_id", "product_id", "order_date", "customer_id", "city_id", "ship_date")
 
 
-def check_facts(facts: DataFrame) -> None:
-    """Raise if a key lookup missed or an (order_id, product_id) repeats in the batch."""
-    missing = reduce(operator.or_, [F.col(c).isNull() for c in FACT_KEYS])
-    misses = facts.where(missing).limit(5).collect()
-    if misses:
-        raise CheckFailed("fact key lookup", [r.asDict() for r in misses])
-    dups = (facts.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).limit(5).collect())
-    if dups:
-        raise CheckFailed("fact unique key", [r.asDict() for r in dups])
-
-
 def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
                  skip_existing: bool = False) -> int:
     """Resolve, check and append Silver lines as new facts into ``writes``; returns the count.
 
-    Without ``skip_existing`` a line whose (order_id, product) is already stored
-    fails the batch; with it such lines are skipped, so a rerun adds nothing.
+    One aggregate job checks every lookup hit (a miss would break the not-null
+    and foreign-key rules), that (order_id, product) is unique in the batch, and
+    counts lines already stored. Without ``skip_existing`` a stored line fails
+    the batch; with it such lines are skipped, so a rerun adds nothing.
     """
     dates = warehouse.read(DIM_DATE)
-    small_calendar = _calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
+    small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
     resolved = resolve_fact_keys(silver, warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_CITY),
                                  warehouse.read(DIM_PRODUCT), dates, small_calendar)
     stored = warehouse.read(FACT_SALES)
-    existing = stored.select("order_id", "product_id")
-    if skip_existing:
-        resolved = resolved.join(existing, ["order_id", "product_id"], "left_anti")
-    else:
-        clash = resolved.join(existing, ["order_id", "product_id"], "left_semi").limit(5).collect()
-        if clash:
-            raise CheckFailed("fact already loaded", [r.asDict() for r in clash])
-    top = stored.agg(F.coalesce(F.max("id_sales"), F.lit(0)).alias("top")).first()["top"]
-    numbered = assign_dense_keys(resolved, [F.col("order_id"), F.col("_product_origin")],
-                                 "id_sales", start=int(top))
-    check_facts(numbered)
-    count = numbered.count()
-    if count:
-        writes.write(FACT_SALES, numbered)
+    existing = stored.select("order_id", "product_id", F.lit(True).alias("_stored"))
+    flagged = resolved.join(existing, ["order_id", "product_id"], "left").persist()
+    missing = reduce(operator.or_, [F.col(c).isNull() for c in FACT_KEYS])
+    stats = flagged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_stored").isNotNull()).alias("stored"),
+        F.count_if(missing).alias("misses"),
+        F.count_distinct("order_id", "_product_origin").alias("keys"),
+    ).first()
+    try:
+        if stats["misses"]:
+            raise CheckFailed("fact key lookup", [r.asDict() for r in flagged.where(missing).limit(5).collect()])
+        if stats["keys"] != stats["rows"]:
+            raise CheckFailed("fact unique key", [{"rows": stats["rows"], "distinct keys": stats["keys"]}])
+        if stats["stored"] and not skip_existing:
+            clash = flagged.where(F.col("_stored").isNotNull()).select("order_id", "product_id").limit(5)
+            raise CheckFailed("fact already loaded", [r.asDict() for r in clash.collect()])
+        count = stats["rows"] - stats["stored"]
+        if count:
+            top = max_fact_id(warehouse)
+            new = flagged.where(F.col("_stored").isNull()).drop("_stored")
+            numbered = assign_dense_keys(new, [F.col("order_id"), F.col("_product_origin")],
+                                         "id_sales", start=top, known_rows=count)
+            writes.write(FACT_SALES, numbered)
+            writes.note(fact_max_id=top + count)
+    finally:
+        flagged.unpersist()
     return count
 
 
-def _calendar_days(warehouse: Warehouse) -> int:
-    # the calendar is written once from a date range; its row count bounds the broadcast
+def max_fact_id(warehouse: Warehouse) -> int:
+    """The greatest stored ``id_sales``, from the commit log when recorded there."""
+    recorded = [m["fact_max_id"] for _, m in sorted(warehouse.commits().items()) if "fact_max_id" in m]
+    if recorded:
+        return int(recorded[-1])
+    if not warehouse.exists(FACT_SALES):
+        return 0
+    return int(warehouse.read(FACT_SALES).agg(F.coalesce(F.max("id_sales"), F.lit(0))).first()[0])
+
+
+def calendar_days(warehouse: Warehouse) -> int:
+    """Rows of the calendar, which bound its broadcast (recorded when it is built)."""
+    recorded = [m["calendar_days"] for m in warehouse.commits().values() if "calendar_days" in m]
+    if recorded:
+        return int(recorded[-1])
     return warehouse.read(DIM_DATE).count()
 
 
@@ -252,3 +252,77 @@ def table_counts(warehouse: Warehouse, specs: list[TableSpec]) -> DataFrame:
     names = warehouse.spark.createDataFrame([(table_label(s),) for s in specs], "table_name string")
     return (names.join(counts, "table_name", "left")
             .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+# Reference SQL over ``order_lines_raw`` and ``order_returns_raw``: one load into empty tables.
+def _with_silver(body: str) -> str:
+    from strata.plans.silver import SILVER_ORDERS_SQL
+    return f"with silver as ({SILVER_ORDERS_SQL}),\n{body}"
+
+
+_DIMS_SQL = """
+dim_customer as (
+  select cast(row_number() over (order by customer_id) as bigint) as customer_id,
+         customer_id as customer_id_origin, customer_name, segment
+  from (select distinct customer_id, customer_name, segment from silver)),
+dim_city as (
+  select cast(row_number() over (order by city, postal_code) as bigint) as city_id,
+         city as city_origin, country, state, postal_code, region
+  from (select distinct city, country, state, postal_code, region from silver)),
+dim_product as (
+  select cast(row_number() over (order by product_id) as bigint) as product_id,
+         product_id as product_id_origin, category, sub_category, max(product_name) as product_name
+  from silver group by product_id, category, sub_category),
+fact_sales as (
+  select cast(row_number() over (order by s.order_id, s.product_id) as bigint) as id_sales,
+         s.order_id, p.product_id, cast(strftime(s.order_date, '%Y%m%d') as integer) as order_date,
+         c.customer_id, ci.city_id, cast(strftime(s.ship_date, '%Y%m%d') as integer) as ship_date,
+         s.ship_mode, s.sales, s.quantity, s.discount, s.profit
+  from silver s
+  join dim_product p on p.product_id_origin = s.product_id
+  join dim_customer c on c.customer_id_origin = s.customer_id
+  join dim_city ci on ci.city_origin = s.city and ci.postal_code = s.postal_code)
+"""
+
+DIM_CUSTOMER_SQL = _with_silver(_DIMS_SQL + "select * from dim_customer")
+DIM_CITY_SQL = _with_silver(_DIMS_SQL + "select * from dim_city")
+DIM_PRODUCT_SQL = _with_silver(_DIMS_SQL + "select * from dim_product")
+FACT_SALES_SQL = _with_silver(_DIMS_SQL + "select * from fact_sales")
+
+# Files loaded one at a time: a member's surrogate follows (first file, natural key);
+# a fact comes from the first file holding its key; id_sales follows (file, key).
+FACT_SALES_BY_FILE_SQL = """
+with base as (
+  select * from order_lines_raw
+  where order_id is null
+     or order_id not in (select order_id from order_returns_raw where order_id is not null)),
+per_file as (
+  select * from base
+  qualify rank() over (partition by file_name, order_id, product_id order by row_id desc nulls last) = 1),
+customers as (
+  select customer_id, row_number() over (order by f, customer_id) as sk
+  from (select customer_id, min(file_name) as f from per_file group by customer_id)),
+cities as (
+  select city, postal_code, row_number() over (order by f, city, postal_code) as sk
+  from (select city, postal_code, min(file_name) as f from per_file group by city, postal_code)),
+products as (
+  select product_id, row_number() over (order by f, product_id) as sk
+  from (select product_id, min(file_name) as f from per_file group by product_id)),
+facts as (
+  select * from per_file
+  qualify row_number() over (partition by order_id, product_id order by file_name) = 1)
+select cast(row_number() over (order by f.file_name, f.order_id, f.product_id) as bigint) as id_sales,
+       f.order_id, cast(p.sk as bigint) as product_id,
+       cast(strftime(strptime(f.order_date, '%d/%m/%Y'), '%Y%m%d') as integer) as order_date,
+       cast(c.sk as bigint) as customer_id, cast(ci.sk as bigint) as city_id,
+       cast(strftime(strptime(f.ship_date, '%d/%m/%Y'), '%Y%m%d') as integer) as ship_date,
+       f.ship_mode,
+       cast(replace(f.sales, ',', '.') as decimal(18,4)) as sales,
+       cast(replace(f.quantity, ',', '.') as decimal(18,4)) as quantity,
+       cast(replace(f.discount, ',', '.') as decimal(18,4)) as discount,
+       cast(replace(f.profit, ',', '.') as decimal(18,4)) as profit
+from facts f
+join products p on p.product_id = f.product_id
+join customers c on c.customer_id = f.customer_id
+join cities ci on ci.city = f.city and ci.postal_code = f.postal_code
+"""

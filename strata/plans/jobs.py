@@ -8,12 +8,14 @@ session's checkpoint folder, so runs never disturb each other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dimensions import changed
 from strata.operators.quality import dependency_violations
-from strata.plans import audits, gold, star
+from strata.plans import audits, documents, gold, star, workbooks
 from strata.plans.contracts import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file, load_warehouse
 from strata.plans.silver import check_silver, kept_lines, load_silver, typed, unique_key_violations
@@ -261,3 +263,55 @@ def reconcile_fact_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
     gold.load_gold(wh, silver)
     return star.reconcile(silver, wh.read(FACT_SALES))
+
+
+# -- documents and payloads ----------------------------------------------------------------
+
+def invoice_find_amount_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.find_above(read_table(spark, folder, "invoice_docs"), 25.0)
+
+
+def expenses_at_instant_job(spark: SparkSession, folder: str) -> DataFrame:
+    when = dt.datetime(2020, 3, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
+    return documents.at_instant(read_table(spark, folder, "expense_docs"), when)
+
+
+def expenses_at_instant_subsecond_job(spark: SparkSession, folder: str) -> DataFrame:
+    when = dt.datetime(2020, 3, 1, 8, 0, 0, 100_000, tzinfo=dt.timezone.utc)
+    return documents.at_instant(read_table(spark, folder, "expense_docs"), when)
+
+
+def customer_invoices_nested_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.invoices_per_customer(read_table(spark, folder, "customer_docs"),
+                                           read_table(spark, folder, "invoice_docs"))
+
+
+def document_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.duplicate_business_keys(read_table(spark, folder, "customer_docs"),
+                                             read_table(spark, folder, "invoice_docs"))
+
+
+def payload_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.payload_fields(read_table(spark, folder, "repo_payloads"))
+
+
+def payload_topics_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.payload_topics(read_table(spark, folder, "repo_payloads"))
+
+
+def owner_repositories_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.owner_repositories(read_table(spark, folder, "repo_payloads"))
+
+
+# -- workbooks -------------------------------------------------------------------------------
+
+def workbook_sheet_read_job(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.price_list(read_table(spark, folder, "workbook_rows"))
+
+
+def workbook_sheet_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.sheet_counts(read_table(spark, folder, "workbook_rows"))
+
+
+def workbook_invoices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.invoice_sheet(read_table(spark, folder, "workbook_rows"))

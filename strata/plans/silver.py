@@ -90,11 +90,72 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
 
 
 def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: bool = False) -> None:
-    """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's contract."""
+    """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's contract.
+
+    One aggregation finds repeated row ids, repeated order-product keys and rows
+    with a missing required value (after conversion, a value that did not
+    convert is missing too).
+    """
     any_missing = reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])
-    incomplete = written.where(any_missing).limit(1).count()
-    if incomplete:
+    missing = written.where(any_missing).select(
+        F.lit("missing").alias("key_name"), F.array(F.col("row_id").cast("string")).alias("key_value"))
+    by_row = written.select(F.lit("row_id").alias("key_name"),
+                            F.array(F.col("row_id").cast("string")).alias("key_value"))
+    by_key = written.select(F.lit("order_product").alias("key_name"),
+                            F.array(*order_key(fold_case)).alias("key_value"))
+    found = (missing.unionByName(by_row).unionByName(by_key).groupBy("key_name", "key_value")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .where((F.col("key_name") == "missing") | (F.col("n") > 1)).limit(5).collect())
+    if any(r["key_name"] == "missing" for r in found):
         raise CheckFailed("silver required values", _explain_failure(kept) if kept is not None else [])
-    dups = unique_key_violations(written, fold_case).limit(5).collect()
-    if dups:
-        raise CheckFailed("silver unique keys", [r.asDict() for r in dups])
+    if found:
+        raise CheckFailed("silver unique keys", [r.asDict() for r in found])
+
+
+# Reference SQL over ``order_lines_raw`` and ``order_returns_raw`` (the Silver rows).
+KEPT_LINES_SQL = """
+select * from order_lines_raw
+where order_id is null
+   or order_id not in (select order_id from order_returns_raw where order_id is not null)
+qualify rank() over (partition by order_id, product_id order by row_id desc nulls last) = 1
+"""
+
+SILVER_ORDERS_SQL = f"""
+with kept as ({KEPT_LINES_SQL})
+select cast(row_id as integer) as row_id, order_id,
+       cast(strptime(order_date, '%d/%m/%Y') as date) as order_date,
+       cast(strptime(ship_date, '%d/%m/%Y') as date) as ship_date,
+       ship_mode, customer_id, customer_name, segment, country, city, state, postal_code, region,
+       product_id, category, sub_category, product_name,
+       cast(replace(sales, ',', '.') as decimal(18,4)) as sales,
+       cast(replace(quantity, ',', '.') as decimal(18,4)) as quantity,
+       cast(replace(discount, ',', '.') as decimal(18,4)) as discount,
+       cast(replace(profit, ',', '.') as decimal(18,4)) as profit
+from kept
+"""
+
+CHECK_UNIQUE_SQL = f"""
+with kept as ({KEPT_LINES_SQL})
+select 'row_id' as key_name, [row_id] as key_value, count(*) as occurrences from kept
+group by row_id having count(*) > 1
+union all
+select 'order_product', [order_id, product_id], count(*) from kept
+group by order_id, product_id having count(*) > 1
+"""
+
+DEPENDENCY_VIOLATIONS_SQL = f"""
+with silver as ({SILVER_ORDERS_SQL})
+select 'customer_city' as "check", [customer_id] as lhs, count(distinct city) as distinct_values
+from silver group by customer_id having count(distinct city) > 1
+union all
+select 'city_state', [city], count(distinct state) from silver group by city having count(distinct state) > 1
+union all
+select 'city_state_postcode', [city, state], count(distinct postal_code) from silver
+group by city, state having count(distinct postal_code) > 1
+union all
+select 'city_postcode_state', [city, postal_code], count(distinct state) from silver
+group by city, postal_code having count(distinct state) > 1
+union all
+select 'product_name', [product_id], count(distinct product_name) from silver
+group by product_id having count(distinct product_name) > 1
+"""

@@ -113,3 +113,40 @@ def require_customer_name(warehouse: Warehouse) -> DataFrame:
         out = writes.write(required, migrated)
         writes.commit(step="alter_dim_column")
     return out
+
+
+def _star_sql(body: str) -> str:
+    from strata.plans.gold import _DIMS_SQL, _with_silver
+    return _with_silver(_DIMS_SQL + body)
+
+
+STAR_JOIN_SAMPLE_SQL = _star_sql("""
+select f.*, c.customer_id_origin, c.customer_name, c.segment
+from (select * from fact_sales order by id_sales limit 10) f
+left join dim_customer c on c.customer_id = f.customer_id
+""")
+
+SALES_BY_MONTH_CATEGORY_SQL = _star_sql("""
+select cast(f.order_date // 10000 as integer) as anno, cast(f.order_date // 100 % 100 as integer) as mese,
+       p.category, count(*) as lines,
+       cast(sum(f.sales) as decimal(28,4)) as sales, cast(sum(f.quantity) as decimal(28,4)) as quantity,
+       cast(sum(f.profit) as decimal(28,4)) as profit
+from fact_sales f join dim_product p on p.product_id = f.product_id
+group by all
+""")
+
+RECONCILE_SQL = _star_sql("""
+, totals as (
+  select (select count(*) from silver) as s_rows, (select count(*) from fact_sales) as f_rows,
+         (select sum(sales) from silver) as s_sales, (select sum(sales) from fact_sales) as f_sales,
+         (select sum(quantity) from silver) as s_quantity, (select sum(quantity) from fact_sales) as f_quantity,
+         (select sum(discount) from silver) as s_discount, (select sum(discount) from fact_sales) as f_discount,
+         (select sum(profit) from silver) as s_profit, (select sum(profit) from fact_sales) as f_profit)
+select measure, cast(s as decimal(28,4)) as silver_total, cast(f as decimal(28,4)) as fact_total,
+       cast(f - s as decimal(28,4)) as difference
+from totals, (values ('rows'), ('sales'), ('quantity'), ('discount'), ('profit')) m(measure),
+lateral (select case measure when 'rows' then s_rows when 'sales' then s_sales when 'quantity' then s_quantity
+                when 'discount' then s_discount else s_profit end as s,
+                case measure when 'rows' then f_rows when 'sales' then f_sales when 'quantity' then f_quantity
+                when 'discount' then f_discount else f_profit end as f)
+""")

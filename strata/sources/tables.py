@@ -119,6 +119,7 @@ class WriteSet:
     warehouse: Warehouse
     number: int
     written: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
 
     def __enter__(self) -> "WriteSet":
         return self
@@ -140,8 +141,12 @@ class WriteSet:
         self.written.append(spec.name)
         return self.warehouse.spark.read.schema(spec.schema).parquet(path)
 
+    def note(self, **meta) -> None:
+        """Facts about this set recorded with its commit (e.g. the greatest key written)."""
+        self.notes.update(meta)
+
     def commit(self, **meta) -> None:
-        payload = json.dumps({"tables": self.written, **meta}, sort_keys=True)
+        payload = json.dumps({"tables": self.written, **self.notes, **meta}, sort_keys=True)
         base = f"{self.warehouse.root}/_commits"
         files.write_text(self.warehouse.spark, f"{base}/{self.number:08d}.tmp", payload)
         fs, src = files._fs(self.warehouse.spark, f"{base}/{self.number:08d}.tmp")
