@@ -81,7 +81,6 @@ def fill_null_integer(c, default: int = 0) -> Column:
 
 def folded(c) -> Column:
     """Comparison key ignoring case and trailing spaces, as a case-insensitive
-    collation compares text: trailing spaces removed, then case folded.
-    Upper- then lower-casing maps characters with several case forms
-    (final sigma, sharp s) to one form."""
+    collation compares text: trailing spaces removed, then upper- and
+    lower-cased, so letters with several case forms compare as one."""
     return F.lower(F.upper(F.rtrim(_col(c))))

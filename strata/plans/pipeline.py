@@ -10,6 +10,7 @@ tagged with the file name; a restart skips files already committed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from strata.plans.contracts import (BRONZE_ORDERS, BRONZE_RETURNS, FACT_SALES, O
 from strata.plans.gold import (CALENDAR_END, CALENDAR_START, append_facts, build_calendar,
                                load_gold, table_counts, upsert_dimension)
 from strata.plans.silver import check_silver, kept_lines, typed
+from strata.sources import files
 from strata.sources.tables import Warehouse
 
 
@@ -39,41 +41,58 @@ def committed_batches(warehouse: Warehouse) -> set[str]:
     return {m["batch"] for m in warehouse.commits().values() if "batch" in m}
 
 
+def stage_landing(warehouse: Warehouse, lines: DataFrame) -> str:
+    """The landed lines partitioned by file name under the warehouse, written once.
+
+    Each batch then reads only its own partition instead of scanning all lines.
+    A restarted run reuses the staged copy.
+    """
+    path = f"{warehouse.root}/_landing/orders"
+    if not files.exists(warehouse.spark, f"{path}/_SUCCESS"):
+        lines.select(*ORDER_FIELDS, "file_name").write.mode("overwrite").partitionBy("file_name").parquet(path)
+    return path
+
+
 def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
                  calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
                  stop_after: int | None = None) -> DataFrame:
     """Load landed order files one batch at a time, in ascending file name.
 
     Each batch's Silver excludes orders returned anywhere in ``returns``;
-    dimensions are upserted (new members numbered after the current maximum)
-    and only facts whose (order_id, product) is not yet stored are appended.
-    ``stop_after`` ends the run after that many new batches (to test resuming).
-    Returns the fact table.
+    dimensions are upserted (new members numbered after the current maximum,
+    the three dimensions concurrently) and only facts whose (order_id, product)
+    is not yet stored are appended. Each batch commits its Silver, dimension and
+    fact writes together, tagged with its file name; a restart skips committed
+    files. ``stop_after`` ends the run after that many new batches. Returns the
+    fact table.
     """
+    spark = warehouse.spark
     warehouse.create_namespaces()
     build_calendar(warehouse, *calendar_range)
     done = committed_batches(warehouse)
-    lines = lines.select(*ORDER_FIELDS, "file_name")
+    landing = stage_landing(warehouse, lines)
+    staged = spark.read.parquet(landing)
     # the list of landed files is one row per file, not per line
-    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    names = [r[0] for r in staged.select("file_name").distinct().orderBy("file_name").collect()]
     returned = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct().persist()
     loaded = 0
-    for name in names:
-        if name in done:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
-        batch = lines.where(F.col("file_name") == name)
-        kept = kept_lines(batch, returned)
-        with warehouse.begin() as writes:
-            silver = writes.write(SILVER_ORDERS, typed(kept))
-            check_silver(silver, kept)
-            for which in ("city", "customer", "product"):
-                upsert_dimension(warehouse, writes, which, silver)
-            append_facts(warehouse, writes, silver, skip_existing=True)
-            writes.commit(step="load_by_file", batch=name)
-        loaded += 1
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for name in names:
+            if name in done:
+                continue
+            if stop_after is not None and loaded >= stop_after:
+                break
+            batch = staged.where(F.col("file_name") == F.lit(name)).select(*ORDER_FIELDS)
+            kept = kept_lines(batch, returned)
+            with warehouse.begin() as writes:
+                silver = writes.write(SILVER_ORDERS, typed(kept))
+                check_silver(silver, kept)
+                upserts = [pool.submit(upsert_dimension, warehouse, writes, which, silver)
+                           for which in ("city", "customer", "product")]
+                for u in upserts:
+                    u.result()
+                append_facts(warehouse, writes, silver, skip_existing=True)
+                writes.commit(step="load_by_file", batch=name)
+            loaded += 1
     returned.unpersist()
     return warehouse.read(FACT_SALES)
-
-

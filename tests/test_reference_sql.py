@@ -1,0 +1,64 @@
+"""Jobs compared with their reference SQL (DuckDB) over the given tables."""
+
+import pytest
+
+from strata.plans import audits, bronze, documents, gold, jobs, silver, star, workbooks
+from tests.compare import diff
+
+CASES = [
+    (jobs.excluded_returned_lines_job, audits.EXCLUDED_RETURNED_LINES_SQL),
+    (jobs.superseded_lines_job, audits.SUPERSEDED_LINES_SQL),
+    (jobs.late_lines_job, audits.LATE_LINES_SQL),
+    (jobs.returns_unmatched_job, audits.RETURNS_UNMATCHED_SQL),
+    (jobs.duplicate_keys_job, audits.DUPLICATE_KEYS_SQL),
+    (jobs.conversion_failures_job, audits.CONVERSION_FAILURES_SQL),
+    (jobs.check_not_null_job, audits.CHECK_NOT_NULL_SQL),
+    (jobs.check_length_job, audits.CHECK_LENGTH_SQL),
+    (jobs.customer_spot_check_job, audits.CUSTOMER_SPOT_CHECK_SQL),
+    (jobs.first_seen_members_job, audits.FIRST_SEEN_MEMBERS_SQL),
+    (jobs.invoice_find_amount_job, documents.INVOICE_FIND_AMOUNT_SQL),
+    (jobs.expenses_at_instant_job, documents.EXPENSES_AT_INSTANT_SQL),
+    (jobs.expenses_at_instant_subsecond_job, documents.EXPENSES_AT_INSTANT_SUBSECOND_SQL),
+    (jobs.document_duplicate_keys_job, documents.DOCUMENT_DUPLICATE_KEYS_SQL),
+    (jobs.workbook_sheet_counts_job, workbooks.WORKBOOK_SHEET_COUNTS_SQL),
+    (jobs.check_unique_job, silver.CHECK_UNIQUE_SQL),
+    (jobs.load_silver_job, silver.SILVER_ORDERS_SQL),
+    (jobs.dependency_violations_job, silver.DEPENDENCY_VIOLATIONS_SQL),
+    (jobs.load_dim_customer_job, gold.DIM_CUSTOMER_SQL),
+    (jobs.load_dim_city_job, gold.DIM_CITY_SQL),
+    (jobs.load_dim_product_job, gold.DIM_PRODUCT_SQL),
+    (jobs.load_fact_sales_job, gold.FACT_SALES_SQL),
+    (jobs.load_fact_sales_rerun_job, gold.FACT_SALES_SQL),
+    (jobs.star_join_sample_job, star.STAR_JOIN_SAMPLE_SQL),
+    (jobs.sales_by_month_category_job, star.SALES_BY_MONTH_CATEGORY_SQL),
+    (jobs.reconcile_fact_silver_job, star.RECONCILE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf, job, sql):
+    assert diff(job(spark, sf), sf, sql) == ""
+
+
+AUDITS_ON_ODD = [
+    (jobs.excluded_returned_lines_job, audits.EXCLUDED_RETURNED_LINES_SQL),
+    (jobs.superseded_lines_job, audits.SUPERSEDED_LINES_SQL),
+    (jobs.late_lines_job, audits.LATE_LINES_SQL),
+    (jobs.returns_unmatched_job, audits.RETURNS_UNMATCHED_SQL),
+    (jobs.duplicate_keys_job, audits.DUPLICATE_KEYS_SQL),
+    (jobs.conversion_failures_job, audits.CONVERSION_FAILURES_SQL),
+    (jobs.check_not_null_job, audits.CHECK_NOT_NULL_SQL),
+    (jobs.check_unique_job, silver.CHECK_UNIQUE_SQL),
+    (jobs.first_seen_members_job, audits.FIRST_SEEN_MEMBERS_SQL),
+    (jobs.document_duplicate_keys_job, documents.DOCUMENT_DUPLICATE_KEYS_SQL),
+    (jobs.invoice_find_amount_job, documents.INVOICE_FIND_AMOUNT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", AUDITS_ON_ODD, ids=[c[0].__name__ for c in AUDITS_ON_ODD])
+def test_audit_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+    assert diff(job(spark, odd), odd, sql) == ""
+
+
+def test_bronze_reference_is_the_landed_lines():
+    assert bronze.BRONZE_ORDERS_SQL.startswith("select row_id, order_id")
