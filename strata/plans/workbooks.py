@@ -66,3 +66,18 @@ def invoice_sheet(rows: DataFrame, sheet: str = "Fatture") -> DataFrame:
         typed("D", whole_number, "Iva").alias("iva"),
         typed("E", whole_number, "IdCliente").alias("id_cliente"),
         typed("F", day_first_date, "DataFattura").alias("data_fattura"))
+
+
+# Reference SQL over ``workbook_rows`` (lists are 1-based; a missing cell is NULL).
+WORKBOOK_SHEET_READ_SQL = """
+select path, row_no, cells[1] as codice, cells[2] as descrizione, try_cast(cells[3] as double) as prezzo,
+       try_cast(trim(cells[4]) as bigint) as giacenza, try_cast(trim(cells[6]) as bigint) as fornitore
+from workbook_rows where sheet = 'Tabelle1' and row_no >= 1
+"""
+
+WORKBOOK_INVOICES_SQL = """
+select path, row_no, cast(trim(cells[1]) as bigint) as numero_fattura, cells[2] as tipologia,
+       cast(replace(cells[3], ',', '.') as decimal(18,4)) as importo, cast(trim(cells[4]) as bigint) as iva,
+       cast(trim(cells[5]) as bigint) as id_cliente, cast(strptime(cells[6], '%d/%m/%Y') as date) as data_fattura
+from workbook_rows where sheet = 'Fatture' and row_no >= 1
+"""

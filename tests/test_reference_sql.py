@@ -21,6 +21,9 @@ CASES = [
     (jobs.expenses_at_instant_subsecond_job, documents.EXPENSES_AT_INSTANT_SUBSECOND_SQL),
     (jobs.document_duplicate_keys_job, documents.DOCUMENT_DUPLICATE_KEYS_SQL),
     (jobs.workbook_sheet_counts_job, workbooks.WORKBOOK_SHEET_COUNTS_SQL),
+    (jobs.workbook_sheet_read_job, workbooks.WORKBOOK_SHEET_READ_SQL),
+    (jobs.workbook_invoices_job, workbooks.WORKBOOK_INVOICES_SQL),
+    (jobs.owner_repositories_job, documents.OWNER_REPOSITORIES_SQL),
     (jobs.check_unique_job, silver.CHECK_UNIQUE_SQL),
     (jobs.load_silver_job, silver.SILVER_ORDERS_SQL),
     (jobs.dependency_violations_job, silver.DEPENDENCY_VIOLATIONS_SQL),
@@ -52,6 +55,8 @@ AUDITS_ON_ODD = [
     (jobs.first_seen_members_job, audits.FIRST_SEEN_MEMBERS_SQL),
     (jobs.document_duplicate_keys_job, documents.DOCUMENT_DUPLICATE_KEYS_SQL),
     (jobs.invoice_find_amount_job, documents.INVOICE_FIND_AMOUNT_SQL),
+    (jobs.workbook_sheet_read_job, workbooks.WORKBOOK_SHEET_READ_SQL),
+    (jobs.owner_repositories_job, documents.OWNER_REPOSITORIES_SQL),
 ]
 
 
