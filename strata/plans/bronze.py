@@ -50,5 +50,5 @@ def load_bronze(warehouse: Warehouse, orders: DataFrame, returns: DataFrame) ->
     return warehouse.read(BRONZE_ORDERS)
 
 
-# Reference SQL: Bronze orders equal the landed lines' 21 fields and file name.
+# Expected-result SQL: Bronze orders equal the landed lines' 21 fields and file name.
 BRONZE_ORDERS_SQL = "select " + ", ".join(ORDER_FIELDS) + ", file_name from order_lines_raw"

@@ -254,7 +254,7 @@ def table_counts(warehouse: Warehouse, specs: list[TableSpec]) -> DataFrame:
             .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
-# Reference SQL over ``order_lines_raw`` and ``order_returns_raw``: one load into empty tables.
+# Expected-result SQL over ``order_lines_raw`` and ``order_returns_raw``: one load into empty tables.
 def _with_silver(body: str) -> str:
     from strata.plans.silver import SILVER_ORDERS_SQL
     return f"with silver as ({SILVER_ORDERS_SQL}),\n{body}"

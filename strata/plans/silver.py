@@ -112,7 +112,7 @@ def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: b
         raise CheckFailed("silver unique keys", [r.asDict() for r in found])
 
 
-# Reference SQL over ``order_lines_raw`` and ``order_returns_raw`` (the Silver rows).
+# Expected-result SQL over ``order_lines_raw`` and ``order_returns_raw`` (the Silver rows).
 KEPT_LINES_SQL = """
 select * from order_lines_raw
 where order_id is null

@@ -68,7 +68,7 @@ def invoice_sheet(rows: DataFrame, sheet: str = "Fatture") -> DataFrame:
         typed("F", day_first_date, "DataFattura").alias("data_fattura"))
 
 
-# Reference SQL over ``workbook_rows`` (lists are 1-based; a missing cell is NULL).
+# Expected-result SQL over ``workbook_rows`` (lists are 1-based; a missing cell is NULL).
 WORKBOOK_SHEET_READ_SQL = """
 select path, row_no, cells[1] as codice, cells[2] as descrizione, try_cast(cells[3] as double) as prezzo,
        try_cast(trim(cells[4]) as bigint) as giacenza, try_cast(trim(cells[6]) as bigint) as fornitore

@@ -48,5 +48,5 @@ def ingest_bronze(spark: SparkSession, landing: str, table: str, checkpoint: str
     return spark.read.schema(LANDED_LINE_SCHEMA).parquet(table)
 
 
-# Reference SQL: after the whole stream, Bronze equals the landed lines.
+# Expected-result SQL: after the whole stream, Bronze equals the landed lines.
 BRONZE_STREAM_SQL = "select * from order_lines_raw"

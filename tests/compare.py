@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB query of the expected result."""
 
 from __future__ import annotations
 
@@ -61,4 +61,4 @@ def diff(df, folder: str, sql: str, limit: int = 5) -> str:
         return ""
     only_s = list((a - b).elements())[:limit]
     only_d = list((b - a).elements())[:limit]
-    return f"{len(s_rows)} vs {len(d_rows)} rows; only spark {only_s}; only reference {only_d}"
+    return f"{len(s_rows)} vs {len(d_rows)} rows; only spark {only_s}; only expected {only_d}"

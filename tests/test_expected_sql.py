@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB) over the given tables."""
+"""Jobs compared with their expected-result SQL (DuckDB) over the given tables."""
 
 import pytest
 
@@ -39,7 +39,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf, job, sql):
+def test_job_matches_expected_sql(spark, sf, job, sql):
     assert diff(job(spark, sf), sf, sql) == ""
 
 
@@ -61,9 +61,9 @@ AUDITS_ON_ODD = [
 
 
 @pytest.mark.parametrize("job,sql", AUDITS_ON_ODD, ids=[c[0].__name__ for c in AUDITS_ON_ODD])
-def test_audit_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_audit_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     assert diff(job(spark, odd), odd, sql) == ""
 
 
-def test_bronze_reference_is_the_landed_lines():
+def test_bronze_sql_is_the_landed_lines():
     assert bronze.BRONZE_ORDERS_SQL.startswith("select row_id, order_id")

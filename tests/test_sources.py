@@ -48,7 +48,7 @@ def test_headerless_invoices_with_locale_values(spark, scratch):
 
 
 def brute_fasta(text):
-    """Reference FASTA parse: split at every '>', drop the first piece."""
+    """Plain Python FASTA parse: split at every '>', drop the first piece."""
     out = []
     for piece in text.split(">")[1:]:
         lines = piece.replace("\r", "").split("\n")
