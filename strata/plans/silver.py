@@ -1,8 +1,9 @@
 """Silver orders: returned orders removed, one line per order and product, typed.
 
 Plan shape (one shuffle of the lines): anti join on ``order_id`` against the
-distinct returned ids, then ``rank() = 1`` over ``(order_id, product_id)`` by text
-``row_id`` (the anti join's hash partitioning on ``order_id`` already clusters
+distinct returned ids (broadcast when adaptive execution finds them small),
+then ``rank() = 1`` over ``(order_id, product_id)`` by text ``row_id`` (when the
+anti join instead shuffles on ``order_id``, that partitioning already clusters
 those groups), then per-column conversions inside generated code. The typed rows
 are written once as an uncommitted table version; the checks read that Parquet
 (only the columns they need) and the version is committed only if all pass.
