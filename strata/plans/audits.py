@@ -247,3 +247,13 @@ select files.file_name, coalesce(c.n, 0) as new_customers, coalesce(p.n, 0) as n
 from files left join c on c.f = files.file_name left join p on p.f = files.file_name
 left join r on r.f = files.file_name
 """
+
+
+def _profile_sql() -> str:
+    columns = [(c, "string") for c in ORDER_FIELDS] + [("file_name", "string"), ("landed_at", "timestamp_ntz")]
+    return "\nunion all\n".join(
+        f"select '{c}' as column_name, {i} as position, '{t}' as data_type, count({c}) as non_null "
+        f"from order_lines_raw" for i, (c, t) in enumerate(columns, start=1))
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
