@@ -69,22 +69,27 @@ class UpsertPlan:
 
 
 def scd1_upsert(current: DataFrame, staged: DataFrame, surrogate: str,
-                natural_key: Sequence[str], attributes: Sequence[str], name: str = "dimension") -> UpsertPlan:
+                natural_key: Sequence[str], attributes: Sequence[str], name: str = "dimension",
+                new_order: Sequence[str] = ()) -> UpsertPlan:
     """Merge ``staged`` members (from :func:`stage_members`) into ``current`` (type 1).
 
     One aggregate job checks the staged members (one attribute tuple per key,
     no missing required value) and counts changes; it raises
     :class:`~strata.operators.quality.CheckFailed` before anything is written.
+    New members are numbered in ``(*new_order, *natural_key)`` order, where
+    ``new_order`` names staged columns (such as the batch a member first
+    appears in) that rank ahead of the key.
     """
     cur = current.select(surrogate, *natural_key, *[F.col(a).alias(f"_old_{a}") for a in attributes])
-    incoming = staged.select(*natural_key, *attributes, "_variants", "_missing", F.lit(True).alias("_staged"))
+    incoming = staged.select(*natural_key, *attributes, *new_order, "_variants", "_missing",
+                             F.lit(True).alias("_staged"))
     joined = cur.join(incoming, list(natural_key), "full_outer")
     staged_flag = F.coalesce(F.col("_staged"), F.lit(False))
     # merged attributes: the staged values when the member is in the batch, else the stored ones
     merged_attrs = [F.when(staged_flag, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a)
                     for a in attributes]
     flagged = joined.select(
-        surrogate, *natural_key, *merged_attrs,
+        surrogate, *natural_key, *merged_attrs, *new_order,
         (staged_flag & F.col(surrogate).isNotNull()
          & changed([F.col(f"_old_{a}") for a in attributes], [F.col(a) for a in attributes])
          ).alias("_changed"),
@@ -104,8 +109,8 @@ def scd1_upsert(current: DataFrame, staged: DataFrame, surrogate: str,
     kept = flagged.where(~F.col("_new")).select(surrogate, *natural_key, *attributes)
     if stats["inserted"]:
         fresh = assign_dense_keys(
-            flagged.where(F.col("_new")).select(*natural_key, *attributes),
-            [F.col(k) for k in natural_key], surrogate, start=int(stats["top"]),
+            flagged.where(F.col("_new")).select(*new_order, *natural_key, *attributes),
+            [F.col(k) for k in (*new_order, *natural_key)], surrogate, start=int(stats["top"]),
             known_rows=int(stats["inserted"]))
         merged = kept.unionByName(fresh.select(surrogate, *natural_key, *attributes))
     else:

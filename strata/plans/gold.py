@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,19 +36,26 @@ CALENDAR_BROADCAST_DAYS = 1_000_000
 
 # -- staging ------------------------------------------------------------------
 
-def stage_customers(silver: DataFrame, fold_case: bool = False) -> DataFrame:
-    return stage_members(silver, {"customer_id_origin": F.col("customer_id")},
+def _batch_keys(by: Sequence[str]) -> dict[str, Column]:
+    return {b: F.col(b) for b in by}
+
+
+def stage_customers(silver: DataFrame, fold_case: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """One row per customer (per ``by`` group, such as a batch column, when given)."""
+    return stage_members(silver, {**_batch_keys(by), "customer_id_origin": F.col("customer_id")},
                          {"customer_name": F.col("customer_name"), "segment": F.col("segment")},
                          ["customer_id_origin", "customer_name"])
 
 
-def stage_cities(silver: DataFrame, fold_case: bool = False) -> DataFrame:
-    return stage_members(silver, {"city_origin": F.col("city"), "postal_code": F.col("postal_code")},
+def stage_cities(silver: DataFrame, fold_case: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """One row per place, keyed by city and postal code together."""
+    return stage_members(silver, {**_batch_keys(by), "city_origin": F.col("city"),
+                                  "postal_code": F.col("postal_code")},
                          {"country": F.col("country"), "state": F.col("state"), "region": F.col("region")},
                          ["city_origin", "country", "postal_code"])
 
 
-def stage_products(silver: DataFrame, fold_case: bool = False) -> DataFrame:
+def stage_products(silver: DataFrame, fold_case: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per product with its category, subcategory and greatest name.
 
     A product staged under two (category, subcategory) pairs has ``_variants``
@@ -57,10 +65,10 @@ def stage_products(silver: DataFrame, fold_case: bool = False) -> DataFrame:
     """
     required = ["product_id_origin", "category", "sub_category", "product_name"]
     if not fold_case:
-        return stage_members(silver, {"product_id_origin": F.col("product_id")},
+        return stage_members(silver, {**_batch_keys(by), "product_id_origin": F.col("product_id")},
                              {"category": F.col("category"), "sub_category": F.col("sub_category")},
                              required, greatest={"product_name": F.max("product_name")})
-    grouped = silver.groupBy(folded("product_id").alias("_k")).agg(
+    grouped = silver.groupBy(*by, folded("product_id").alias("_k")).agg(
         F.min("product_id").alias("product_id_origin"),
         F.count_distinct(F.struct(folded("category"), folded("sub_category"))).alias("_variants"),
         F.min("category").alias("category"), F.min("sub_category").alias("sub_category"),
@@ -129,10 +137,12 @@ def build_calendar(warehouse: Warehouse, start: dt.date = CALENDAR_START,
 # -- facts ----------------------------------------------------------------------
 
 def resolve_fact_keys(silver: DataFrame, customers: DataFrame, cities: DataFrame,
-                      products: DataFrame, dates: DataFrame, broadcast_dates: bool = True) -> DataFrame:
+                      products: DataFrame, dates: DataFrame, broadcast_dates: bool = True,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Silver lines with surrogate keys and yyyymmdd date keys (NULL where a lookup misses).
 
-    Keeps ``_product_origin`` (the Silver text id) for ordering new facts.
+    Keeps ``_product_origin`` (the Silver text id) for ordering new facts, and
+    the ``carry`` columns of ``silver``.
     """
     s = silver.alias("s")
     cal = F.broadcast(dates) if broadcast_dates else dates
@@ -153,25 +163,27 @@ def resolve_fact_keys(silver: DataFrame, customers: DataFrame, cities: DataFrame
         F.col("_od_key").alias("order_date"), F.col("_c_key").alias("customer_id"),
         F.col("_ci_key").alias("city_id"), F.col("_sd_key").alias("ship_date"),
         F.col("s.ship_mode").alias("ship_mode"), *[F.col(f"s.{m}").alias(m) for m in MEASURES],
-        F.col("s.product_id").alias("_product_origin"))
+        F.col("s.product_id").alias("_product_origin"), *[F.col(f"s.{c}").alias(c) for c in carry])
 
 
 FACT_KEYS = ("order_id", "product_id", "order_date", "customer_id", "city_id", "ship_date")
 
 
 def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
-                 skip_existing: bool = False) -> int:
+                 skip_existing: bool = False, new_order: Sequence[str] = ()) -> int:
     """Resolve, check and append Silver lines as new facts into ``writes``; returns the count.
 
     One aggregate job checks every lookup hit (a miss would break the not-null
     and foreign-key rules), that (order_id, product) is unique in the batch, and
     counts lines already stored. Without ``skip_existing`` a stored line fails
-    the batch; with it such lines are skipped, so a rerun adds nothing.
+    the batch; with it such lines are skipped, so a rerun adds nothing. New
+    facts are numbered in ``(*new_order, order_id, product)`` order, where
+    ``new_order`` names Silver columns (such as the batch a line came from).
     """
     dates = warehouse.read(DIM_DATE)
     small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
     resolved = resolve_fact_keys(silver, warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_CITY),
-                                 warehouse.read(DIM_PRODUCT), dates, small_calendar)
+                                 warehouse.read(DIM_PRODUCT), dates, small_calendar, carry=new_order)
     stored = warehouse.read(FACT_SALES)
     existing = stored.select("order_id", "product_id", F.lit(True).alias("_stored"))
     flagged = resolved.join(existing, ["order_id", "product_id"], "left").persist()
@@ -194,7 +206,8 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
         if count:
             top = max_fact_id(warehouse)
             new = flagged.where(F.col("_stored").isNull()).drop("_stored")
-            numbered = assign_dense_keys(new, [F.col("order_id"), F.col("_product_origin")],
+            order = [*map(F.col, new_order), F.col("order_id"), F.col("_product_origin")]
+            numbered = assign_dense_keys(new, order,
                                          "id_sales", start=top, known_rows=count)
             writes.write(FACT_SALES, numbered)
             writes.note(fact_max_id=top + count)

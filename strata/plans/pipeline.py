@@ -1,28 +1,45 @@
-"""End-to-end warehouse loads: one landed batch, or landed files one at a time.
+"""End-to-end warehouse loads: one landed batch, or landed files one batch at a time.
 
 ``load_warehouse`` runs Bronze, Silver, the three dimensions, the calendar and
 the fact in order; each step commits on its own and a failing step raises with
-its table unchanged. ``load_by_file`` replays landed files in file-name order,
-committing each file's Silver, dimension and fact writes as one write set
-tagged with the file name; a restart skips files already committed.
+its table unchanged.
+
+``load_by_file`` replays landed files as batches in file-name order. Its result
+is the one a loop over the files would give (each file's Silver, dimension
+upserts and new facts in turn), but pending batches are computed together as
+one set: one shuffle of the lines on ``(order_id, product_id)`` yields every
+batch's Silver rows and the first batch holding each key; per-batch checks are
+one aggregation; each dimension is merged once from the latest batch values of
+its members; new facts are appended once. The batches of a group commit
+together in one write set that records their names, so a restart resumes at
+the first uncommitted batch. A batch failing a check ends the run: the batches
+before it are committed, then the failure is raised.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.clean import exclude_returns
+from strata.operators.dimensions import scd1_upsert
+from strata.operators.quality import CheckFailed
 from strata.plans.bronze import load_bronze
-from strata.plans.contracts import (BRONZE_ORDERS, BRONZE_RETURNS, FACT_SALES, ORDER_FIELDS,
-                                    SILVER_ORDERS, WAREHOUSE_TABLES)
-from strata.plans.gold import (CALENDAR_END, CALENDAR_START, append_facts, build_calendar,
-                               load_gold, table_counts, upsert_dimension)
-from strata.plans.silver import check_silver, kept_lines, typed
+from strata.plans.contracts import (BRONZE_ORDERS, BRONZE_RETURNS, DIM_DATE, FACT_SALES, ORDER_FIELDS,
+                                    SILVER_ORDERS, SILVER_SCHEMA, WAREHOUSE_TABLES)
+from strata.plans.gold import (CALENDAR_END, CALENDAR_START, DIMENSIONS, append_facts, build_calendar,
+                               load_gold, table_counts)
+from strata.plans.silver import REQUIRED, typed
 from strata.sources import files
-from strata.sources.tables import Warehouse
+from strata.sources.tables import Warehouse, WriteSet
+
+BATCH = "file_name"
+FIRST_BATCH = "_first_batch"
 
 
 def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
@@ -38,61 +55,161 @@ def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
 
 
 def committed_batches(warehouse: Warehouse) -> set[str]:
-    return {m["batch"] for m in warehouse.commits().values() if "batch" in m}
+    done: set[str] = set()
+    for meta in warehouse.commits().values():
+        done.update(meta.get("batches", []))
+        if "batch" in meta:
+            done.add(meta["batch"])
+    return done
 
 
-def stage_landing(warehouse: Warehouse, lines: DataFrame) -> str:
+def stage_landing(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The landed lines partitioned by file name under the warehouse, written once.
 
-    Each batch then reads only its own partition instead of scanning all lines.
-    A restarted run reuses the staged copy.
+    Used when the pending files are loaded in several groups: each group then
+    reads only its own partitions instead of scanning all lines again. A
+    restarted run reuses the staged copy.
     """
     path = f"{warehouse.root}/_landing/orders"
     if not files.exists(warehouse.spark, f"{path}/_SUCCESS"):
-        lines.select(*ORDER_FIELDS, "file_name").write.mode("overwrite").partitionBy("file_name").parquet(path)
-    return path
+        lines.select(*ORDER_FIELDS, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    return warehouse.spark.read.parquet(path)
 
 
 def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
                  calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 stop_after: int | None = None) -> DataFrame:
-    """Load landed order files one batch at a time, in ascending file name.
+                 stop_after: int | None = None, batches_per_commit: int | None = None) -> DataFrame:
+    """Load landed order files as batches in ascending file name; return the fact table.
 
     Each batch's Silver excludes orders returned anywhere in ``returns``;
-    dimensions are upserted (new members numbered after the current maximum,
-    the three dimensions concurrently) and only facts whose (order_id, product)
-    is not yet stored are appended. Each batch commits its Silver, dimension and
-    fact writes together, tagged with its file name; a restart skips committed
-    files. ``stop_after`` ends the run after that many new batches. Returns the
-    fact table.
+    dimensions are upserted (a changed member keeps its surrogate and takes the
+    batch's values; new members are numbered after the current maximum in
+    (first batch, natural key) order) and only facts whose (order_id, product)
+    is not yet stored are appended, numbered in (batch, order_id, product)
+    order. Pending batches are committed in groups of ``batches_per_commit``
+    (all in one group by default); a restart skips committed batches.
+    ``stop_after`` ends the run after that many new batches.
     """
-    spark = warehouse.spark
     warehouse.create_namespaces()
     build_calendar(warehouse, *calendar_range)
     done = committed_batches(warehouse)
-    landing = stage_landing(warehouse, lines)
-    staged = spark.read.parquet(landing)
     # the list of landed files is one row per file, not per line
-    names = [r[0] for r in staged.select("file_name").distinct().orderBy("file_name").collect()]
-    returned = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct().persist()
-    loaded = 0
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        for name in names:
-            if name in done:
-                continue
-            if stop_after is not None and loaded >= stop_after:
-                break
-            batch = staged.where(F.col("file_name") == F.lit(name)).select(*ORDER_FIELDS)
-            kept = kept_lines(batch, returned)
-            with warehouse.begin() as writes:
-                silver = writes.write(SILVER_ORDERS, typed(kept))
-                check_silver(silver, kept)
-                upserts = [pool.submit(upsert_dimension, warehouse, writes, which, silver)
-                           for which in ("city", "customer", "product")]
-                for u in upserts:
-                    u.result()
-                append_facts(warehouse, writes, silver, skip_existing=True)
-                writes.commit(step="load_by_file", batch=name)
-            loaded += 1
-    returned.unpersist()
+    names = [r[0] for r in lines.select(BATCH).distinct().orderBy(BATCH).collect()]
+    pending = [n for n in names if n not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if not pending:
+        return warehouse.read(FACT_SALES)
+    size = batches_per_commit or len(pending)
+    source = lines if size >= len(pending) else stage_landing(warehouse, lines)
+    returned = returns.where(F.col("order_id").isNotNull()).select("order_id")
+    for start in range(0, len(pending), size):
+        load_batches(warehouse, source, returned, pending[start:start + size])
     return warehouse.read(FACT_SALES)
+
+
+def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Every batch's Silver rows at once, typed, with the batch and the first batch of the key.
+
+    Both windows are keyed on ``(order_id, product_id)`` (the per-batch one adds
+    the batch), so the lines are shuffled once: the wider window's partitioning
+    already clusters the narrower one's groups.
+    """
+    kept = exclude_returns(lines.select(*ORDER_FIELDS, BATCH), returns, "order_id")
+    key = ["order_id", "product_id"]
+    per_key = Window.partitionBy(*key)
+    per_batch = Window.partitionBy(*key, BATCH).orderBy(F.col("row_id").desc_nulls_last())
+    ranked = (kept.withColumn(FIRST_BATCH, F.min(BATCH).over(per_key))
+              .withColumn("_rank", F.rank().over(per_batch))
+              .where(F.col("_rank") == 1).drop("_rank"))
+    return typed(ranked, extra=(BATCH, FIRST_BATCH))
+
+
+def batch_failures(staged: DataFrame, calendar: tuple[dt.date, dt.date]) -> DataFrame:
+    """``(file_name, check, example)`` for each failed check of each batch.
+
+    A batch fails when a kept line has a missing or unconvertible required
+    value, a date outside the calendar, a repeated row id or order-product key,
+    or when a dimension member is staged with several values or a missing one.
+    """
+    lo, hi = (F.lit(d) for d in calendar)
+    missing = reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])
+    outside = reduce(operator.or_, [(F.col(c) < lo) | (F.col(c) > hi) for c in ("order_date", "ship_date")])
+    example = F.concat_ws("|", F.col("order_id"), F.col("product_id"))
+    parts = [
+        staged.where(missing | outside).select(
+            BATCH, F.when(missing, "silver required values").otherwise("fact date lookup").alias("check"),
+            example.alias("example")),
+        staged.groupBy(BATCH, "row_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        .select(BATCH, F.lit("silver unique row_id").alias("check"),
+                F.col("row_id").cast("string").alias("example")),
+        staged.groupBy(BATCH, "order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1).select(BATCH, F.lit("silver unique key").alias("check"), example.alias("example")),
+    ]
+    for which, d in DIMENSIONS.items():
+        members = d["stage"](staged, by=(BATCH,))
+        bad = members.where((F.col("_variants") > 1) | F.col("_missing"))
+        parts.append(bad.select(BATCH, F.lit(f"{which} staging").alias("check"),
+                                F.concat_ws("|", *d["key"]).alias("example")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _latest_members(staged: DataFrame, which: str) -> DataFrame:
+    """Each member's values from the latest batch holding it, with its first batch."""
+    d = DIMENSIONS[which]
+    per_batch = d["stage"](staged, by=(BATCH,))
+    attrs = F.struct(*d["attrs"])
+    latest = per_batch.groupBy(*d["key"]).agg(F.max_by(attrs, BATCH).alias("_latest"),
+                                              F.min(BATCH).alias(FIRST_BATCH))
+    return latest.select(*d["key"], *[F.col(f"_latest.{a}").alias(a) for a in d["attrs"]], FIRST_BATCH,
+                         F.lit(1).alias("_variants"), F.lit(False).alias("_missing"))
+
+
+def _merge_dimension(warehouse: Warehouse, writes: WriteSet, which: str, staged: DataFrame) -> None:
+    d = DIMENSIONS[which]
+    plan = scd1_upsert(warehouse.read(d["spec"]), _latest_members(staged, which), d["surrogate"],
+                       d["key"], d["attrs"], which, new_order=(FIRST_BATCH,))
+    if not plan.is_noop:
+        writes.write(d["spec"], plan.merged)
+    plan.release()
+
+
+def _calendar_bounds(warehouse: Warehouse) -> tuple[dt.date, dt.date]:
+    row = warehouse.read(DIM_DATE).agg(F.min("date"), F.max("date")).first()
+    return row[0], row[1]
+
+
+def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, batches: list[str]) -> list[str]:
+    """Load ``batches`` (ascending file names) as one write set; return those committed.
+
+    The batches' typed Silver rows are written once to the write set's scratch
+    folder, so the checks, the dimension merges and the fact append read
+    Parquet instead of recomputing the shuffle (and survive lost executors).
+    """
+    in_group = F.col(BATCH).isin(batches)
+    with warehouse.begin() as writes:
+        scratch = writes.scratch("batches")
+        batch_silver(lines.where(in_group), returned).write.parquet(scratch)
+        staged = warehouse.spark.read.parquet(scratch)
+        failures = batch_failures(staged, _calendar_bounds(warehouse))
+        first_failed = failures.agg(F.min(BATCH)).first()[0]
+        good = [b for b in batches if first_failed is None or b < first_failed]
+        if good:
+            rows = staged if first_failed is None else staged.where(F.col(BATCH) < F.lit(first_failed))
+            writes.write(SILVER_ORDERS, rows.where(F.col(BATCH) == F.lit(good[-1]))
+                         .select(*SILVER_SCHEMA.fieldNames()))
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                for merge in [pool.submit(_merge_dimension, warehouse, writes, which, rows)
+                              for which in ("city", "customer", "product")]:
+                    merge.result()
+            append_facts(warehouse, writes, rows.where(F.col(BATCH) == F.col(FIRST_BATCH)),
+                         skip_existing=True, new_order=(BATCH,))
+            writes.commit(step="load_by_file", batches=good)
+        else:
+            writes.abort()
+        found = [] if first_failed is None else \
+            failures.where(F.col(BATCH) == F.lit(first_failed)).limit(5).collect()
+    files.remove_tree(warehouse.spark, scratch)
+    if first_failed is not None:
+        raise CheckFailed(f"batch {first_failed}", [r.asDict() for r in found])
+    return good

@@ -53,3 +53,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -141,6 +141,10 @@ class WriteSet:
         self.written.append(spec.name)
         return self.warehouse.spark.read.schema(spec.schema).parquet(path)
 
+    def scratch(self, name: str) -> str:
+        """A folder for this set's intermediate results (never read as a table)."""
+        return f"{self.warehouse.root}/_attempts/{self.number:08d}/{name}"
+
     def note(self, **meta) -> None:
         """Facts about this set recorded with its commit (e.g. the greatest key written)."""
         self.notes.update(meta)
