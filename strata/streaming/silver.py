@@ -1,55 +1,45 @@
 """Continuous Silver upsert from streamed order lines.
 
-Per (order_id, product_id) the stream keeps, in state, the greatest text
-``row_id`` stored so far; an arriving line is emitted only if it beats it (late
-lines follow the same rule). Emitted lines are converted and checked per
-micro-batch and written to a change log folder named by batch id, overwritten
-if the batch is replayed, so a restart never duplicates. Silver is the change
-log merged on read: the greatest ``row_id`` per key. A line to be stored that
-does not convert, or lacks a required field, raises inside the batch: the
-stream stops and that batch is not committed.
+Per (order_id, product_id) a streaming aggregation keeps, in Spark's state
+store, the line with the greatest text ``row_id`` seen so far (``max_by``; a
+line replaces the stored one only when its row id is strictly greater, and
+late lines follow the same rule). In update mode each micro-batch emits the
+current best line of every key it touched; those lines are converted and
+checked, then written to a change-log folder named by batch id, overwritten if
+the batch is replayed, so a restart never duplicates. Silver is the change log
+merged on read: the greatest ``row_id`` per key. A line to be stored that does
+not convert, or lacks a required field, raises inside the batch: the stream
+stops and that batch (and its state) is not committed.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.clean import exclude_returns
 from strata.operators.quality import CheckFailed
 from strata.plans.contracts import ORDER_FIELDS, SILVER_SCHEMA
 from strata.plans.silver import REQUIRED, typed
-from strata.session import ship_package
 from strata.sources import files
 from strata.streaming.bronze import landed_line_stream
 
-_LINE = ", ".join(f"{n} string" for n in ORDER_FIELDS)
 
+def best_lines(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per key of non-returned orders, the streamed line with the greatest text row id.
 
-def _improving_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lines of one key that beat the stored greatest row id (binary text order)."""
-    best = state.get[0] if state.exists else None
-    frame = pd.concat(list(batches), ignore_index=True)
-    top = frame["row_id"].max()
-    if best is not None and top <= best:
-        return
-    state.update((top,))
-    # lines apply one at a time: a second line with the same row id is not greater, so it is ignored
-    yield frame[frame["row_id"] == top].head(1)
-
-
-def improving_lines(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Streamed lines of non-returned orders that would replace the stored line."""
+    Runs as a stateful aggregation in the JVM: partial aggregation collapses a
+    key's lines inside a micro-batch before the shuffle, and the state holds one
+    line per key.
+    """
     candidates = exclude_returns(lines.select(*ORDER_FIELDS), returns).where(F.col("row_id").isNotNull())
-    return candidates.groupBy("order_id", "product_id").applyInPandasWithState(
-        _improving_lines, _LINE, "best string", "append", GroupStateTimeout.NoTimeout)
+    line = F.struct(*[F.col(c) for c in ORDER_FIELDS])
+    best = candidates.groupBy("order_id", "product_id").agg(F.max_by(line, "row_id").alias("_line"))
+    return best.select(*[F.col(f"_line.{c}").alias(c) for c in ORDER_FIELDS])
 
 
 def _store_batch(log: str):
@@ -58,6 +48,7 @@ def _store_batch(log: str):
         rows = rows.persist()
         missing = rows.where(reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])).limit(3).collect()
         if missing:
+            rows.unpersist()
             raise CheckFailed("streamed silver line", [r.asDict() for r in missing])
         rows.write.mode("overwrite").parquet(f"{log}/batch={batch_id:012d}")
         rows.unpersist()
@@ -67,10 +58,9 @@ def _store_batch(log: str):
 def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, log: str,
                         checkpoint: str, files_per_batch: int = 8) -> StreamingQuery:
     """Start merging streamed lines into the Silver change log at ``log``."""
-    ship_package(spark)
     ids = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lines = landed_line_stream(spark, landing, files_per_batch)
-    return (improving_lines(lines, ids).writeStream.foreachBatch(_store_batch(log))
+    return (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(_store_batch(log))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -87,8 +77,9 @@ def current_silver(spark: SparkSession, log: str, checkpoint: str) -> DataFrame:
     """
     last = committed_batch(spark, checkpoint)
     changes = spark.read.parquet(log).where(F.col("batch") <= F.lit(last))
-    w = Window.partitionBy("order_id", "product_id").orderBy(F.col("row_id_text").desc())
-    latest = changes.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+    # a key's best line is re-emitted by every batch that touches it: keep one copy
+    w = Window.partitionBy("order_id", "product_id").orderBy(F.col("row_id_text").desc(), F.col("batch"))
+    latest = changes.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return latest.select(*SILVER_SCHEMA.fieldNames())
 
 

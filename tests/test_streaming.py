@@ -49,3 +49,35 @@ def test_silver_upsert_equals_batch_silver(spark, sf, scratch):
     assert multiset(out) == multiset(expected)
     again = current_silver(spark, os.path.join(scratch, "log"), os.path.join(scratch, "ckpt"))
     assert again.count() == expected.count()
+
+
+def test_silver_upsert_resumes_and_stops_on_a_bad_line(spark, sf, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    landing = os.path.join(scratch, "landing")
+    lines = land(spark, sf, landing)
+    returns = spark.read.parquet(os.path.join(sf, "order_returns_raw.parquet"))
+    early = os.path.join(scratch, "early")
+    os.makedirs(early)
+    for name in ("0.parquet", "1.parquet"):
+        os.link(os.path.join(landing, name), os.path.join(early, name))
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
+    # the remaining files land later; the same checkpoint picks up only those
+    for name in ("2.parquet", "3.parquet"):
+        os.link(os.path.join(landing, name), os.path.join(early, name))
+    out = upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
+    assert multiset(out) == multiset(typed(kept_lines(lines, returns)))
+    # a made-up late line with an unparseable amount beats the stored line: the stream stops
+    bad = (lines.join(typed(kept_lines(lines, returns)).select("order_id", "product_id"),
+                      ["order_id", "product_id"]).limit(1)
+           .withColumn("row_id", F.lit("99999999")).withColumn("sales", F.lit("n/a"))
+           .select(*[f.name for f in LANDED_LINE_SCHEMA.fields]))
+    bad.coalesce(1).write.parquet(os.path.join(scratch, "bad"))
+    for name in os.listdir(os.path.join(scratch, "bad")):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(scratch, "bad", name), os.path.join(early, "4.parquet"))
+    with pytest.raises(StreamingQueryException):
+        upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
+    assert multiset(current_silver(spark, log, ckpt)) == multiset(out)
