@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import operator
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -245,10 +246,18 @@ def load_fact_sales(warehouse: Warehouse, silver: DataFrame, skip_existing: bool
 
 def load_gold(warehouse: Warehouse, silver: DataFrame, skip_existing: bool = False,
               calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> None:
-    """Dimensions (each its own commit), the calendar if absent, then the fact."""
-    for which in ("city", "customer", "product"):
-        load_dimension(warehouse, which, silver)
+    """The calendar if absent, the three dimensions, then the fact.
+
+    The dimensions are independent of each other, so their jobs are submitted
+    concurrently and committed together; the fact commits after them.
+    """
     build_calendar(warehouse, *calendar_range)
+    with warehouse.begin() as writes:
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            for upsert in [pool.submit(upsert_dimension, warehouse, writes, which, silver)
+                           for which in ("city", "customer", "product")]:
+                upsert.result()
+        writes.commit(step="load_dimensions")
     load_fact_sales(warehouse, silver, skip_existing)
 
 

@@ -74,8 +74,14 @@ def silver_rows(spark: SparkSession, folder: str, extra: tuple[str, ...] = (),
 
 
 def _warehouse_from_tables(spark: SparkSession, folder: str, name: str) -> Warehouse:
+    """The Silver and Gold tables the whole load writes from the landed tables.
+
+    Bronze would be an exact copy of tables that are already Parquet, so Silver
+    reads them directly.
+    """
     wh = scratch_warehouse(spark, name)
-    load_warehouse(wh, landed_orders(spark, folder), landed_returns(spark, folder))
+    silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
+    gold.load_gold(wh, silver)
     return wh
 
 
