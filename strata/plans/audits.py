@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.convert import comma_decimal, day_first_date
@@ -117,15 +117,15 @@ def conversion_failures(lines: DataFrame) -> DataFrame:
     return failed_conversions(lines, MEASURE_AND_DATE_CONVERTERS, ["row_id", "order_id", "product_id"])
 
 
-def _conversion_sql() -> str:
+def _conversion_sql(keep: str = "row_id, order_id, product_id") -> str:
     parts = []
     for m in MEASURES:
-        parts.append(f"""select row_id, order_id, product_id, '{m}' as column_name, {m} as value
+        parts.append(f"""select {keep}, '{m}' as column_name, {m} as value
 from order_lines_raw where {m} is not null and not coalesce(
   regexp_full_match(replace({m}, ',', '.'), '-?[0-9]+(\\.[0-9]+)?')
   and abs(round(try_cast(replace({m}, ',', '.') as double), 4)) < 1e14, false)""")
     for d in ("order_date", "ship_date"):
-        parts.append(f"""select row_id, order_id, product_id, '{d}' as column_name, {d} as value
+        parts.append(f"""select {keep}, '{d}' as column_name, {d} as value
 from order_lines_raw where {d} is not null and (not regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
   or try_strptime({d}, '%d/%m/%Y') is null)""")
     return "\nunion all\n".join(parts)
@@ -257,3 +257,96 @@ def _profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+
+# -- per-file load quality --------------------------------------------------------------------
+
+def rejects_by_file(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per landed order file: its lines, and what the Silver load drops or cannot convert.
+
+    ``returned_lines`` are lines of returned orders, ``superseded_lines`` lines
+    of kept orders that lose to a greater text row id of the same order and
+    product, ``failed_values`` non-null measure and date values that do not
+    convert. The columns add up to the whole-table audits (excluded returned
+    lines, superseded lines, conversion failures). One shuffle on the line key
+    serves the returns flag and the keep-latest window; the per-file totals
+    are a partial aggregation to one row per file.
+    """
+    ids = (returns.where(F.col("order_id").isNotNull())
+           .select(F.col("order_id").alias("_return_key"), F.lit(True).alias("_returned")).distinct())
+    flagged = lines.join(ids, lines["order_id"] == ids["_return_key"], "left")
+    returned = F.coalesce(F.col("_returned"), F.lit(False))
+    top = F.max("row_id").over(Window.partitionBy("order_id", "product_id"))
+    lost = (~returned & F.col("_top").isNotNull()
+            & (F.col("row_id").isNull() | (F.col("row_id") < F.col("_top"))))
+    failed = reduce(operator.add, [(F.col(c).isNotNull() & conv(c).isNull()).cast("int")
+                                   for c, conv in MEASURE_AND_DATE_CONVERTERS.items()])
+    return (flagged.withColumn("_top", top)
+            .groupBy("file_name").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.count_if(returned).alias("returned_lines"),
+                F.count_if(lost).alias("superseded_lines"),
+                F.coalesce(F.sum(failed), F.lit(0)).cast("bigint").alias("failed_values")))
+
+
+REJECTS_BY_FILE_SQL = f"""
+with ret as (select distinct order_id from order_returns_raw where order_id is not null),
+l as (
+  select l.*, r.order_id is not null as is_returned,
+         max(l.row_id) over (partition by l.order_id, l.product_id) as top
+  from order_lines_raw l left join ret r on l.order_id = r.order_id),
+per_file as (
+  select file_name, count(*) as lines, count(*) filter (where is_returned) as returned_lines,
+         count(*) filter (where not is_returned and top is not null
+                          and (row_id is null or row_id < top)) as superseded_lines
+  from l group by file_name),
+fails as (
+  select file_name, count(*) as n from ({_conversion_sql("file_name")}) group by file_name)
+select p.file_name, p.lines, p.returned_lines, p.superseded_lines, coalesce(f.n, 0) as failed_values
+from per_file p left join fails f on f.file_name = p.file_name
+"""
+
+
+def late_facts_by_batch(lines: DataFrame, returns: DataFrame, days: int = 180) -> DataFrame:
+    """Per landed file, the facts a file-by-file load adds from it and how many are late.
+
+    A file's new facts are its Silver lines whose order and product appear in
+    no earlier file (the first file holding a key wins). ``late_facts`` counts
+    those whose order date lies more than ``days`` before the file landed (its
+    earliest ``landed_at``): the rows an incremental reload must still place in
+    old periods. Files adding no fact report zeros.
+    """
+    from strata.plans.pipeline import BATCH, FIRST_BATCH, batch_silver
+
+    ids = returns.where(F.col("order_id").isNotNull()).select("order_id")
+    new = batch_silver(lines, ids).where(F.col(BATCH) == F.col(FIRST_BATCH)).select(BATCH, "order_date")
+    landed = lines.groupBy(BATCH).agg(F.min("landed_at").alias("landed_at"))
+    late = F.datediff(F.to_date("landed_at"), F.col("order_date")) > days
+    per_file = (new.join(landed, BATCH).groupBy(BATCH)
+                .agg(F.count(F.lit(1)).alias("new_facts"), F.count_if(late).alias("late_facts"),
+                     F.min("order_date").alias("oldest_order_date")))
+    return (landed.join(per_file, BATCH, "left")
+            .select(BATCH, "landed_at", F.coalesce("new_facts", F.lit(0)).alias("new_facts"),
+                    F.coalesce("late_facts", F.lit(0)).alias("late_facts"), "oldest_order_date"))
+
+
+LATE_FACTS_BY_BATCH_SQL = """
+with base as (
+  select * from order_lines_raw
+  where order_id is null
+     or order_id not in (select order_id from order_returns_raw where order_id is not null)),
+per_file as (
+  select * from base
+  qualify rank() over (partition by file_name, order_id, product_id order by row_id desc nulls last) = 1),
+facts as (
+  select file_name, case when regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                         then cast(try_strptime(order_date, '%d/%m/%Y') as date) end as od
+  from per_file
+  qualify file_name = min(file_name) over (partition by order_id, product_id)),
+landed as (select file_name, min(landed_at) as landed_at from order_lines_raw group by file_name)
+select l.file_name, l.landed_at, count(f.file_name) as new_facts,
+       count(*) filter (where date_diff('day', f.od, cast(l.landed_at as date)) > 180) as late_facts,
+       min(f.od) as oldest_order_date
+from landed l left join facts f on f.file_name = l.file_name
+group by l.file_name, l.landed_at
+"""

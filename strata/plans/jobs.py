@@ -18,7 +18,8 @@ from strata.operators.quality import dependency_violations
 from strata.plans import audits, documents, gold, star, workbooks
 from strata.plans.contracts import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file, load_warehouse
-from strata.plans.silver import check_silver, kept_lines, load_silver, typed, unique_key_violations
+from strata.plans.silver import (check_silver, kept_lines, load_silver, silver_sql, typed,
+                                 unique_key_violations)
 from strata.session import scratch_path
 from strata.sources.tables import Warehouse
 
@@ -163,6 +164,14 @@ def customer_spot_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.customer_lines(raw_lines(spark, folder))
 
 
+def silver_rejects_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.rejects_by_file(raw_lines(spark, folder), raw_returns(spark, folder))
+
+
+def fact_late_arrivals_by_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_facts_by_batch(raw_lines(spark, folder), raw_returns(spark, folder), 180)
+
+
 def first_seen_members_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.first_seen_members(raw_lines(spark, folder), raw_returns(spark, folder))
 
@@ -197,17 +206,60 @@ def _batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return lines.where(early), lines.where(~early)
 
 
-def dim_product_two_batches_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Product dimension after loading the early files, then upserting the later ones."""
-    wh = scratch_warehouse(spark, "dim-product-two-batches")
+def _dimension_two_batches(spark: SparkSession, folder: str, which: str) -> DataFrame:
+    """One dimension after loading the early files, then upserting the later ones."""
+    wh = scratch_warehouse(spark, f"dim-{which}-two-batches")
     first, second = _batches(spark, folder)
     returns = raw_returns(spark, folder)
     for batch in (first, second):
         silver = load_silver(wh, batch, returns)
-        dim = gold.load_dimension(wh, "product", silver)
+        dim = gold.load_dimension(wh, which, silver)
     return dim
 
 
+def dim_product_two_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _dimension_two_batches(spark, folder, "product")
+
+
+def dim_city_two_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _dimension_two_batches(spark, folder, "city")
+
+
+def _two_batches_sql(key: list[str], origin: list[str], attrs: list[str], surrogate: str,
+                     output: list[str], greatest: str | None = None) -> str:
+    """Expected dimension after two type-1 batches split at :data:`FIRST_BATCH_END`.
+
+    A member's surrogate follows (first batch, natural key); its attributes are
+    those of the latest batch holding it (``greatest`` is the maximum within a batch).
+    """
+    staged = []
+    for b, cond in ((1, f"file_name < '{FIRST_BATCH_END}'"), (2, f"file_name >= '{FIRST_BATCH_END}'")):
+        source = silver_sql(f"(select * from order_lines_raw where {cond})")
+        extra = f", max({greatest}) as {greatest}" if greatest else ""
+        staged.append(f"select {b} as b, {', '.join(key + attrs)}{extra} from ({source}) "
+                      f"group by {', '.join(key + attrs)}")
+    values = attrs + ([greatest] if greatest else [])
+    latest = ", ".join(f"arg_max({v}, b) as {v}" for v in values)
+    named = {o: k for k, o in zip(key, origin)}
+    cols = ", ".join(f"{named.get(c, c)} as {c}" for c in output)
+    return f"""
+with staged as ({' union all '.join(staged)}),
+members as (
+  select {', '.join(key)}, min(b) as first_b, {latest}, row_number() over (order by min(b), {', '.join(key)}) as sk
+  from staged group by {', '.join(key)})
+select cast(sk as bigint) as {surrogate}, {cols}
+from members
+"""
+
+
+DIM_PRODUCT_TWO_BATCHES_SQL = _two_batches_sql(
+    ["product_id"], ["product_id_origin"], ["category", "sub_category"], "product_id",
+    ["product_id_origin", "category", "sub_category", "product_name"], greatest="product_name")
+DIM_CITY_TWO_BATCHES_SQL = _two_batches_sql(
+    ["city", "postal_code"], ["city_origin", "postal_code"], ["country", "state", "region"], "city_id",
+    ["city_origin", "country", "state", "postal_code", "region"])
+
+
 def product_changes_between_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose staged attributes differ between the early and the later files."""
     first, second = _batches(spark, folder)

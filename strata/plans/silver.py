@@ -135,6 +135,13 @@ select cast(row_id as integer) as row_id, order_id,
 from kept
 """
 
+
+
+def silver_sql(source: str) -> str:
+    """:data:`SILVER_ORDERS_SQL` over ``source`` (a table name or a parenthesised query of raw lines)."""
+    return SILVER_ORDERS_SQL.replace("from order_lines_raw", f"from {source}")
+
+
 CHECK_UNIQUE_SQL = f"""
 with kept as ({KEPT_LINES_SQL})
 select 'row_id' as key_name, [row_id] as key_value, count(*) as occurrences from kept

@@ -35,6 +35,10 @@ CASES = [
     (jobs.star_join_sample_job, star.STAR_JOIN_SAMPLE_SQL),
     (jobs.sales_by_month_category_job, star.SALES_BY_MONTH_CATEGORY_SQL),
     (jobs.reconcile_fact_silver_job, star.RECONCILE_SQL),
+    (jobs.dim_product_two_batches_job, jobs.DIM_PRODUCT_TWO_BATCHES_SQL),
+    (jobs.dim_city_two_batches_job, jobs.DIM_CITY_TWO_BATCHES_SQL),
+    (jobs.silver_rejects_by_file_job, audits.REJECTS_BY_FILE_SQL),
+    (jobs.fact_late_arrivals_by_batch_job, audits.LATE_FACTS_BY_BATCH_SQL),
 ]
 
 
@@ -57,6 +61,8 @@ AUDITS_ON_ODD = [
     (jobs.invoice_find_amount_job, documents.INVOICE_FIND_AMOUNT_SQL),
     (jobs.workbook_sheet_read_job, workbooks.WORKBOOK_SHEET_READ_SQL),
     (jobs.owner_repositories_job, documents.OWNER_REPOSITORIES_SQL),
+    (jobs.silver_rejects_by_file_job, audits.REJECTS_BY_FILE_SQL),
+    (jobs.fact_late_arrivals_by_batch_job, audits.LATE_FACTS_BY_BATCH_SQL),
 ]
 
 
