@@ -19,14 +19,27 @@ LANDED_LINE_SCHEMA = T.StructType(
     + [T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampNTZType())])
 
 
-def landed_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Landed Parquet files of order lines as a stream, oldest files first."""
-    return (spark.readStream.schema(LANDED_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+# Landed Parquet read per micro-batch when no file count is given: batches track
+# the data volume whatever the size of each landed file (at least one file each).
+BATCH_BYTES = 1 << 30
+
+
+def landed_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed Parquet files of order lines as a stream, oldest files first.
+
+    A micro-batch takes ``files_per_batch`` new files when given, else about
+    :data:`BATCH_BYTES` of them.
+    """
+    reader = spark.readStream.schema(LANDED_LINE_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(landing)
 
 
 def start_bronze_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        files_per_batch: int = 8, available_now: bool = True,
+                        files_per_batch: int | None = None, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start appending landed lines to the Bronze folder ``table``.
 
@@ -41,7 +54,7 @@ def start_bronze_ingest(spark: SparkSession, landing: str, table: str, checkpoin
 
 
 def ingest_bronze(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  files_per_batch: int = 8) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Ingest everything landed so far and return the Bronze table."""
     query = start_bronze_ingest(spark, landing, table, checkpoint, files_per_batch)
     query.awaitTermination()

@@ -55,13 +55,32 @@ def _store_batch(log: str):
     return store
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on local disk and checkpoints it incrementally, so one line per key
+# for every key of Silver does not have to fit in executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, log: str,
-                        checkpoint: str, files_per_batch: int = 8) -> StreamingQuery:
-    """Start merging streamed lines into the Silver change log at ``log``."""
+                        checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start merging streamed lines into the Silver change log at ``log``.
+
+    The state store provider named by the session is used; when it names none,
+    this query uses RocksDB (the choice is recorded in the checkpoint, and the
+    session setting is left as it was). The number of state partitions is the
+    session's ``spark.sql.shuffle.partitions`` at the first start.
+    """
     ids = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lines = landed_line_stream(spark, landing, files_per_batch)
-    return (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(_store_batch(log))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(_store_batch(log))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is not None:
+        return writer.start()
+    spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE_PROVIDER)
 
 
 def committed_batch(spark: SparkSession, checkpoint: str) -> int:
@@ -84,7 +103,7 @@ def current_silver(spark: SparkSession, log: str, checkpoint: str) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, landing: str, returns: DataFrame, log: str,
-                  checkpoint: str, files_per_batch: int = 8) -> DataFrame:
+                  checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     query = start_silver_upsert(spark, landing, returns, log, checkpoint, files_per_batch)
     query.awaitTermination()
     return current_silver(spark, log, checkpoint)
