@@ -32,19 +32,22 @@ def stage_members(silver: DataFrame, key: dict[str, Column], attrs: dict[str, Co
     """One row per natural key, staged in one aggregation (one shuffle on the key).
 
     ``key`` and ``attrs`` map dimension column names to Silver expressions.
-    Adds ``_variants``, the number of distinct attribute tuples of the key (a
-    type-1 load needs exactly one), and ``_missing``, whether a required value
-    is NULL. ``greatest`` attributes are not part of the tuple: they take the
-    greatest value over the key's rows (their expression is the aggregate).
-    Duplicates of a hot key collapse in the map-side partial aggregation.
+    Adds ``_variants``, 1 when the key has one attribute tuple and 2 when it
+    has several (a type-1 load needs exactly one), and ``_missing``, whether a
+    required value is NULL. ``greatest`` attributes are not part of the tuple:
+    they take the greatest value over the key's rows (their expression is the
+    aggregate). The tuple's smallest and greatest values decide whether it
+    varies, so the aggregation combines map-side: duplicates of a hot key
+    collapse before the shuffle.
     """
     greatest = greatest or {}
     tuple_ = F.struct(*[c.alias(n) for n, c in attrs.items()])
     grouped = silver.groupBy(*[c.alias(n) for n, c in key.items()]).agg(
-        F.count_distinct(tuple_).alias("_variants"),
-        F.first(tuple_, ignorenulls=False).alias("_attrs"),
+        F.min(tuple_).alias("_attrs"), F.max(tuple_).alias("_attrs_max"),
         *[agg.alias(n) for n, agg in greatest.items()])
-    staged = grouped.select(*key, *[F.col(f"_attrs.{n}").alias(n) for n in attrs], *greatest, "_variants")
+    variants = F.when(F.col("_attrs").eqNullSafe(F.col("_attrs_max")), 1).otherwise(2)
+    staged = grouped.select(*key, *[F.col(f"_attrs.{n}").alias(n) for n in attrs], *greatest,
+                            variants.alias("_variants"))
     missing = reduce(operator.or_, [F.col(c).isNull() for c in required], F.lit(False))
     return staged.withColumn("_missing", missing)
 
