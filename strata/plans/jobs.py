@@ -18,7 +18,7 @@ from strata.operators.quality import dependency_violations
 from strata.plans import audits, documents, gold, star, workbooks
 from strata.plans.contracts import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file, load_warehouse
-from strata.plans.silver import (check_silver, kept_lines, load_silver, silver_sql, typed,
+from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
                                  unique_key_violations)
 from strata.session import scratch_path
 from strata.sources.tables import Warehouse
@@ -144,6 +144,20 @@ def check_foreign_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.orphans(rows, early)
 
 
+CHECK_FOREIGN_KEY_SQL = f"""
+with kept as ({KEPT_LINES_SQL}),
+early as (select * from kept where file_name < '{FIRST_BATCH_END}')
+select order_id, product_id, 'customer' as dimension from kept k
+where not exists (select 1 from early e where e.customer_id = k.customer_id)
+union all
+select order_id, product_id, 'city' from kept k
+where not exists (select 1 from early e where e.city = k.city and e.postal_code = k.postal_code)
+union all
+select order_id, product_id, 'product' from kept k
+where not exists (select 1 from early e where e.product_id = k.product_id)
+"""
+
+
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.profile(raw_lines(spark, folder))
 
@@ -272,6 +286,24 @@ def product_changes_between_batches_job(spark: SparkSession, folder: str) -> Dat
     return both.where(changed([F.col(f"old_{a}") for a in attrs], [F.col(f"new_{a}") for a in attrs]))
 
 
+def _staged_products_sql(cond: str) -> str:
+    source = silver_sql(f"(select * from order_lines_raw where {cond})")
+    return (f"select product_id, category, sub_category, max(product_name) as product_name from ({source}) "
+            f"group by product_id, category, sub_category")
+
+
+PRODUCT_CHANGES_BETWEEN_BATCHES_SQL = f"""
+with a as ({_staged_products_sql(f"file_name < '{FIRST_BATCH_END}'")}),
+b as ({_staged_products_sql(f"file_name >= '{FIRST_BATCH_END}'")})
+select a.product_id as product_id_origin, a.category as old_category, a.sub_category as old_sub_category,
+       a.product_name as old_product_name, b.category as new_category, b.sub_category as new_sub_category,
+       b.product_name as new_product_name
+from a join b on a.product_id = b.product_id
+where a.category is distinct from b.category or a.sub_category is distinct from b.sub_category
+   or a.product_name is distinct from b.product_name
+"""
+
+
 def alter_dim_column_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = scratch_warehouse(spark, "alter-dim-column")
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))

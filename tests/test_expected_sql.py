@@ -39,6 +39,11 @@ CASES = [
     (jobs.dim_city_two_batches_job, jobs.DIM_CITY_TWO_BATCHES_SQL),
     (jobs.silver_rejects_by_file_job, audits.REJECTS_BY_FILE_SQL),
     (jobs.fact_late_arrivals_by_batch_job, audits.LATE_FACTS_BY_BATCH_SQL),
+    (jobs.customer_invoices_nested_job, documents.CUSTOMER_INVOICES_NESTED_SQL),
+    (jobs.payload_fields_job, documents.PAYLOAD_FIELDS_SQL),
+    (jobs.check_foreign_key_job, jobs.CHECK_FOREIGN_KEY_SQL),
+    (jobs.product_changes_between_batches_job, jobs.PRODUCT_CHANGES_BETWEEN_BATCHES_SQL),
+    (jobs.alter_dim_column_job, gold.DIM_CUSTOMER_SQL),
 ]
 
 
@@ -63,6 +68,8 @@ AUDITS_ON_ODD = [
     (jobs.owner_repositories_job, documents.OWNER_REPOSITORIES_SQL),
     (jobs.silver_rejects_by_file_job, audits.REJECTS_BY_FILE_SQL),
     (jobs.fact_late_arrivals_by_batch_job, audits.LATE_FACTS_BY_BATCH_SQL),
+    (jobs.customer_invoices_nested_job, documents.CUSTOMER_INVOICES_NESTED_SQL),
+    (jobs.payload_fields_job, documents.PAYLOAD_FIELDS_SQL),
 ]
 
 
