@@ -11,6 +11,7 @@ built-in string functions; CR of CRLF files is never kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,10 +22,14 @@ from strata.session import ship_package
 
 
 def _relative_path(root: str) -> F.Column:
-    """The file path under ``root`` (scheme and root removed)."""
+    """The file path under ``root`` (scheme and root removed).
+
+    ``root`` may carry a scheme (``file:/x``, ``file:///x``, ``hdfs://host/x``)
+    or none; the file paths Spark reports always carry one.
+    """
     full = F.col("_metadata.file_path")
-    tail = root.rstrip("/").split("://", 1)[-1].lstrip("/")
-    return F.regexp_replace(full, r"^[a-zA-Z]+:/*" + _quote(tail) + "/", "")
+    tail = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root.rstrip("/")).lstrip("/")
+    return F.regexp_replace(full, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + _quote(tail) + "/", "")
 
 
 def _quote(text: str) -> str:
