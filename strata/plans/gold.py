@@ -311,6 +311,27 @@ DIM_CITY_SQL = _with_silver(_DIMS_SQL + "select * from dim_city")
 DIM_PRODUCT_SQL = _with_silver(_DIMS_SQL + "select * from dim_product")
 FACT_SALES_SQL = _with_silver(_DIMS_SQL + "select * from fact_sales")
 
+# Products grouped by id ignoring case and trailing spaces: the binary-smallest id,
+# category and subcategory spelling, and the name greatest under the same comparison.
+_DIM_PRODUCT_COLLATED = """
+with silver as ({silver}),
+products as (
+  select min(product_id) as product_id_origin, min(category) as category, min(sub_category) as sub_category,
+         arg_max(product_name, {{'folded': lower(upper(rtrim(product_name))), 'text': product_name}}) as product_name
+  from silver group by lower(upper(rtrim(product_id))))
+select cast(row_number() over (order by product_id_origin) as bigint) as product_id, *
+from products
+"""
+
+
+def _collated_product_sql() -> str:
+    from strata.plans.silver import SILVER_ORDERS_COLLATED_SQL
+    return _DIM_PRODUCT_COLLATED.format(silver=SILVER_ORDERS_COLLATED_SQL)
+
+
+DIM_PRODUCT_COLLATED_SQL = _collated_product_sql()
+
+
 # Files loaded one at a time: a member's surrogate follows (first file, natural key);
 # a fact comes from the first file holding its key; id_sales follows (file, key).
 FACT_SALES_BY_FILE_SQL = """

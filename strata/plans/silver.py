@@ -137,6 +137,19 @@ from kept
 
 
 
+# The same rows when order and product ids compare ignoring case and trailing spaces.
+KEPT_LINES_COLLATED_SQL = """
+select * from order_lines_raw
+where order_id is null
+   or lower(upper(rtrim(order_id))) not in (
+        select lower(upper(rtrim(order_id))) from order_returns_raw where order_id is not null)
+qualify rank() over (partition by lower(upper(rtrim(order_id))), lower(upper(rtrim(product_id)))
+                     order by row_id desc nulls last) = 1
+"""
+
+SILVER_ORDERS_COLLATED_SQL = SILVER_ORDERS_SQL.replace(KEPT_LINES_SQL, KEPT_LINES_COLLATED_SQL)
+
+
 def silver_sql(source: str) -> str:
     """:data:`SILVER_ORDERS_SQL` over ``source`` (a table name or a parenthesised query of raw lines)."""
     return SILVER_ORDERS_SQL.replace("from order_lines_raw", f"from {source}")

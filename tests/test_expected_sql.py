@@ -44,6 +44,8 @@ CASES = [
     (jobs.check_foreign_key_job, jobs.CHECK_FOREIGN_KEY_SQL),
     (jobs.product_changes_between_batches_job, jobs.PRODUCT_CHANGES_BETWEEN_BATCHES_SQL),
     (jobs.alter_dim_column_job, gold.DIM_CUSTOMER_SQL),
+    (jobs.load_silver_collated_job, silver.SILVER_ORDERS_COLLATED_SQL),
+    (jobs.load_dim_product_collated_job, gold.DIM_PRODUCT_COLLATED_SQL),
 ]
 
 
