@@ -21,13 +21,18 @@ from strata.sources.delimited import read_delimited
 from strata.sources.tables import Warehouse
 
 
-def read_landed_orders(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
-    """Landed ``;`` order files (UTF-8, header row, quoted fields) with their file name."""
+def read_landed_orders(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """Landed ``;`` order files (UTF-8, header row, quoted fields) with their file name.
+
+    Files are split across tasks. A quoted field holding a line break then
+    breaks its line in two, and the strict field count rejects the load; files
+    that hold such fields are read with ``multiline=True`` (one task per file).
+    """
     return read_delimited(spark, folder, _text(ORDER_FIELDS), header=True, strict=True,
                           multiline=multiline, file_name_column="file_name")
 
 
-def read_landed_returns(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+def read_landed_returns(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     return read_delimited(spark, folder, _text(RETURN_FIELDS), header=True, strict=True,
                           multiline=multiline, file_name_column="file_name")
 

@@ -27,18 +27,20 @@ def _reader(spark: SparkSession, sep: str, header: bool, multiline: bool, quoted
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType, header: bool = True,
-                   sep: str = ";", strict: bool = True, multiline: bool = True,
+                   sep: str = ";", strict: bool = True, multiline: bool = False,
                    quoted: bool = True, file_name_column: str | None = None) -> DataFrame:
     """Read delimited files positionally under ``schema``.
 
-    ``strict`` fails the read on a line with too few or too many fields. Every
-    column must then be consumed (Spark's CSV column pruning would skip the
-    field-count check), which is why the file name column is appended here.
-    ``multiline`` allows line breaks inside quoted fields; such files are read by
-    one task each, so land data in many moderately sized files.
+    ``strict`` fails the read on a line with too few or too many fields, also
+    when a query reads only some columns (CSV column pruning is off for it).
+    Files are split across tasks unless ``multiline`` allows line breaks inside
+    quoted fields; such files are read by one task each.
     """
     reader = _reader(spark, sep, header, multiline, quoted).schema(schema)
     reader = reader.option("mode", "FAILFAST" if strict else "PERMISSIVE")
+    if strict:
+        # parse every field even when a query needs none, so the field count is always checked
+        reader = reader.option("columnPruning", False)
     df = reader.csv(folder)
     if file_name_column:
         df = df.withColumn(file_name_column, F.col("_metadata.file_name"))

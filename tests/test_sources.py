@@ -36,6 +36,15 @@ def test_wrong_field_count_fails_even_when_counting(spark, scratch, count):
         read_landed_orders(spark, scratch).count()
 
 
+def test_line_break_inside_a_quoted_field(spark, scratch):
+    fields = ['1', '"two\nlines"'] + ["x"] * 19
+    write(scratch, "orders.csv", HEADER + "\n" + ";".join(fields) + "\n")
+    with pytest.raises(Exception):
+        read_landed_orders(spark, scratch).count()  # split reading breaks the line: rejected
+    row = read_landed_orders(spark, scratch, multiline=True).collect()[0]
+    assert row.order_id == "two\nlines" and row.profit == "x"
+
+
 def test_headerless_invoices_with_locale_values(spark, scratch):
     write(scratch, "f.csv", "1;sale;1234,5;22;7;Nord;01/03/2020;\n2;SALE ;;;8;Sud;1/3/2020;12\n")
     rows = sorted(invoices_csv(spark, scratch).collect())
