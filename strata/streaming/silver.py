@@ -7,7 +7,8 @@ late lines follow the same rule). In update mode each micro-batch emits the
 current best line of every key it touched; those lines are converted and
 checked, then written to a change-log folder named by batch id, overwritten if
 the batch is replayed, so a restart never duplicates. Silver is the change log
-merged on read: the greatest ``row_id`` per key. A line to be stored that does
+merged on read: the greatest ``row_id`` per key, starting from the newest
+snapshot that :func:`compact_silver` wrote. A line to be stored that does
 not convert, or lacks a required field, raises inside the batch: the stream
 stops and that batch (and its state) is not committed.
 """
@@ -15,6 +16,7 @@ stops and that batch (and its state) is not committed.
 from __future__ import annotations
 
 import operator
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -89,17 +91,56 @@ def committed_batch(spark: SparkSession, checkpoint: str) -> int:
     return max(done, default=-1)
 
 
+def _snapshots(spark: SparkSession, log: str) -> list[tuple[int, str]]:
+    """Complete snapshots under ``log``: (last batch they include, folder), oldest first."""
+    base = f"{log.rstrip('/')}/_snapshots"
+    found = []
+    for name in files.list_names(spark, base):
+        if name.startswith("upto=") and files.exists(spark, f"{base}/{name}/_SUCCESS"):
+            found.append((int(name[5:].split("-", 1)[0]), f"{base}/{name}"))
+    return sorted(found)
+
+
+def _merged(spark: SparkSession, log: str, upto: int) -> DataFrame:
+    """The greatest text row id per key over batches up to ``upto``, with ``row_id_text``.
+
+    Reading starts from the newest snapshot taken at or before ``upto``; only
+    change-log batches after it are merged in.
+    """
+    snaps = [s for s in _snapshots(spark, log) if s[0] <= upto]
+    start = snaps[-1][0] if snaps else -1
+    changes = spark.read.parquet(log).where((F.col("batch") > F.lit(start)) & (F.col("batch") <= F.lit(upto)))
+    if snaps:
+        snapshot = spark.read.parquet(snaps[-1][1]).withColumn("batch", F.lit(start))
+        changes = snapshot.unionByName(changes)
+    # a key's best line is re-emitted by every batch that touches it: keep one copy
+    w = Window.partitionBy("order_id", "product_id").orderBy(F.col("row_id_text").desc(), F.col("batch"))
+    latest = changes.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    return latest.select(*SILVER_SCHEMA.fieldNames(), "row_id_text")
+
+
 def current_silver(spark: SparkSession, log: str, checkpoint: str) -> DataFrame:
     """Silver as of the last committed batch: the greatest text row id per key.
 
     Change-log folders of a batch that failed before its commit are ignored.
     """
+    return _merged(spark, log, committed_batch(spark, checkpoint)).select(*SILVER_SCHEMA.fieldNames())
+
+
+def compact_silver(spark: SparkSession, log: str, checkpoint: str) -> int:
+    """Write Silver as of the last committed batch as a snapshot; return that batch id.
+
+    Readers then merge only the snapshot and later change-log batches, so the
+    cost of reading Silver follows its size, not the length of the stream's
+    history. It can run while the stream runs; a snapshot counts once it is
+    complete, and an interrupted one is ignored.
+    """
     last = committed_batch(spark, checkpoint)
-    changes = spark.read.parquet(log).where(F.col("batch") <= F.lit(last))
-    # a key's best line is re-emitted by every batch that touches it: keep one copy
-    w = Window.partitionBy("order_id", "product_id").orderBy(F.col("row_id_text").desc(), F.col("batch"))
-    latest = changes.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-    return latest.select(*SILVER_SCHEMA.fieldNames())
+    if last < 0 or any(s[0] == last for s in _snapshots(spark, log)):
+        return last
+    folder = f"{log.rstrip('/')}/_snapshots/upto={last:012d}-{uuid.uuid4().hex[:8]}"
+    _merged(spark, log, last).write.parquet(folder)
+    return last
 
 
 def upsert_silver(spark: SparkSession, landing: str, returns: DataFrame, log: str,

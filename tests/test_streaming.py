@@ -6,7 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from strata.streaming.bronze import LANDED_LINE_SCHEMA, ingest_bronze, start_bronze_ingest
-from strata.streaming.silver import current_silver, upsert_silver
+from strata.streaming.silver import compact_silver, current_silver, upsert_silver
 from strata.plans.silver import kept_lines, typed
 
 
@@ -64,11 +64,14 @@ def test_silver_upsert_resumes_and_stops_on_a_bad_line(spark, sf, scratch):
         os.link(os.path.join(landing, name), os.path.join(early, name))
     log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
     upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
+    assert compact_silver(spark, log, ckpt) == 1
     # the remaining files land later; the same checkpoint picks up only those
     for name in ("2.parquet", "3.parquet"):
         os.link(os.path.join(landing, name), os.path.join(early, name))
     out = upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
     assert multiset(out) == multiset(typed(kept_lines(lines, returns)))
+    assert compact_silver(spark, log, ckpt) == 3
+    assert multiset(current_silver(spark, log, ckpt)) == multiset(out)
     # a made-up late line with an unparseable amount beats the stored line: the stream stops
     bad = (lines.join(typed(kept_lines(lines, returns)).select("order_id", "product_id"),
                       ["order_id", "product_id"]).limit(1)
