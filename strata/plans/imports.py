@@ -85,3 +85,12 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
         ref = F.col(".".join(f"`{p}`" for p in path))
         cols.append(ref.alias(sep.join(path)))
     return df.select(*cols)
+
+
+# Customer documents with the address object spread into dotted columns.
+CUSTOMER_DOCS_FLAT_SQL = """
+select _id, id_cliente, nome, cognome, data_nascita, regione_residenza,
+       indirizzo.via as "indirizzo.via", indirizzo.citta as "indirizzo.citta", indirizzo.cap as "indirizzo.cap",
+       telefoni
+from customer_docs
+"""

@@ -381,6 +381,16 @@ def document_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "invoice_docs"))
 
 
+def invoice_line_amounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.invoice_line_amounts(read_table(spark, folder, "invoice_docs"))
+
+
+def customer_docs_flat_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer documents with nested objects flattened to dotted column names."""
+    from strata.plans.imports import flatten
+    return flatten(read_table(spark, folder, "customer_docs"))
+
+
 def payload_fields_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.payload_fields(read_table(spark, folder, "repo_payloads"))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audits, bronze, documents, gold, jobs, silver, star, workbooks
+from strata.plans import audits, bronze, documents, gold, imports, jobs, silver, star, workbooks
 from tests.compare import diff
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (jobs.alter_dim_column_job, gold.DIM_CUSTOMER_SQL),
     (jobs.load_silver_collated_job, silver.SILVER_ORDERS_COLLATED_SQL),
     (jobs.load_dim_product_collated_job, gold.DIM_PRODUCT_COLLATED_SQL),
+    (jobs.customer_docs_flat_job, imports.CUSTOMER_DOCS_FLAT_SQL),
+    (jobs.invoice_line_amounts_job, documents.INVOICE_LINE_AMOUNTS_SQL),
 ]
 
 
@@ -72,6 +74,8 @@ AUDITS_ON_ODD = [
     (jobs.fact_late_arrivals_by_batch_job, audits.LATE_FACTS_BY_BATCH_SQL),
     (jobs.customer_invoices_nested_job, documents.CUSTOMER_INVOICES_NESTED_SQL),
     (jobs.payload_fields_job, documents.PAYLOAD_FIELDS_SQL),
+    (jobs.customer_docs_flat_job, imports.CUSTOMER_DOCS_FLAT_SQL),
+    (jobs.invoice_line_amounts_job, documents.INVOICE_LINE_AMOUNTS_SQL),
 ]
 
 
