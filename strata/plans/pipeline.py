@@ -125,12 +125,19 @@ def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return typed(ranked, extra=(BATCH, FIRST_BATCH))
 
 
-def batch_failures(staged: DataFrame, calendar: tuple[dt.date, dt.date]) -> DataFrame:
+def batch_members(staged: DataFrame) -> dict[str, DataFrame]:
+    """Each dimension's members staged per batch (one row per batch and natural key)."""
+    return {which: d["stage"](staged, by=(BATCH,)) for which, d in DIMENSIONS.items()}
+
+
+def batch_failures(staged: DataFrame, members: dict[str, DataFrame],
+                   calendar: tuple[dt.date, dt.date]) -> DataFrame:
     """``(file_name, check, example)`` for each failed check of each batch.
 
     A batch fails when a kept line has a missing or unconvertible required
     value, a date outside the calendar, a repeated row id or order-product key,
-    or when a dimension member is staged with several values or a missing one.
+    or when a dimension member is staged with several values or a missing one
+    (``members`` from :func:`batch_members`).
     """
     lo, hi = (F.lit(d) for d in calendar)
     missing = reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])
@@ -147,17 +154,15 @@ def batch_failures(staged: DataFrame, calendar: tuple[dt.date, dt.date]) -> Data
         .where(F.col("n") > 1).select(BATCH, F.lit("silver unique key").alias("check"), example.alias("example")),
     ]
     for which, d in DIMENSIONS.items():
-        members = d["stage"](staged, by=(BATCH,))
-        bad = members.where((F.col("_variants") > 1) | F.col("_missing"))
+        bad = members[which].where((F.col("_variants") > 1) | F.col("_missing"))
         parts.append(bad.select(BATCH, F.lit(f"{which} staging").alias("check"),
                                 F.concat_ws("|", *d["key"]).alias("example")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _latest_members(staged: DataFrame, which: str) -> DataFrame:
+def _latest_members(per_batch: DataFrame, which: str) -> DataFrame:
     """Each member's values from the latest batch holding it, with its first batch."""
     d = DIMENSIONS[which]
-    per_batch = d["stage"](staged, by=(BATCH,))
     attrs = F.struct(*d["attrs"])
     latest = per_batch.groupBy(*d["key"]).agg(F.max_by(attrs, BATCH).alias("_latest"),
                                               F.min(BATCH).alias(FIRST_BATCH))
@@ -165,9 +170,9 @@ def _latest_members(staged: DataFrame, which: str) -> DataFrame:
                          F.lit(1).alias("_variants"), F.lit(False).alias("_missing"))
 
 
-def _merge_dimension(warehouse: Warehouse, writes: WriteSet, which: str, staged: DataFrame) -> None:
+def _merge_dimension(warehouse: Warehouse, writes: WriteSet, which: str, per_batch: DataFrame) -> None:
     d = DIMENSIONS[which]
-    plan = scd1_upsert(warehouse.read(d["spec"]), _latest_members(staged, which), d["surrogate"],
+    plan = scd1_upsert(warehouse.read(d["spec"]), _latest_members(per_batch, which), d["surrogate"],
                        d["key"], d["attrs"], which, new_order=(FIRST_BATCH,))
     if not plan.is_noop:
         writes.write(d["spec"], plan.merged)
@@ -179,27 +184,36 @@ def _calendar_bounds(warehouse: Warehouse) -> tuple[dt.date, dt.date]:
     return row[0], row[1]
 
 
+def _before(df: DataFrame, batch: str | None) -> DataFrame:
+    """Rows of batches sorting before ``batch`` (all rows when it is None)."""
+    return df if batch is None else df.where(F.col(BATCH) < F.lit(batch))
+
+
 def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, batches: list[str]) -> list[str]:
     """Load ``batches`` (ascending file names) as one write set; return those committed.
 
     The batches' typed Silver rows are written once to the write set's scratch
     folder, so the checks, the dimension merges and the fact append read
     Parquet instead of recomputing the shuffle (and survive lost executors).
+    The per-batch dimension members, far fewer rows than the lines, are kept
+    for both the checks and the merges.
     """
     in_group = F.col(BATCH).isin(batches)
     with warehouse.begin() as writes:
         scratch = writes.scratch("batches")
         batch_silver(lines.where(in_group), returned).write.parquet(scratch)
         staged = warehouse.spark.read.parquet(scratch)
-        failures = batch_failures(staged, _calendar_bounds(warehouse))
+        members = {k: m.persist() for k, m in batch_members(staged).items()}
+        failures = batch_failures(staged, members, _calendar_bounds(warehouse))
         first_failed = failures.agg(F.min(BATCH)).first()[0]
         good = [b for b in batches if first_failed is None or b < first_failed]
         if good:
-            rows = staged if first_failed is None else staged.where(F.col(BATCH) < F.lit(first_failed))
+            rows = _before(staged, first_failed)
             writes.write(SILVER_ORDERS, rows.where(F.col(BATCH) == F.lit(good[-1]))
                          .select(*SILVER_SCHEMA.fieldNames()))
             with ThreadPoolExecutor(max_workers=3) as pool:
-                for merge in [pool.submit(_merge_dimension, warehouse, writes, which, rows)
+                for merge in [pool.submit(_merge_dimension, warehouse, writes, which,
+                                          _before(members[which], first_failed))
                               for which in ("city", "customer", "product")]:
                     merge.result()
             append_facts(warehouse, writes, rows.where(F.col(BATCH) == F.col(FIRST_BATCH)),
@@ -209,6 +223,8 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, ba
             writes.abort()
         found = [] if first_failed is None else \
             failures.where(F.col(BATCH) == F.lit(first_failed)).limit(5).collect()
+        for m in members.values():
+            m.unpersist()
     files.remove_tree(warehouse.spark, scratch)
     if first_failed is not None:
         raise CheckFailed(f"batch {first_failed}", [r.asDict() for r in found])
