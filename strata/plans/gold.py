@@ -217,11 +217,21 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     return count
 
 
+def recorded_fact_max_id(warehouse: Warehouse) -> int | None:
+    """The greatest ``id_sales`` as recorded by the last commit that appended facts.
+
+    None when no commit recorded one (no facts, or facts written by other means).
+    Facts appended here take the ids after this maximum, so ids are dense from 1.
+    """
+    recorded = [m["fact_max_id"] for _, m in sorted(warehouse.commits().items()) if "fact_max_id" in m]
+    return int(recorded[-1]) if recorded else None
+
+
 def max_fact_id(warehouse: Warehouse) -> int:
     """The greatest stored ``id_sales``, from the commit log when recorded there."""
-    recorded = [m["fact_max_id"] for _, m in sorted(warehouse.commits().items()) if "fact_max_id" in m]
-    if recorded:
-        return int(recorded[-1])
+    recorded = recorded_fact_max_id(warehouse)
+    if recorded is not None:
+        return recorded
     if not warehouse.exists(FACT_SALES):
         return 0
     return int(warehouse.read(FACT_SALES).agg(F.coalesce(F.max("id_sales"), F.lit(0))).first()[0])

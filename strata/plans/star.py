@@ -17,11 +17,19 @@ TOTAL = T.DecimalType(28, 4)
 def star_join_sample(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` facts with the smallest ``id_sales``, with their customer's attributes.
 
-    The top-n is taken first (each task keeps its own n, one task merges them),
-    so only n facts meet the dimension; the dimension side is cut to the
-    customers of those n facts by a semi join against a broadcast of at most n keys.
+    When every fact was appended by this library (the commit log records the
+    greatest id), ids are dense from 1, so the n smallest are the ids up to n:
+    that range filter reaches the Parquet scan, which skips every row group
+    above it instead of reading the whole fact table. The top-n is then taken
+    (each task keeps its own n, one task merges them), so only n facts meet the
+    dimension; the dimension side is cut to the customers of those n facts by a
+    semi join against a broadcast of at most n keys.
     """
+    from strata.plans.gold import recorded_fact_max_id
+
     fact = warehouse.read(FACT_SALES)
+    if recorded_fact_max_id(warehouse) is not None:
+        fact = fact.where(F.col("id_sales") <= F.lit(n))
     top = fact.orderBy("id_sales").limit(n)
     wanted = F.broadcast(top.select("customer_id").distinct())
     customers = warehouse.read(DIM_CUSTOMER).join(wanted, "customer_id", "left_semi")
