@@ -17,7 +17,7 @@ from strata.functions.convert import comma_decimal, day_first_date
 from strata.operators.clean import exclude_returns, returned_lines, superseded
 from strata.operators.quality import (approximate_distinct, approximate_profile, column_profile,
                                       duplicate_keys, failed_conversions, missing_values, too_long)
-from strata.plans.contracts import MEASURES, ORDER_FIELDS, RETURN_FIELDS, TEXT_LIMIT
+from strata.plans.schemas import MEASURES, ORDER_FIELDS, RETURN_FIELDS, TEXT_LIMIT
 
 # -- returns and deduplication ---------------------------------------------------
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import CheckFailed, too_long
-from strata.plans.contracts import (BRONZE_ORDERS, BRONZE_RETURNS, ORDER_FIELDS, RETURN_FIELDS,
+from strata.plans.schemas import (BRONZE_ORDERS, BRONZE_RETURNS, ORDER_FIELDS, RETURN_FIELDS,
                                     TEXT_LIMIT, _text)
 from strata.sources.delimited import read_delimited
 from strata.sources.tables import Warehouse

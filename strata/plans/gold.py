@@ -25,7 +25,7 @@ from strata.functions.convert import date_key, folded
 from strata.operators.dimensions import UpsertPlan, scd1_upsert, stage_members
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
-from strata.plans.contracts import (DIM_CITY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES,
+from strata.plans.schemas import (DIM_CITY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES,
                                     MEASURES, TableSpec)
 from strata.sources.tables import Warehouse, WriteSet
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.dimensions import changed
 from strata.operators.quality import dependency_violations
 from strata.plans import audits, documents, gold, star, workbooks
-from strata.plans.contracts import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
+from strata.plans.schemas import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file, load_warehouse
 from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
                                  unique_key_violations)

@@ -30,7 +30,7 @@ from strata.operators.clean import exclude_returns
 from strata.operators.dimensions import scd1_upsert
 from strata.operators.quality import CheckFailed
 from strata.plans.bronze import load_bronze
-from strata.plans.contracts import (BRONZE_ORDERS, BRONZE_RETURNS, DIM_DATE, FACT_SALES, ORDER_FIELDS,
+from strata.plans.schemas import (BRONZE_ORDERS, BRONZE_RETURNS, DIM_DATE, FACT_SALES, ORDER_FIELDS,
                                     SILVER_ORDERS, SILVER_SCHEMA, WAREHOUSE_TABLES)
 from strata.plans.gold import (CALENDAR_END, CALENDAR_START, DIMENSIONS, append_facts, build_calendar,
                                load_gold, table_counts)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.convert import comma_decimal, day_first_date, folded, whole_number
 from strata.operators.clean import exclude_returns, keep_latest
 from strata.operators.quality import CheckFailed, failed_conversions, missing_values
-from strata.plans.contracts import MEASURES, ORDER_FIELDS, SILVER_ORDERS, SILVER_SCHEMA
+from strata.plans.schemas import MEASURES, ORDER_FIELDS, SILVER_ORDERS, SILVER_SCHEMA
 from strata.sources.tables import Warehouse
 
 REQUIRED = ("row_id", "order_id", "order_date", "ship_date", "customer_id", "customer_name",
@@ -91,7 +91,7 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
 
 
 def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: bool = False) -> None:
-    """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's contract.
+    """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's table rules.
 
     One aggregation finds repeated row ids, repeated order-product keys and rows
     with a missing required value (after conversion, a value that did not

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.quality import CheckFailed
-from strata.plans.contracts import (DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MEASURES,
+from strata.plans.schemas import (DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MEASURES,
                                     TEXT_LIMIT, TableSpec)
 from strata.sources.tables import Warehouse
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.contracts import ORDER_FIELDS
+from strata.plans.schemas import ORDER_FIELDS
 
 LANDED_LINE_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in ORDER_FIELDS]

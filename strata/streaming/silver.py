@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.clean import exclude_returns
 from strata.operators.quality import CheckFailed
-from strata.plans.contracts import ORDER_FIELDS, SILVER_SCHEMA
+from strata.plans.schemas import ORDER_FIELDS, SILVER_SCHEMA
 from strata.plans.silver import REQUIRED, typed
 from strata.sources import files
 from strata.streaming.bronze import landed_line_stream

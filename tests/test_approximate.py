@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from strata.plans import jobs
-from strata.plans.contracts import ORDER_FIELDS
+from strata.plans.schemas import ORDER_FIELDS
 
 
 def exact(folder, sql):

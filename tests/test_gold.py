@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
 from strata.plans import gold
-from strata.plans.contracts import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, SILVER_SCHEMA
+from strata.plans.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, SILVER_SCHEMA
 from strata.sources.tables import Warehouse
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import CheckFailed
 from strata.plans import gold, jobs
-from strata.plans.contracts import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORDER_FIELDS, SILVER_ORDERS
+from strata.plans.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORDER_FIELDS, SILVER_ORDERS
 from strata.plans.pipeline import committed_batches, load_by_file
 from strata.sources.tables import Warehouse
 from tests.compare import diff

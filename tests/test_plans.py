@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.clean import keep_latest
 from strata.plans import audits, documents, gold, jobs, pipeline, star, workbooks
-from strata.plans.contracts import ORDER_FIELDS
+from strata.plans.schemas import ORDER_FIELDS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonMapInArrow", "MapInPandas", "MapInArrow",
                 "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "ApplyInPandasWithState")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.quality import CheckFailed
-from strata.plans.contracts import ORDER_FIELDS, SILVER_ORDERS
+from strata.plans.schemas import ORDER_FIELDS, SILVER_ORDERS
 from strata.plans.silver import kept_lines, load_silver
 from strata.sources.tables import Warehouse
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from strata.plans.bronze import read_landed_orders
-from strata.plans.contracts import ORDER_FIELDS
+from strata.plans.schemas import ORDER_FIELDS
 from strata.plans.imports import customers_json, invoices_csv
 from strata.sources.sequences import fasta_records, genbank_records
 
