@@ -342,6 +342,46 @@ def _collated_product_sql() -> str:
 DIM_PRODUCT_COLLATED_SQL = _collated_product_sql()
 
 
+# Dimensions after loading files one at a time: a member's surrogate follows (first file,
+# natural key); its values are those of the latest file holding it (NULL included).
+_PER_FILE_LINES = """
+with base as (
+  select * from order_lines_raw
+  where order_id is null
+     or order_id not in (select order_id from order_returns_raw where order_id is not null)),
+per_file as (
+  select * from base
+  qualify rank() over (partition by file_name, order_id, product_id order by row_id desc nulls last) = 1)
+"""
+
+
+def _dimension_by_file_sql(key: list[str], origin: list[str], attrs: list[str], surrogate: str,
+                           output: list[str], greatest: str | None = None) -> str:
+    extra = f", max({greatest}) as {greatest}" if greatest else ""
+    values = attrs + ([greatest] if greatest else [])
+    named = {o: k for k, o in zip(key, origin)}
+    cols = ", ".join(f"{named.get(c, c)} as {c}" for c in output)
+    group = ", ".join(["file_name", *key, *attrs])
+    return _PER_FILE_LINES + f""",
+staged as (select {group}{extra} from per_file group by {group}),
+members as (
+  select {', '.join(key)}, {', '.join(f'arg_max_null({v}, file_name) as {v}' for v in values)},
+         row_number() over (order by min(file_name), {', '.join(key)}) as sk
+  from staged group by {', '.join(key)})
+select cast(sk as bigint) as {surrogate}, {cols} from members
+"""
+
+
+DIM_CUSTOMER_BY_FILE_SQL = _dimension_by_file_sql(
+    ["customer_id"], ["customer_id_origin"], ["customer_name", "segment"], "customer_id",
+    ["customer_id_origin", "customer_name", "segment"])
+DIM_CITY_BY_FILE_SQL = _dimension_by_file_sql(
+    ["city", "postal_code"], ["city_origin", "postal_code"], ["country", "state", "region"], "city_id",
+    ["city_origin", "country", "state", "postal_code", "region"])
+DIM_PRODUCT_BY_FILE_SQL = _dimension_by_file_sql(
+    ["product_id"], ["product_id_origin"], ["category", "sub_category"], "product_id",
+    ["product_id_origin", "category", "sub_category", "product_name"], greatest="product_name")
+
 # Files loaded one at a time: a member's surrogate follows (first file, natural key);
 # a fact comes from the first file holding its key; id_sales follows (file, key).
 FACT_SALES_BY_FILE_SQL = """

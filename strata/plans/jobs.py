@@ -253,7 +253,7 @@ def _two_batches_sql(key: list[str], origin: list[str], attrs: list[str], surrog
         staged.append(f"select {b} as b, {', '.join(key + attrs)}{extra} from ({source}) "
                       f"group by {', '.join(key + attrs)}")
     values = attrs + ([greatest] if greatest else [])
-    latest = ", ".join(f"arg_max({v}, b) as {v}" for v in values)
+    latest = ", ".join(f"arg_max_null({v}, b) as {v}" for v in values)
     named = {o: k for k, o in zip(key, origin)}
     cols = ", ".join(f"{named.get(c, c)} as {c}" for c in output)
     return f"""

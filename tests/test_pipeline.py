@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import CheckFailed
 from strata.plans import gold, jobs
-from strata.plans.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORDER_FIELDS, SILVER_ORDERS
+from strata.plans.schemas import DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORDER_FIELDS, SILVER_ORDERS
 from strata.plans.pipeline import committed_batches, load_by_file
 from strata.sources.tables import Warehouse
 from tests.compare import diff
@@ -25,6 +25,9 @@ def test_by_file_matches_expected_sql(spark, sf, scratch):
     wh = warehouse(spark, f"{scratch}/all")
     out = load_by_file(wh, jobs.raw_lines(spark, sf), jobs.raw_returns(spark, sf))
     assert diff(out, sf, gold.FACT_SALES_BY_FILE_SQL) == ""
+    assert diff(wh.read(DIM_CUSTOMER), sf, gold.DIM_CUSTOMER_BY_FILE_SQL) == ""
+    assert diff(wh.read(DIM_CITY), sf, gold.DIM_CITY_BY_FILE_SQL) == ""
+    assert diff(wh.read(DIM_PRODUCT), sf, gold.DIM_PRODUCT_BY_FILE_SQL) == ""
 
 
 def test_resume_after_a_stop_equals_an_uninterrupted_run(spark, sf, scratch):
