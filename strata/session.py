@@ -47,24 +47,29 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    Jobs that run Python on executors (Arrow batch functions, stateful stream
-    functions) need it there. The package is zipped once per application and
-    distributed with ``addPyFile``; deployments that install it on every node
-    can skip this.
+    Jobs that run Python on executors (Arrow batch functions) need it there.
+    The package is zipped in memory once per application, written to the
+    session's shared checkpoint folder and distributed with ``addPyFile``;
+    deployments that install it on every node can skip this.
     """
+    import io
     import os
     import zipfile
 
+    from strata.sources import files
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="strata-package-"), "strata.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _, names in os.walk(root):
             for name in names:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+    archive = f"{scratch_path(spark, 'package')}/strata.zip"
+    files.write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
