@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -63,17 +64,16 @@ def committed_batches(warehouse: Warehouse) -> set[str]:
     return done
 
 
-def stage_landing(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The landed lines partitioned by file name under the warehouse, written once.
+def stage_landing(warehouse: Warehouse, lines: DataFrame, names: list[str]) -> str:
+    """This run's pending lines, partitioned by file name, in a new folder; returns it.
 
     Used when the pending files are loaded in several groups: each group then
-    reads only its own partitions instead of scanning all lines again. A
-    restarted run reuses the staged copy.
+    reads only its own partitions instead of scanning all lines again.
     """
-    path = f"{warehouse.root}/_landing/orders"
-    if not files.exists(warehouse.spark, f"{path}/_SUCCESS"):
-        lines.select(*ORDER_FIELDS, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(path)
-    return warehouse.spark.read.parquet(path)
+    path = f"{warehouse.root}/_landing/orders-{uuid.uuid4().hex[:12]}"
+    (lines.where(F.col(BATCH).isin(names)).select(*ORDER_FIELDS, BATCH)
+     .write.partitionBy(BATCH).parquet(path))
+    return path
 
 
 def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
@@ -101,10 +101,15 @@ def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
     if not pending:
         return warehouse.read(FACT_SALES)
     size = batches_per_commit or len(pending)
-    source = lines if size >= len(pending) else stage_landing(warehouse, lines)
+    staged = stage_landing(warehouse, lines, pending) if size < len(pending) else None
+    source = lines if staged is None else warehouse.spark.read.parquet(staged)
     returned = returns.where(F.col("order_id").isNotNull()).select("order_id")
-    for start in range(0, len(pending), size):
-        load_batches(warehouse, source, returned, pending[start:start + size])
+    try:
+        for start in range(0, len(pending), size):
+            load_batches(warehouse, source, returned, pending[start:start + size])
+    finally:
+        if staged is not None:
+            files.remove_tree(warehouse.spark, staged)
     return warehouse.read(FACT_SALES)
 
 
@@ -112,8 +117,8 @@ def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Every batch's Silver rows at once, typed, with the batch and the first batch of the key.
 
     Both windows are keyed on ``(order_id, product_id)`` (the per-batch one adds
-    the batch), so the lines are shuffled once: the wider window's partitioning
-    already clusters the narrower one's groups.
+    the batch), so the lines are shuffled once: hash partitioning on the order
+    and product already clusters every (order, product, batch) group.
     """
     kept = exclude_returns(lines.select(*ORDER_FIELDS, BATCH), returns, "order_id")
     key = ["order_id", "product_id"]

@@ -96,3 +96,15 @@ def test_failing_batch_stops_the_run_with_earlier_batches_committed(spark, scrat
     out = load_by_file(wh2, frame(spark, rows), returns_of(spark, ["O2"]))
     assert sorted(r.order_id for r in out.collect()) == ["O1", "O3"]
     assert out.where(F.col("id_sales") == 2).first().order_id == "O3"
+
+
+def test_files_landing_between_runs_are_loaded_by_the_restart(spark, scratch):
+    early = [line("a.csv", "1", "O1", "P1"), line("b.csv", "2", "O2", "P2"), line("c.csv", "3", "O3", "P3")]
+    late = early + [line("d.csv", "4", "O4", "P4")]
+    wh = warehouse(spark, f"{scratch}/w")
+    # the first run loads two of its three files one commit at a time, then stops; d.csv lands after it
+    load_by_file(wh, frame(spark, early), returns_of(spark, []), stop_after=2, batches_per_commit=1)
+    assert committed_batches(wh) == {"a.csv", "b.csv"}
+    out = load_by_file(wh, frame(spark, late), returns_of(spark, []), batches_per_commit=1)
+    assert sorted((r.id_sales, r.order_id) for r in out.collect()) == [(1, "O1"), (2, "O2"), (3, "O3"), (4, "O4")]
+    assert committed_batches(wh) == {"a.csv", "b.csv", "c.csv", "d.csv"}
