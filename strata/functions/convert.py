@@ -17,6 +17,8 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # Day/month/four-digit year, day and month with one or two digits.
 DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 WHOLE_NUMBER = r"^-?[0-9]+$"
+# ISO date with an optional time of day: 2019-03-01, 2019-03-01 10:20:30, 2019-03-01T10:20:30.5
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
 
 
 def _col(c) -> Column:
@@ -52,6 +54,16 @@ def day_first_date_ok(c) -> Column:
     return _col(c).isNull() | day_first_date(c).isNotNull()
 
 
+def iso_timestamp(c) -> Column:
+    """ISO date or date-time text to a timestamp without time zone; NULL otherwise.
+
+    Only the year-month-day layout is accepted: day-first or month-first text is
+    ambiguous and needs an explicit format (see :func:`day_first_date`).
+    """
+    c = _col(c)
+    return F.when(c.rlike(ISO_DATE_TIME), c.try_cast("timestamp_ntz"))
+
+
 def whole_number(c, type_name: str = "bigint") -> Column:
     """Text holding a whole number to an integer type; NULL otherwise."""
     c = _col(c)

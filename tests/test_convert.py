@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from strata.functions.convert import (comma_decimal, date_key, day_first_date, fill_null_integer,
-                                      folded, integer_text, sentinel_to_null, whole_number)
+                                      folded, integer_text, iso_timestamp, sentinel_to_null, whole_number)
 
 
 def _one(spark, expr, values, type_="string"):
@@ -41,3 +41,10 @@ def test_folded_ignores_case_and_trailing_spaces(spark):
     got = _one(spark, folded, ["Zebra  ", "zebra", " Zebra", "ÉCOLE", "école"])
     assert got[0] == got[1] and got[2] != got[1]
     assert got[3] == got[4]
+
+
+def test_iso_timestamp_takes_only_year_first_text(spark):
+    got = _one(spark, iso_timestamp, ["2019-03-01", "2019-03-01 10:20:30", "2019-03-01T10:20:30.5",
+                                      "01/03/2019", "2019-02-30", "2019-3-1", None])
+    assert got == [dt.datetime(2019, 3, 1), dt.datetime(2019, 3, 1, 10, 20, 30),
+                   dt.datetime(2019, 3, 1, 10, 20, 30, 500000), None, None, None, None]

@@ -36,6 +36,16 @@ def test_wrong_field_count_fails_even_when_counting(spark, scratch, count):
         read_landed_orders(spark, scratch).count()
 
 
+def test_unquoted_load_keeps_quote_characters(spark, scratch):
+    from strata.sources.delimited import read_delimited
+    from strata.plans.schemas import _text
+    write(scratch, "r.csv", 'returned;order_id\nYes;"O-1"\nNo;O"2\n')
+    plain = read_delimited(spark, scratch, _text(["returned", "order_id"]), quoted=False)
+    assert sorted(r.order_id for r in plain.collect()) == ['"O-1"', 'O"2']
+    quoted = read_delimited(spark, scratch, _text(["returned", "order_id"]))
+    assert sorted(r.order_id for r in quoted.collect()) == ['O"2', "O-1"]
+
+
 def test_line_break_inside_a_quoted_field(spark, scratch):
     fields = ['1', '"two\nlines"'] + ["x"] * 19
     write(scratch, "orders.csv", HEADER + "\n" + ";".join(fields) + "\n")
