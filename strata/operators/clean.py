@@ -40,16 +40,22 @@ def returned_lines(lines: DataFrame, returns: DataFrame, key: str = "order_id")
     return lines.join(ids, lines[key] == ids["_return_key"], "left_semi")
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str | Column], order: str = "row_id") -> DataFrame:
+def keep_latest(df: DataFrame, keys: Sequence[str | Column], order: str = "row_id",
+                ties: str | None = None) -> DataFrame:
     """Rows whose ``order`` value is the greatest of their key group (NULL lowest).
 
     Ties all survive (``rank``, not ``row_number``): a key left with two rows is
     reported by the uniqueness check rather than resolved at random. Text
     ordering is binary, so ``'9'`` beats ``'10'``. Spark plans ``rank() = 1`` with
-    a group limit on both sides of the shuffle.
+    a group limit on both sides of the shuffle. ``ties`` names an added column:
+    the number of rows kept for the row's key (above 1 for a tie), counted by a
+    window with the rank's own partitioning, so without another shuffle.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    kept = df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if ties:
+        kept = kept.withColumn(ties, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return kept
 
 
 def superseded(df: DataFrame, keys: Sequence[str | Column], order: str = "row_id",

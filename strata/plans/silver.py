@@ -39,10 +39,27 @@ def order_key(fold_case: bool = False):
     return [F.col("order_id"), F.col("product_id")]
 
 
-def kept_lines(lines: DataFrame, returns: DataFrame, fold_case: bool = False) -> DataFrame:
-    """Raw lines the Silver load keeps, still as text."""
+def kept_lines(lines: DataFrame, returns: DataFrame, fold_case: bool = False,
+               ties: str | None = None) -> DataFrame:
+    """Raw lines the Silver load keeps, still as text (``ties``: see :func:`keep_latest`)."""
     remaining = exclude_returns(lines, returns, "order_id", fold_case=fold_case)
-    return keep_latest(remaining, order_key(fold_case), "row_id")
+    return keep_latest(remaining, order_key(fold_case), "row_id", ties=ties)
+
+
+# Marks the failure raised while writing a key that kept several lines.
+TIED_KEY = "silver unique key"
+
+
+def fail_on_tied_keys(rows: DataFrame, ties: str) -> DataFrame:
+    """``rows`` whose ``order_id`` raises for a key that kept several lines.
+
+    Evaluated while the rows are written, so a tie fails the write job itself
+    instead of needing another grouping of the keys afterwards.
+    """
+    key = F.concat_ws(" | ", F.coalesce(F.col("order_id"), F.lit("NULL")),
+                      F.coalesce(F.col("product_id"), F.lit("NULL")))
+    error = F.raise_error(F.concat(F.lit(f"{TIED_KEY}: "), key))
+    return rows.withColumn("order_id", F.when(F.col(ties) > 1, error).otherwise(F.col("order_id")))
 
 
 def typed(kept: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -82,29 +99,40 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
                 fold_case: bool = False) -> DataFrame:
     """Replace Silver orders from Bronze lines and returns; raise and keep the old
     table if a kept value does not convert, a required field is NULL, or a key repeats."""
-    kept = kept_lines(lines.select(*ORDER_FIELDS), returns, fold_case)
+    kept = kept_lines(lines.select(*ORDER_FIELDS), returns, fold_case, ties="_ties")
     with warehouse.begin() as writes:
-        written = writes.write(SILVER_ORDERS, typed(kept))
-        check_silver(written, kept, fold_case)
+        try:
+            written = writes.write(SILVER_ORDERS, fail_on_tied_keys(typed(kept, ("_ties",)), "_ties"))
+        except Exception as err:
+            if TIED_KEY not in str(err):
+                raise
+            found = (unique_key_violations(kept, fold_case)
+                     .where(F.col("key_name") == "order_product").limit(5).collect())
+            raise CheckFailed("silver unique keys", [r.asDict() for r in found]) from None
+        check_silver(written, kept, fold_case, keys_checked=True)
         writes.commit(step="load_silver")
     return warehouse.read(SILVER_ORDERS)
 
 
-def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: bool = False) -> None:
+def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: bool = False,
+                 keys_checked: bool = False) -> None:
     """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's table rules.
 
     One aggregation finds repeated row ids, repeated order-product keys and rows
     with a missing required value (after conversion, a value that did not
-    convert is missing too).
+    convert is missing too). ``keys_checked`` leaves out the order-product
+    keys when the caller already made sure each kept one line.
     """
     any_missing = reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])
     missing = written.where(any_missing).select(
         F.lit("missing").alias("key_name"), F.array(F.col("row_id").cast("string")).alias("key_value"))
     by_row = written.select(F.lit("row_id").alias("key_name"),
                             F.array(F.col("row_id").cast("string")).alias("key_value"))
-    by_key = written.select(F.lit("order_product").alias("key_name"),
-                            F.array(*order_key(fold_case)).alias("key_value"))
-    found = (missing.unionByName(by_row).unionByName(by_key).groupBy("key_name", "key_value")
+    parts = [missing, by_row]
+    if not keys_checked:
+        parts.append(written.select(F.lit("order_product").alias("key_name"),
+                                    F.array(*order_key(fold_case)).alias("key_value")))
+    found = (reduce(DataFrame.unionByName, parts).groupBy("key_name", "key_value")
              .agg(F.count(F.lit(1)).alias("n"))
              .where((F.col("key_name") == "missing") | (F.col("n") > 1)).limit(5).collect())
     if any(r["key_name"] == "missing" for r in found):
