@@ -68,10 +68,10 @@ def silver_rows(spark: SparkSession, folder: str, extra: tuple[str, ...] = (),
     """Silver rows computed from the landed tables and checked as the Silver load
     checks them, without writing a table; ``extra`` raw columns ride along."""
     source = raw_lines(spark, folder) if lines is None else lines
-    kept = kept_lines(source.select(*ORDER_FIELDS, *extra), raw_returns(spark, folder))
-    rows = typed(kept, extra).persist()
-    check_silver(rows, kept)
-    return rows
+    kept = kept_lines(source.select(*ORDER_FIELDS, *extra), raw_returns(spark, folder), ties="_ties")
+    rows = typed(kept, (*extra, "_ties")).persist()
+    check_silver(rows, kept, ties="_ties")
+    return rows.drop("_ties")
 
 
 def _warehouse_from_tables(spark: SparkSession, folder: str, name: str) -> Warehouse:

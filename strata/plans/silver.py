@@ -115,13 +115,15 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
 
 
 def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: bool = False,
-                 keys_checked: bool = False) -> None:
+                 keys_checked: bool = False, ties: str | None = None) -> None:
     """Raise :class:`CheckFailed` unless the typed rows satisfy Silver's table rules.
 
     One aggregation finds repeated row ids, repeated order-product keys and rows
     with a missing required value (after conversion, a value that did not
     convert is missing too). ``keys_checked`` leaves out the order-product
-    keys when the caller already made sure each kept one line.
+    keys when the caller already made sure each kept one line; ``ties`` names a
+    column of ``written`` counting the lines kept per key (from
+    :func:`keep_latest`), so repeated keys are found by a filter, not a grouping.
     """
     any_missing = reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED])
     missing = written.where(any_missing).select(
@@ -129,7 +131,11 @@ def check_silver(written: DataFrame, kept: DataFrame | None = None, fold_case: b
     by_row = written.select(F.lit("row_id").alias("key_name"),
                             F.array(F.col("row_id").cast("string")).alias("key_value"))
     parts = [missing, by_row]
-    if not keys_checked:
+    if ties is not None:
+        # a tied key appears once per kept line: the grouping below counts them
+        parts.append(written.where(F.col(ties) > 1).select(
+            F.lit("order_product").alias("key_name"), F.array(*order_key(fold_case)).alias("key_value")))
+    elif not keys_checked:
         parts.append(written.select(F.lit("order_product").alias("key_name"),
                                     F.array(*order_key(fold_case)).alias("key_value")))
     found = (reduce(DataFrame.unionByName, parts).groupBy("key_name", "key_value")
