@@ -41,6 +41,7 @@ from strata.sources.tables import Warehouse, WriteSet
 
 BATCH = "file_name"
 FIRST_BATCH = "_first_batch"
+TIES = "_ties"
 
 
 def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
@@ -114,9 +115,11 @@ def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
 
 
 def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Every batch's Silver rows at once, typed, with the batch and the first batch of the key.
+    """Every batch's Silver rows at once, typed, with the batch, the first batch
+    of the key and the number of lines the batch kept for the key (above 1 for
+    a tie of the greatest row id).
 
-    Both windows are keyed on ``(order_id, product_id)`` (the per-batch one adds
+    The windows are keyed on ``(order_id, product_id)`` (the per-batch ones add
     the batch), so the lines are shuffled once: hash partitioning on the order
     and product already clusters every (order, product, batch) group.
     """
@@ -126,8 +129,9 @@ def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
     per_batch = Window.partitionBy(*key, BATCH).orderBy(F.col("row_id").desc_nulls_last())
     ranked = (kept.withColumn(FIRST_BATCH, F.min(BATCH).over(per_key))
               .withColumn("_rank", F.rank().over(per_batch))
-              .where(F.col("_rank") == 1).drop("_rank"))
-    return typed(ranked, extra=(BATCH, FIRST_BATCH))
+              .where(F.col("_rank") == 1).drop("_rank")
+              .withColumn(TIES, F.count(F.lit(1)).over(Window.partitionBy(*key, BATCH))))
+    return typed(ranked, extra=(BATCH, FIRST_BATCH, TIES))
 
 
 def batch_members(staged: DataFrame) -> dict[str, DataFrame]:
@@ -155,8 +159,8 @@ def batch_failures(staged: DataFrame, members: dict[str, DataFrame],
         staged.groupBy(BATCH, "row_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         .select(BATCH, F.lit("silver unique row_id").alias("check"),
                 F.col("row_id").cast("string").alias("example")),
-        staged.groupBy(BATCH, "order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).select(BATCH, F.lit("silver unique key").alias("check"), example.alias("example")),
+        staged.where(F.col(TIES) > 1).select(BATCH, F.lit("silver unique key").alias("check"),
+                                             example.alias("example")),
     ]
     for which, d in DIMENSIONS.items():
         bad = members[which].where((F.col("_variants") > 1) | F.col("_missing"))

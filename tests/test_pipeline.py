@@ -108,3 +108,12 @@ def test_files_landing_between_runs_are_loaded_by_the_restart(spark, scratch):
     out = load_by_file(wh, frame(spark, late), returns_of(spark, []), batches_per_commit=1)
     assert sorted((r.id_sales, r.order_id) for r in out.collect()) == [(1, "O1"), (2, "O2"), (3, "O3"), (4, "O4")]
     assert committed_batches(wh) == {"a.csv", "b.csv", "c.csv", "d.csv"}
+
+
+def test_a_file_repeating_a_line_fails_on_the_tied_key(spark, scratch):
+    rows = [line("a.csv", "1", "O1", "P1"), line("b.csv", "2", "O2", "P2"), line("b.csv", "2", "O2", "P2")]
+    wh = warehouse(spark, f"{scratch}/w")
+    with pytest.raises(CheckFailed) as failure:
+        load_by_file(wh, frame(spark, rows), returns_of(spark, []))
+    assert "b.csv" in str(failure.value) and "silver unique key" in str(failure.value)
+    assert committed_batches(wh) == {"a.csv"}
