@@ -130,7 +130,8 @@ def check_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated row ids or order-product keys among the lines Silver would keep (as text)."""
-    return unique_key_violations(kept_lines(raw_lines(spark, folder), raw_returns(spark, folder)))
+    kept = kept_lines(raw_lines(spark, folder), raw_returns(spark, folder), ties="_ties")
+    return unique_key_violations(kept, ties="_ties")
 
 
 def check_length_job(spark: SparkSession, folder: str) -> DataFrame:

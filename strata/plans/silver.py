@@ -78,12 +78,17 @@ def typed(kept: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return kept.select(*out, *extra)
 
 
-def unique_key_violations(df: DataFrame, fold_case: bool = False) -> DataFrame:
-    """Repeated ``row_id`` or ``(order_id, product_id)`` values, in one aggregation."""
+def unique_key_violations(df: DataFrame, fold_case: bool = False, ties: str | None = None) -> DataFrame:
+    """Repeated ``row_id`` or ``(order_id, product_id)`` values, in one aggregation.
+
+    With ``ties`` (the count of lines kept per key, see :func:`keep_latest`)
+    only the tied keys' rows join the grouping, instead of every row's key.
+    """
     by_row = df.select(F.lit("row_id").alias("key_name"),
                        F.array(F.col("row_id").cast("string")).alias("key_value"))
-    by_key = df.select(F.lit("order_product").alias("key_name"),
-                       F.array(*order_key(fold_case)).alias("key_value"))
+    keyed = df if ties is None else df.where(F.col(ties) > 1)
+    by_key = keyed.select(F.lit("order_product").alias("key_name"),
+                          F.array(*order_key(fold_case)).alias("key_value"))
     return (by_row.unionByName(by_key).groupBy("key_name", "key_value")
             .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
 
@@ -106,7 +111,7 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
         except Exception as err:
             if TIED_KEY not in str(err):
                 raise
-            found = (unique_key_violations(kept, fold_case)
+            found = (unique_key_violations(kept, fold_case, ties="_ties")
                      .where(F.col("key_name") == "order_product").limit(5).collect())
             raise CheckFailed("silver unique keys", [r.asDict() for r in found]) from None
         check_silver(written, kept, fold_case, keys_checked=True)
