@@ -171,7 +171,8 @@ FACT_KEYS = ("order_id", "product_id", "order_date", "customer_id", "city_id", "
 
 
 def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
-                 skip_existing: bool = False, new_order: Sequence[str] = ()) -> int:
+                 skip_existing: bool = False, new_order: Sequence[str] = (),
+                 keys_unique: bool = False) -> int:
     """Resolve, check and append Silver lines as new facts into ``writes``; returns the count.
 
     One aggregate job checks every lookup hit (a miss would break the not-null
@@ -180,6 +181,9 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     the batch; with it such lines are skipped, so a rerun adds nothing. New
     facts are numbered in ``(*new_order, order_id, product)`` order, where
     ``new_order`` names Silver columns (such as the batch a line came from).
+    ``keys_unique`` skips the uniqueness count (a shuffle of every key) when
+    the caller's checks already guarantee one line per (order_id, product),
+    as the Silver load's do.
     """
     dates = warehouse.read(DIM_DATE)
     small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
@@ -193,7 +197,7 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_stored").isNotNull()).alias("stored"),
         F.count_if(missing).alias("misses"),
-        F.count_distinct("order_id", "_product_origin").alias("keys"),
+        (F.count(F.lit(1)) if keys_unique else F.count_distinct("order_id", "_product_origin")).alias("keys"),
     ).first()
     try:
         if stats["misses"]:
@@ -245,9 +249,10 @@ def calendar_days(warehouse: Warehouse) -> int:
     return warehouse.read(DIM_DATE).count()
 
 
-def load_fact_sales(warehouse: Warehouse, silver: DataFrame, skip_existing: bool = False) -> DataFrame:
+def load_fact_sales(warehouse: Warehouse, silver: DataFrame, skip_existing: bool = False,
+                    keys_unique: bool = False) -> DataFrame:
     with warehouse.begin() as writes:
-        append_facts(warehouse, writes, silver, skip_existing)
+        append_facts(warehouse, writes, silver, skip_existing, keys_unique=keys_unique)
         writes.commit(step="load_fact_sales")
     return warehouse.read(FACT_SALES)
 
@@ -255,11 +260,13 @@ def load_fact_sales(warehouse: Warehouse, silver: DataFrame, skip_existing: bool
 # -- whole warehouse -------------------------------------------------------------
 
 def load_gold(warehouse: Warehouse, silver: DataFrame, skip_existing: bool = False,
-              calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> None:
+              calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+              keys_unique: bool = False) -> None:
     """The calendar if absent, the three dimensions, then the fact.
 
     The dimensions are independent of each other, so their jobs are submitted
     concurrently and committed together; the fact commits after them.
+    ``keys_unique``: ``silver`` is the checked output of the Silver load.
     """
     build_calendar(warehouse, *calendar_range)
     with warehouse.begin() as writes:
@@ -268,7 +275,7 @@ def load_gold(warehouse: Warehouse, silver: DataFrame, skip_existing: bool = Fal
                            for which in ("city", "customer", "product")]:
                 upsert.result()
         writes.commit(step="load_dimensions")
-    load_fact_sales(warehouse, silver, skip_existing)
+    load_fact_sales(warehouse, silver, skip_existing, keys_unique=keys_unique)
 
 
 def table_label(spec: TableSpec) -> str:

@@ -82,7 +82,7 @@ def _warehouse_from_tables(spark: SparkSession, folder: str, name: str) -> Wareh
     """
     wh = scratch_warehouse(spark, name)
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
-    gold.load_gold(wh, silver)
+    gold.load_gold(wh, silver, keys_unique=True)
     return wh
 
 
@@ -317,7 +317,7 @@ def alter_dim_column_job(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = scratch_warehouse(spark, "load-fact-sales")
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
-    gold.load_gold(wh, silver)
+    gold.load_gold(wh, silver, keys_unique=True)
     return wh.read(FACT_SALES)
 
 
@@ -325,8 +325,8 @@ def load_fact_sales_rerun_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load, then load the same Silver again with existing facts skipped: nothing changes."""
     wh = scratch_warehouse(spark, "load-fact-sales-rerun")
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
-    gold.load_gold(wh, silver)
-    gold.load_gold(wh, silver, skip_existing=True)
+    gold.load_gold(wh, silver, keys_unique=True)
+    gold.load_gold(wh, silver, skip_existing=True, keys_unique=True)
     return wh.read(FACT_SALES)
 
 
@@ -352,7 +352,7 @@ def sales_by_month_category_job(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_fact_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = scratch_warehouse(spark, "reconcile")
     silver = load_silver(wh, raw_lines(spark, folder), raw_returns(spark, folder))
-    gold.load_gold(wh, silver)
+    gold.load_gold(wh, silver, keys_unique=True)
     return star.reconcile(silver, wh.read(FACT_SALES))
 
 

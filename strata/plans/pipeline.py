@@ -52,7 +52,7 @@ def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
     warehouse.create_namespaces()
     load_bronze(warehouse, orders, returns)
     silver = load_silver(warehouse, warehouse.read(BRONZE_ORDERS), warehouse.read(BRONZE_RETURNS))
-    load_gold(warehouse, silver, calendar_range=calendar_range)
+    load_gold(warehouse, silver, calendar_range=calendar_range, keys_unique=True)
     return table_counts(warehouse, list(WAREHOUSE_TABLES))
 
 
@@ -226,7 +226,7 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, ba
                               for which in ("city", "customer", "product")]:
                     merge.result()
             append_facts(warehouse, writes, rows.where(F.col(BATCH) == F.col(FIRST_BATCH)),
-                         skip_existing=True, new_order=(BATCH,))
+                         skip_existing=True, new_order=(BATCH,), keys_unique=True)
             writes.commit(step="load_by_file", batches=good)
         else:
             writes.abort()
