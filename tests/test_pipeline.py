@@ -83,6 +83,7 @@ def test_later_batches_overwrite_values_and_skip_loaded_facts(spark, scratch):
 
 
 def test_failing_batch_stops_the_run_with_earlier_batches_committed(spark, scratch):
+    # made-up files; b.csv holds an amount that does not convert
     rows = [line("a.csv", "1", "O1", "P1"), line("b.csv", "2", "O2", "P2", sales="n/a"),
             line("c.csv", "3", "O3", "P3")]
     wh = warehouse(spark, f"{scratch}/w")

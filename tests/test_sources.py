@@ -31,6 +31,7 @@ def test_quoted_fields_crlf_and_file_names(spark, scratch):
 
 @pytest.mark.parametrize("count", [20, 22])
 def test_wrong_field_count_fails_even_when_counting(spark, scratch, count):
+    # made-up file whose second data line has a wrong number of fields
     write(scratch, "orders.csv", HEADER + "\n" + ";".join(["x"] * 21) + "\n" + ";".join(["y"] * count) + "\n")
     with pytest.raises(Exception):
         read_landed_orders(spark, scratch).count()
@@ -47,6 +48,7 @@ def test_unquoted_load_keeps_quote_characters(spark, scratch):
 
 
 def test_line_break_inside_a_quoted_field(spark, scratch):
+    # made-up line whose quoted order id holds a line break
     fields = ['1', '"two\nlines"'] + ["x"] * 19
     write(scratch, "orders.csv", HEADER + "\n" + ";".join(fields) + "\n")
     with pytest.raises(Exception):
