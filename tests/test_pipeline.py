@@ -118,3 +118,13 @@ def test_a_file_repeating_a_line_fails_on_the_tied_key(spark, scratch):
         load_by_file(wh, frame(spark, rows), returns_of(spark, []))
     assert "b.csv" in str(failure.value) and "silver unique key" in str(failure.value)
     assert committed_batches(wh) == {"a.csv"}
+
+
+def test_odd_tables_stop_at_the_first_failing_file(spark, odd, scratch):
+    lines, returns = jobs.raw_lines(spark, odd), jobs.raw_returns(spark, odd)
+    first = lines.select(F.min("file_name")).first()[0]
+    wh = warehouse(spark, f"{scratch}/w")
+    with pytest.raises(CheckFailed) as failure:
+        load_by_file(wh, lines, returns)
+    assert failure.value.check == f"batch {first}" and failure.value.examples
+    assert committed_batches(wh) == set() and wh.read(FACT_SALES).count() == 0
