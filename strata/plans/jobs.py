@@ -66,10 +66,15 @@ def scratch_warehouse(spark: SparkSession, name: str) -> Warehouse:
 def silver_rows(spark: SparkSession, folder: str, extra: tuple[str, ...] = (),
                 lines: DataFrame | None = None) -> DataFrame:
     """Silver rows computed from the landed tables and checked as the Silver load
-    checks them, without writing a table; ``extra`` raw columns ride along."""
+    checks them, without writing a warehouse table; ``extra`` raw columns ride
+    along. The rows are written once to a scratch folder under the checkpoint
+    folder, so the check and the caller read Parquet instead of recomputing
+    the shuffle or holding the rows in executor memory."""
     source = raw_lines(spark, folder) if lines is None else lines
     kept = kept_lines(source.select(*ORDER_FIELDS, *extra), raw_returns(spark, folder), ties="_ties")
-    rows = typed(kept, (*extra, "_ties")).persist()
+    path = scratch_path(spark, "silver-rows")
+    typed(kept, (*extra, "_ties")).write.parquet(path)
+    rows = spark.read.parquet(path)
     check_silver(rows, kept, ties="_ties")
     return rows.drop("_ties")
 
