@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, chat, exact, hosts, lines, packing, quality, secrets, simhash
+from strata.llm import attention, bpe, chat, exact, hosts, lines, packing, quality, secrets, simhash
 from strata.session import scratch_path
 
 
@@ -86,3 +86,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(docs, quality.train(docs.where(~held_out), good))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is, by a model that has not seen the held-out fold."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return attention.score(_documents(spark, folder), _fold(7) == 2, vocabulary)
