@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 # A plain decimal number after the decimal comma became a dot: optional minus,
 # digits, optional fraction. No exponent, no thousands separator, no sign '+'.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+# A number as a spreadsheet cell holds it: a sign, a bare fraction or an exponent are fine.
+CELL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Day/month/four-digit year, day and month with one or two digits.
-DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 # ISO date with an optional time of day: 2019-03-01, 2019-03-01 10:20:30, 2019-03-01T10:20:30.5
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
 def _col(c) -> Column:
@@ -39,6 +41,12 @@ def comma_decimal(c, precision: int = 18, scale: int = 4) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(f"decimal({precision},{scale})"))
 
 
+def cell_number(c) -> Column:
+    """Text holding a number to a double, white space around it ignored; NULL otherwise."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(CELL_NUMBER), text.try_cast("double"))
+
+
 def comma_decimal_ok(c, precision: int = 18, scale: int = 4) -> Column:
     """True when the value is NULL or converts with :func:`comma_decimal`."""
     return _col(c).isNull() | comma_decimal(c, precision, scale).isNotNull()
@@ -91,8 +99,16 @@ def fill_null_integer(c, default: int = 0) -> Column:
     return F.coalesce(_col(c), F.lit(default)).cast("bigint")
 
 
+def case_folded(c) -> Column:
+    """Text with letter case removed: upper-cased first, so that one letter's expansions compare as one.
+
+    The empty suffix keeps the optimizer from dropping the inner conversion.
+    """
+    return F.lower(F.concat(F.upper(_col(c)), F.lit("")))
+
+
 def folded(c) -> Column:
     """Comparison key ignoring case and trailing spaces, as a case-insensitive
     collation compares text: trailing spaces removed, then upper- and
     lower-cased, so letters with several case forms compare as one."""
-    return F.lower(F.upper(F.rtrim(_col(c))))
+    return case_folded(F.rtrim(_col(c)))

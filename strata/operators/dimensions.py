@@ -113,8 +113,7 @@ def scd1_upsert(current: DataFrame, staged: DataFrame, surrogate: str,
     if stats["inserted"]:
         fresh = assign_dense_keys(
             flagged.where(F.col("_new")).select(*new_order, *natural_key, *attributes),
-            [F.col(k) for k in (*new_order, *natural_key)], surrogate, start=int(stats["top"]),
-            known_rows=int(stats["inserted"]))
+            [F.col(k) for k in (*new_order, *natural_key)], surrogate, start=int(stats["top"]))
         merged = kept.unionByName(fresh.select(surrogate, *natural_key, *attributes))
     else:
         merged = kept

@@ -99,7 +99,8 @@ def approximate_distinct(c, lg_k: int = 14) -> Column:
     distinct values, and partial sketches merge across tasks.
     """
     value = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string"), lg_k)), F.lit(0))
+    hashed = F.when(value.isNotNull(), F.xxhash64(value.cast("string")))  # sketches skip empty text
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)), F.lit(0))
 
 
 def approximate_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:

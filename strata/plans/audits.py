@@ -182,12 +182,6 @@ def customers_by_file_approx(lines: DataFrame) -> DataFrame:
         approximate_distinct("customer_id").cast("double").alias("approx_customers"))
 
 
-DISTINCT_CUSTOMERS_BY_FILE_SQL = """
-select file_name, count(*) as lines, cast(count(distinct customer_id) as double) as approx_customers
-from order_lines_raw group by file_name
-"""
-
-
 # -- spot check -----------------------------------------------------------------------------------
 
 def busiest_customer(lines: DataFrame) -> str | None:
@@ -216,18 +210,14 @@ select * from order_lines_raw where customer_id = (select customer_id from top)
 
 def first_seen_members(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Per landed file, customers, places and products seen there for the first time."""
-    base = exclude_returns(lines, returns).select("file_name", "customer_id", "city", "postal_code",
-                                                   "product_id").persist()
-    def firsts(keys, name):
-        present = base.where(reduce(operator.and_, [F.col(k).isNotNull() for k in keys]))
-        return (present.groupBy(*keys).agg(F.min("file_name").alias("file_name"))
-                .groupBy("file_name").agg(F.count(F.lit(1)).alias(name)))
-    out = base.select("file_name").distinct()
-    for keys, name in ((["customer_id"], "new_customers"), (["city", "postal_code"], "new_places"),
-                       (["product_id"], "new_products")):
-        out = out.join(firsts(keys, name), "file_name", "left")
-    return out.select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                     for c in ("new_customers", "new_places", "new_products")])
+    kinds = {"new_customers": ["customer_id"], "new_places": ["city", "postal_code"], "new_products": ["product_id"]}
+    members = [F.struct(F.lit(kind).alias("kind"), F.array(*keys).alias("key")) for kind, keys in kinds.items()]
+    # a file counts as a member of its own, so that files without new members are listed
+    own = F.struct(F.lit("file").alias("kind"), F.array("file_name").alias("key"))
+    firsts = (exclude_returns(lines, returns).select("file_name", F.explode(F.array(own, *members)).alias("m"))
+              .where((F.col("m.kind") == "file") | ~F.exists("m.key", F.isnull))
+              .groupBy("m.kind", "m.key").agg(F.min("file_name").alias("file_name")))
+    return firsts.groupBy("file_name").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
 
 
 FIRST_SEEN_MEMBERS_SQL = """

@@ -17,24 +17,26 @@ from pyspark.sql import functions as F
 from strata.operators.quality import CheckFailed, too_long
 from strata.plans.schemas import (BRONZE_ORDERS, BRONZE_RETURNS, ORDER_FIELDS, RETURN_FIELDS,
                                     TEXT_LIMIT, _text)
-from strata.sources.delimited import read_delimited
+from strata.sources.delimited import quoted_line_breaks, read_delimited
 from strata.sources.tables import Warehouse
 
 
-def read_landed_orders(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+def _read_landed(spark: SparkSession, folder: str, fields) -> DataFrame:
+    return read_delimited(spark, folder, _text(fields), header=True, strict=True,
+                          multiline=quoted_line_breaks(spark, folder), file_name_column="file_name")
+
+
+def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ``;`` order files (UTF-8, header row, quoted fields) with their file name.
 
-    Files are split across tasks. A quoted field holding a line break then
-    breaks its line in two, and the strict field count rejects the load; files
-    that hold such fields are read with ``multiline=True`` (one task per file).
+    Files are split across tasks, unless a quoted field holds a line break: then
+    each file is read by one task. A blank line fails the read.
     """
-    return read_delimited(spark, folder, _text(ORDER_FIELDS), header=True, strict=True,
-                          multiline=multiline, file_name_column="file_name")
+    return _read_landed(spark, folder, ORDER_FIELDS)
 
 
-def read_landed_returns(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    return read_delimited(spark, folder, _text(RETURN_FIELDS), header=True, strict=True,
-                          multiline=multiline, file_name_column="file_name")
+def read_landed_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return _read_landed(spark, folder, RETURN_FIELDS)
 
 
 def _length_check(written: DataFrame, columns, name: str) -> None:

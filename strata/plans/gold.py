@@ -27,6 +27,7 @@ from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
 from strata.plans.schemas import (DIM_CITY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES,
                                     MEASURES, TableSpec)
+from strata.sources import files
 from strata.sources.tables import Warehouse, WriteSet
 
 CALENDAR_START = dt.date(2000, 1, 1)
@@ -41,8 +42,21 @@ def _batch_keys(by: Sequence[str]) -> dict[str, Column]:
     return {b: F.col(b) for b in by}
 
 
+def _exact_only(fold_case: bool) -> None:
+    if fold_case:
+        raise ValueError("only products can be staged ignoring case")
+
+
+def _stored_spelling(staged: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``staged`` with the stored spelling of members that are equal but for case and trailing spaces."""
+    known = stored.groupBy(folded(key).alias("_folded")).agg(F.min(key).alias("_spelling"))
+    return (staged.join(known, folded(key) == F.col("_folded"), "left")
+            .withColumn(key, F.coalesce("_spelling", key)).drop("_folded", "_spelling"))
+
+
 def stage_customers(silver: DataFrame, fold_case: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per customer (per ``by`` group, such as a batch column, when given)."""
+    _exact_only(fold_case)
     return stage_members(silver, {**_batch_keys(by), "customer_id_origin": F.col("customer_id")},
                          {"customer_name": F.col("customer_name"), "segment": F.col("segment")},
                          ["customer_id_origin", "customer_name"])
@@ -50,6 +64,7 @@ def stage_customers(silver: DataFrame, fold_case: bool = False, by: Sequence[str
 
 def stage_cities(silver: DataFrame, fold_case: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per place, keyed by city and postal code together."""
+    _exact_only(fold_case)
     return stage_members(silver, {**_batch_keys(by), "city_origin": F.col("city"),
                                   "postal_code": F.col("postal_code")},
                          {"country": F.col("country"), "state": F.col("state"), "region": F.col("region")},
@@ -95,8 +110,10 @@ def upsert_dimension(warehouse: Warehouse, writes: WriteSet, which: str, silver:
     A batch that changes nothing writes no new version.
     """
     d = DIMENSIONS[which]
-    staged = d["stage"](silver, fold_case)
-    plan = scd1_upsert(warehouse.read(d["spec"]), staged, d["surrogate"], d["key"], d["attrs"], which)
+    staged, stored = d["stage"](silver, fold_case), warehouse.read(d["spec"])
+    if fold_case:
+        staged = _stored_spelling(staged, stored, d["key"][0])
+    plan = scd1_upsert(stored, staged, d["surrogate"], d["key"], d["attrs"], which)
     if not plan.is_noop:
         plan.merged = writes.write(d["spec"], plan.merged)
     plan.release()
@@ -112,6 +129,15 @@ def load_dimension(warehouse: Warehouse, which: str, silver: DataFrame,
     return warehouse.read(DIMENSIONS[which]["spec"])
 
 
+def dimension_members(warehouse: Warehouse) -> DataFrame:
+    """Members of the three dimensions in one table: natural key, surrogate and attributes as lists."""
+    return reduce(DataFrame.unionByName, [
+        warehouse.read(d["spec"]).select(
+            F.lit(which).alias("dimension"), F.array(*d["key"]).alias("natural_key"),
+            F.col(d["surrogate"]).cast("bigint").alias("surrogate"), F.array(*d["attrs"]).alias("attributes"))
+        for which, d in DIMENSIONS.items()])
+
+
 # -- calendar -------------------------------------------------------------------
 
 def calendar(spark: SparkSession, start: dt.date = CALENDAR_START,
@@ -189,9 +215,13 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
     resolved = resolve_fact_keys(silver, warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_CITY),
                                  warehouse.read(DIM_PRODUCT), dates, small_calendar, carry=new_order)
-    stored = warehouse.read(FACT_SALES)
-    existing = stored.select("order_id", "product_id", F.lit(True).alias("_stored"))
-    flagged = resolved.join(existing, ["order_id", "product_id"], "left").persist()
+    # stored facts outside the batch's range of orders cannot clash: their row groups are skipped
+    low, high = silver.agg(F.min("order_id"), F.max("order_id")).first()
+    existing = (warehouse.read(FACT_SALES).where(F.col("order_id").between(F.lit(low), F.lit(high)))
+                .select("order_id", "product_id", F.lit(True).alias("_stored")))
+    scratch = writes.scratch("facts")
+    resolved.join(existing, ["order_id", "product_id"], "left").write.parquet(scratch)
+    flagged = warehouse.spark.read.parquet(scratch)
     missing = reduce(operator.or_, [F.col(c).isNull() for c in FACT_KEYS])
     stats = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -212,12 +242,10 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
             top = max_fact_id(warehouse)
             new = flagged.where(F.col("_stored").isNull()).drop("_stored")
             order = [*map(F.col, new_order), F.col("order_id"), F.col("_product_origin")]
-            numbered = assign_dense_keys(new, order,
-                                         "id_sales", start=top, known_rows=count)
-            writes.write(FACT_SALES, numbered)
+            writes.write(FACT_SALES, assign_dense_keys(new, order, "id_sales", start=top))
             writes.note(fact_max_id=top + count)
     finally:
-        flagged.unpersist()
+        files.remove_tree(warehouse.spark, scratch)
     return count
 
 

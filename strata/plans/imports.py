@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.convert import comma_to_dot, day_first_date, fill_null_integer, whole_number
+from strata.functions.convert import (cell_number, comma_to_dot, day_first_date, fill_null_integer,
+                                      iso_timestamp, whole_number)
 from strata.plans.workbooks import strict
 from strata.sources.delimited import read_headerless, read_named_columns
 
@@ -21,12 +22,19 @@ INVOICE_NAMES = ("NumeroFattura", "Tipologia", "Importo", "Iva", "IdCliente", "R
 
 
 def customers_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Named columns of headered ``;`` customer files, types inferred, then fixed."""
+    """Named columns of headered ``;`` customer files; only the number and the date are converted."""
     df = read_named_columns(spark, folder, CUSTOMER_COLUMNS)
-    return df.select(F.col("NumeroCliente").cast("bigint").alias("numero_cliente"),
-                     F.col("Nome").cast("string").alias("nome"),
-                     F.col("DataNascita").cast("date").alias("data_nascita"),
-                     F.col("Regione").cast("string").alias("regione"))
+    number, born = whole_number("NumeroCliente"), iso_timestamp("DataNascita").cast("date")
+    return df.select(strict(number, F.col("NumeroCliente"), "NumeroCliente").alias("numero_cliente"),
+                     F.col("Nome").alias("nome"),
+                     strict(born, F.col("DataNascita"), "DataNascita").alias("data_nascita"),
+                     F.col("Regione").alias("regione"))
+
+
+def birth_timestamps(customers: DataFrame) -> DataFrame:
+    """Customers' birth dates from ISO text to timestamps, with the year; any other layout fails the job."""
+    born = strict(iso_timestamp("data_nascita"), F.col("data_nascita"), "data_nascita")
+    return customers.select("_id", born.alias("data_nascita")).withColumn("anno_nascita", F.year("data_nascita"))
 
 
 def invoices_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +44,7 @@ def invoices_csv(spark: SparkSession, folder: str) -> DataFrame:
     def integer(name: str):
         return strict(whole_number(name), F.col(name), name)
 
-    amount = comma_to_dot("Importo").try_cast("double")
+    amount = cell_number(comma_to_dot("Importo"))
     supplier = integer("NumeroFornitore")
     return raw.select(
         integer("NumeroFattura").alias("numero_fattura"),

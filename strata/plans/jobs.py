@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dimensions import changed
-from strata.operators.quality import dependency_violations
+from strata.operators.quality import dependency_violations, require_empty
 from strata.plans import audits, documents, gold, star, workbooks
 from strata.plans.schemas import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
-from strata.plans.pipeline import load_by_file, load_warehouse
+from strata.plans.pipeline import load_by_file
 from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
                                  unique_key_violations)
 from strata.session import scratch_path
@@ -286,6 +286,9 @@ def product_changes_between_batches_job(spark: SparkSession, folder: str) -> Dat
     old = gold.stage_products(silver_rows(spark, folder, lines=first))
     new = gold.stage_products(silver_rows(spark, folder, lines=second))
     attrs = ["category", "sub_category", "product_name"]
+    for staged in (old, new):
+        require_empty(staged.where((F.col("_variants") > 1) | F.col("_missing")).select("product_id_origin"),
+                      "product staging: several values or a missing value per key")
     o = old.select("product_id_origin", *[F.col(a).alias(f"old_{a}") for a in attrs])
     n = new.select("product_id_origin", *[F.col(a).alias(f"new_{a}") for a in attrs])
     both = o.join(n, "product_id_origin")
@@ -335,17 +338,22 @@ def load_fact_sales_rerun_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(FACT_SALES)
 
 
-def load_warehouse_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole load from the landed tables (already parsed), ending in row counts."""
-    wh = scratch_warehouse(spark, "load-warehouse")
-    return load_warehouse(wh, landed_orders(spark, folder), landed_returns(spark, folder))
-
-
 def load_warehouse_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = scratch_warehouse(spark, "load-by-file")
     return load_by_file(wh, raw_lines(spark, folder), raw_returns(spark, folder))
 
 
+def by_file_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All dimension members after the file-by-file load, with their surrogate keys."""
+    wh = scratch_warehouse(spark, "by-file-dimensions")
+    load_by_file(wh, raw_lines(spark, folder), raw_returns(spark, folder))
+    return gold.dimension_members(wh)
+
+
+def customer_identities_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.customer_identities(spark.read.parquet(f"{folder}/customer_docs.parquet"))
+
+
 def star_join_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_join_sample(_warehouse_from_tables(spark, folder, "star-join"), 10)
 

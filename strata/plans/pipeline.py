@@ -42,6 +42,8 @@ from strata.sources.tables import Warehouse, WriteSet
 BATCH = "file_name"
 FIRST_BATCH = "_first_batch"
 TIES = "_ties"
+# Landed files computed as one set and committed together: the most a crash can lose.
+BATCHES_PER_COMMIT = 40
 
 
 def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
@@ -79,7 +81,7 @@ def stage_landing(warehouse: Warehouse, lines: DataFrame, names: list[str]) -> s
 
 def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
                  calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 stop_after: int | None = None, batches_per_commit: int | None = None) -> DataFrame:
+                 stop_after: int | None = None, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
     """Load landed order files as batches in ascending file name; return the fact table.
 
     Each batch's Silver excludes orders returned anywhere in ``returns``;
@@ -87,8 +89,8 @@ def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
     batch's values; new members are numbered after the current maximum in
     (first batch, natural key) order) and only facts whose (order_id, product)
     is not yet stored are appended, numbered in (batch, order_id, product)
-    order. Pending batches are committed in groups of ``batches_per_commit``
-    (all in one group by default); a restart skips committed batches.
+    order. Pending batches are computed and committed in groups of
+    ``batches_per_commit``; a restart skips committed batches.
     ``stop_after`` ends the run after that many new batches.
     """
     warehouse.create_namespaces()
@@ -101,7 +103,7 @@ def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
         pending = pending[:stop_after]
     if not pending:
         return warehouse.read(FACT_SALES)
-    size = batches_per_commit or len(pending)
+    size = batches_per_commit
     staged = stage_landing(warehouse, lines, pending) if size < len(pending) else None
     source = lines if staged is None else warehouse.spark.read.parquet(staged)
     returned = returns.where(F.col("order_id").isNotNull()).select("order_id")

@@ -17,20 +17,14 @@ TOTAL = T.DecimalType(28, 4)
 def star_join_sample(warehouse: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` facts with the smallest ``id_sales``, with their customer's attributes.
 
-    When every fact was appended by this library (the commit log records the
-    greatest id), ids are dense from 1, so the n smallest are the ids up to n:
-    that range filter reaches the Parquet scan, which skips every row group
-    above it instead of reading the whole fact table. The top-n is then taken
-    (each task keeps its own n, one task merges them), so only n facts meet the
-    dimension; the dimension side is cut to the customers of those n facts by a
+    The n-th smallest id is found from the id column alone; as a range filter it
+    then reaches the Parquet scan, which skips the row groups above it. Only n
+    facts meet the dimension; the dimension side is cut to the customers of those n facts by a
     semi join against a broadcast of at most n keys.
     """
-    from strata.plans.gold import recorded_fact_max_id
-
     fact = warehouse.read(FACT_SALES)
-    if recorded_fact_max_id(warehouse) is not None:
-        fact = fact.where(F.col("id_sales") <= F.lit(n))
-    top = fact.orderBy("id_sales").limit(n)
+    last = fact.select("id_sales").orderBy("id_sales").limit(n).agg(F.max("id_sales")).first()[0]
+    top = fact.where(F.col("id_sales") <= F.lit(last)).orderBy("id_sales").limit(n)
     wanted = F.broadcast(top.select("customer_id").distinct())
     customers = warehouse.read(DIM_CUSTOMER).join(wanted, "customer_id", "left_semi")
     cols = [f.name for f in FACT_SALES.schema.fields]
@@ -42,13 +36,13 @@ def sales_by_month_category(warehouse: Warehouse) -> DataFrame:
     """Facts, quantity, sales and profit per order month and product category.
 
     Facts are first summed per (order day, product), map-side then by key, so
-    the joins to the product dimension and the (broadcast) calendar see one row
+    the joins to the product dimension and the calendar see one row
     per day and product instead of one per line.
     """
     fact = warehouse.read(FACT_SALES)
     daily = fact.groupBy("order_date", "product_id").agg(
         F.count(F.lit(1)).alias("lines"), *[F.sum(m).alias(m) for m in ("sales", "quantity", "profit")])
-    days = F.broadcast(warehouse.read(DIM_DATE).select("id_date", "anno", "mese"))
+    days = warehouse.read(DIM_DATE).select("id_date", "anno", "mese")
     products = warehouse.read(DIM_PRODUCT).select("product_id", "category")
     joined = (daily.join(days, daily["order_date"] == days["id_date"])
               .join(products, "product_id"))

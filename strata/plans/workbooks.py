@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.convert import comma_decimal, day_first_date, whole_number
+from strata.functions.convert import cell_number, comma_decimal, day_first_date, whole_number
 
 
 def cell(letter: str) -> Column:
@@ -36,7 +36,7 @@ def price_list(rows: DataFrame, sheet: str = "Tabelle1") -> DataFrame:
     return data_rows(rows, sheet).select(
         "path", "row_no",
         cell("A").alias("codice"), cell("B").alias("descrizione"),
-        cell("C").try_cast("double").alias("prezzo"),
+        cell_number(cell("C")).alias("prezzo"),
         whole_number(cell("D")).alias("giacenza"),
         whole_number(cell("F")).alias("fornitore"))
 

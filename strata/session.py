@@ -16,7 +16,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or set
     through ``SparkContext.setCheckpointDir``). Only when the session has none,
-    as in a local test run, a fresh local folder is set.
+    as in a local test run, a fresh local folder is set; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +25,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         local = tempfile.mkdtemp(prefix="strata-checkpoint-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", local)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.operators.quality import CheckFailed
+
 
 def _reader(spark: SparkSession, sep: str, header: bool, multiline: bool, quoted: bool = True):
     reader = (spark.read.option("sep", sep).option("header", header).option("encoding", "UTF-8")
@@ -47,15 +49,34 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType, header:
     return df
 
 
-def read_named_columns(spark: SparkSession, folder: str, columns: Sequence[str],
-                       sep: str = ";") -> DataFrame:
-    """Headered files: keep ``columns`` by header name with types inferred.
+def quoted_line_breaks(spark: SparkSession, folder: str) -> bool:
+    """Whether a quoted field of the files holds a line break; fails on a blank line outside quotes.
 
-    Inference costs one extra pass over the files; prefer an explicit schema for
-    recurring loads.
+    The CSV reader skips blank lines silently, so they are looked for here, in
+    one pass over the lines. A line with an odd number of quotes opens or closes
+    a field that spans lines; only then are files with blank lines read whole.
     """
-    df = (_reader(spark, sep, header=True, multiline=True).option("inferSchema", True)
-          .option("mode", "FAILFAST").csv(folder))
+    line = F.col("value")
+    blank = F.trim(F.translate(line, "\t\r", "  ")) == ""
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    lines = spark.read.text(folder)
+    spans, blanks = lines.agg(F.coalesce(F.bool_or(odd), F.lit(False)), F.count_if(blank)).first()
+    if blanks:
+        found = lines.where(blank).select(F.col("_metadata.file_path").alias("file"))
+        if spans:
+            whole = spark.read.text(folder, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
+            outside = F.regexp_replace("value", '"[^"]*"', "q")
+            found = (whole.join(found.distinct(), "file", "left_semi")
+                     .where(outside.rlike(r"(^|\n)[ \t\r]*\n|\n[ \t\r]+\z")).select("file"))
+        if names := [r.file for r in found.distinct().limit(5).collect()]:
+            raise CheckFailed("blank line in delimited file", [{"file": n} for n in names])
+    return spans
+
+
+def read_named_columns(spark: SparkSession, folder: str, columns: Sequence[str],
+                       sep: str = ";") -> DataFrame:
+    """Headered files: keep ``columns`` by header name, every field read as text."""
+    df = _reader(spark, sep, header=True, multiline=True).option("mode", "FAILFAST").csv(folder)
     return df.select(*columns)
 
 

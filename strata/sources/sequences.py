@@ -5,7 +5,7 @@ records without being loaded whole and large files still split across tasks.
 The text before the first ``>`` of a file (empty, or a comment) is not a
 record: it is the first chunk of the split that starts at byte 0, dropped by a
 per-partition step that keeps scan order (no shuffle). GenBank files are read
-with the ``//`` terminator line as the separator. Fields are extracted with
+with the LOCUS line as the separator. Fields are extracted with
 built-in string functions; CR of CRLF files is never kept.
 """
 
@@ -84,10 +84,14 @@ def fasta_records(spark: SparkSession, root: str, join_lines: bool = False) -> D
 
 
 def genbank_records(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned accession and definition text of every GenBank record under ``root``."""
-    raw = (spark.read.option("lineSep", "\n//").option("recursiveFileLookup", True).text(root)
-           .select(_relative_path(root).alias("path"), F.col("value").alias("record")))
-    records = raw.where(F.col("record").rlike("(?m)^LOCUS"))
+    """Versioned accession and definition text of every complete GenBank record under ``root``.
+
+    A record runs from its LOCUS line to a line ``//``; one cut off before that is left out.
+    """
+    raw = (spark.read.option("lineSep", "\nLOCUS").option("recursiveFileLookup", True).text(root)
+           .select(_relative_path(root).alias("path"), F.split("value", r"(?m)^//[ \t\r]*$", 2).alias("_parts")))
+    records = (raw.where(F.size("_parts") == 2).withColumn("record", F.col("_parts")[0])
+               .where(F.col("record").rlike("^(LOCUS)?[ \t]")))
     version = F.regexp_extract("record", r"(?m)^VERSION +(\S+)", 1)
     definition = F.regexp_extract("record", r"(?m)^DEFINITION +(.*(?:\r?\n +.*)*)", 1)
     joined = F.regexp_replace(F.regexp_replace(definition, r"\r?\n +", " "), "\r", "")

@@ -38,9 +38,12 @@ def best_lines(lines: DataFrame, returns: DataFrame) -> DataFrame:
     key's lines inside a micro-batch before the shuffle, and the state holds one
     line per key.
     """
-    candidates = exclude_returns(lines.select(*ORDER_FIELDS), returns).where(F.col("row_id").isNotNull())
+    earlier = F.coalesce(-F.unix_micros(F.col("landed_at").cast("timestamp")), F.lit(-(1 << 62)))
+    candidates = exclude_returns(lines.select(*ORDER_FIELDS, earlier.alias("_earlier"), (-F.col("_row")).alias("_above")),
+                                 returns).where(F.col("row_id").isNotNull())
     line = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    best = candidates.groupBy("order_id", "product_id").agg(F.max_by(line, "row_id").alias("_line"))
+    rank = F.struct("row_id", "_earlier", "_above")  # of equal row ids, the line that landed first
+    best = candidates.groupBy("order_id", "product_id").agg(F.max_by(line, rank).alias("_line"))
     return best.select(*[F.col(f"_line.{c}").alias(c) for c in ORDER_FIELDS])
 
 
@@ -73,7 +76,7 @@ def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, l
     session's ``spark.sql.shuffle.partitions`` at the first start.
     """
     ids = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    lines = landed_line_stream(spark, landing, files_per_batch)
+    lines = landed_line_stream(spark, landing, files_per_batch).withColumn("_row", F.col("_metadata.row_index"))
     writer = (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(_store_batch(log))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if spark.conf.get(STATE_STORE_PROVIDER, None) is not None:

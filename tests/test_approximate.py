@@ -43,3 +43,11 @@ def test_distinct_customers_by_file_approx_is_within_bounds(spark, data_dir, tab
     for name, lines, customers in truth:
         assert got[name][0] == lines
         assert close(got[name][1], customers), (name, got[name][1], customers)
+
+
+def test_empty_text_counts_as_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.quality import approximate_distinct
+    df = spark.createDataFrame([("a",), ("b",), ("",), (None,)], "v string")
+    assert round(df.select(approximate_distinct(F.col("v"))).first()[0]) == 3

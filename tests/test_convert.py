@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from strata.functions.convert import (comma_decimal, date_key, day_first_date, fill_null_integer,
+from strata.functions.convert import (cell_number, comma_decimal, date_key, day_first_date, fill_null_integer,
                                       folded, integer_text, iso_timestamp, sentinel_to_null, whole_number)
 
 
@@ -48,3 +48,10 @@ def test_iso_timestamp_takes_only_year_first_text(spark):
                                       "01/03/2019", "2019-02-30", "2019-3-1", None])
     assert got == [dt.datetime(2019, 3, 1), dt.datetime(2019, 3, 1, 10, 20, 30),
                    dt.datetime(2019, 3, 1, 10, 20, 30, 500000), None, None, None, None]
+
+
+def test_numbers_end_with_the_text(spark):
+    df = spark.createDataFrame([("1,5\n",), ("1,5",)], "v string")
+    assert [r[0] is None for r in df.select(comma_decimal("v")).collect()] == [True, False]
+    cells = spark.createDataFrame([("5d",), (" 5.5 ",), ("1e3",), ("NaN",)], "v string")
+    assert [r[0] for r in cells.select(cell_number("v")).collect()] == [None, 5.5, 1000.0, None]

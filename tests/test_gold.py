@@ -31,12 +31,11 @@ def warehouse(spark, scratch):
     return wh
 
 
-def test_dense_keys_match_row_number_on_both_paths(spark):
+def test_dense_keys_match_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).cast("string").alias("k"))
     expected = {r.k: r.n for r in df.select("k", F.row_number().over(Window.orderBy("k")).alias("n")).collect()}
-    for known in (None, 5000):
-        got = assign_dense_keys(df.repartition(7), [F.col("k")], "n", start=10, partitions=5, known_rows=known)
-        assert {r.k: r.n - 10 for r in got.collect()} == expected
+    got = assign_dense_keys(df.repartition(7), [F.col("k")], "n", start=10, partitions=5)
+    assert {r.k: r.n - 10 for r in got.collect()} == expected
 
 
 def test_type1_upsert_two_batches(spark, scratch):
@@ -110,3 +109,25 @@ def test_fact_load_rerun_and_calendar_miss(spark, scratch):
     with pytest.raises(CheckFailed):
         gold.load_fact_sales(wh, early)
     assert wh.read(FACT_SALES).count() == 2
+
+
+def test_a_later_collated_batch_keeps_the_stored_spelling(spark, scratch):
+    wh = warehouse(spark, scratch)
+    for product in ("P1", "p1 "):
+        rows = silver(spark, [(1, "O1", "C-a", "Al", "A", product, "Cat", "apple")])
+        out = gold.load_dimension(wh, "product", rows, fold_case=True)
+    assert [r.product_id_origin for r in out.collect()] == ["P1"]
+    with pytest.raises(ValueError):
+        gold.load_dimension(wh, "customer", rows, fold_case=True)
+
+
+def test_star_sample_with_gaps_in_ids(spark, scratch):
+    from strata.plans.schemas import FACT_SALES
+    from strata.plans.star import star_join_sample
+    wh = warehouse(spark, scratch)
+    facts = spark.range(1000, 1300, 3).select(
+        *[(F.col("id") if f.name == "id_sales" else F.lit(1)).cast(f.dataType).alias(f.name) for f in FACT_SALES.schema.fields])
+    with wh.begin() as writes:
+        writes.write(FACT_SALES, facts)
+        writes.commit(step="facts")
+    assert sorted(r.id_sales for r in star_join_sample(wh).collect()) == list(range(1000, 1030, 3))

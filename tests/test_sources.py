@@ -5,9 +5,10 @@ import os
 
 import pytest
 
+from strata.operators.quality import CheckFailed
 from strata.plans.bronze import read_landed_orders
 from strata.plans.schemas import ORDER_FIELDS
-from strata.plans.imports import customers_json, invoices_csv
+from strata.plans.imports import birth_timestamps, customers_csv, customers_json, invoices_csv
 from strata.sources.sequences import fasta_records, genbank_records
 
 
@@ -51,12 +52,21 @@ def test_line_break_inside_a_quoted_field(spark, scratch):
     # made-up line whose quoted order id holds a line break
     fields = ['1', '"two\nlines"'] + ["x"] * 19
     write(scratch, "orders.csv", HEADER + "\n" + ";".join(fields) + "\n")
-    with pytest.raises(Exception):
-        read_landed_orders(spark, scratch).count()  # split reading breaks the line: rejected
-    row = read_landed_orders(spark, scratch, multiline=True).collect()[0]
+    row = read_landed_orders(spark, scratch).collect()[0]
     assert row.order_id == "two\nlines" and row.profit == "x"
 
 
+def test_blank_lines_fail_unless_quoted(spark, scratch):
+    # made-up lines; the first file's blank line is part of a field
+    line = ";".join(["x"] * 20)
+    write(scratch, "a/o.csv", f'{HEADER}\n"1\n\n2";{line}\n')
+    assert read_landed_orders(spark, f"{scratch}/a").collect()[0].row_id == "1\n\n2"
+    for name, text in (("b", f"{HEADER}\n1;{line}\n\n2;{line}\n"), ("c", f'{HEADER}\n"1\n2";{line}\n\n2;{line}\n')):
+        write(scratch, f"{name}/o.csv", text)
+        with pytest.raises(CheckFailed, match="blank line"):
+            read_landed_orders(spark, f"{scratch}/{name}")
+
+
 def test_headerless_invoices_with_locale_values(spark, scratch):
     write(scratch, "f.csv", "1;sale;1234,5;22;7;Nord;01/03/2020;\n2;SALE ;;;8;Sud;1/3/2020;12\n")
     rows = sorted(invoices_csv(spark, scratch).collect())
@@ -128,3 +138,25 @@ def test_json_array_files_keep_nesting(spark, scratch):
     rows = {r["_id"]: r for r in customers_json(spark, scratch).collect()}
     assert rows["1"].nome == " Ann " and rows["1"].telefoni == [] and rows["1"].indirizzo is None
     assert rows["2"].indirizzo.cap == "001" and rows["2"].telefoni == ["1", "2"]
+
+
+def test_customer_text_columns_keep_their_digits(spark, scratch):
+    write(scratch, "c.csv", "NumeroCliente;Nome;DataNascita;Regione;Note\n7;007;1990-01-02;01;x\n")
+    row = customers_csv(spark, scratch).collect()[0]
+    assert (row.numero_cliente, row.nome, row.regione, str(row.data_nascita)) == (7, "007", "01", "1990-01-02")
+
+
+def test_birth_timestamps_reject_other_layouts(spark):
+    good = spark.createDataFrame([("a", "1990-01-02"), ("b", None)], "_id string, data_nascita string")
+    assert [r.anno_nascita for r in birth_timestamps(good).orderBy("_id").collect()] == [1990, None]
+    for text in ("01/03/2017", "2017-02-30"):
+        with pytest.raises(Exception, match="data_nascita"):
+            birth_timestamps(spark.createDataFrame([("a", text)], "_id string, data_nascita string")).collect()
+
+
+def test_a_cut_off_genbank_record_is_left_out(spark, scratch):
+    # made-up records; the last one has no end line
+    record = "LOCUS       X{0}\nDEFINITION  thing {0}.\nVERSION     X{0}.1\n"
+    write(scratch, "g.gb", record.format(1) + "//\n" + record.format(2) + "//\n" + record.format(3))
+    assert sorted(map(tuple, genbank_records(spark, scratch).select("record_id", "description").collect())) == [
+        ("X1.1", "thing 1"), ("X2.1", "thing 2")]
