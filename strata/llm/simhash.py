@@ -149,7 +149,7 @@ def keep_first(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    marked = with_fingerprint(docs).select("fingerprint", "doc_id", row.alias("row")).checkpoint()
+    marked = with_fingerprint(docs.select("doc_id", "text", row.alias("row"))).drop("text").checkpoint()
     groups = group_of_fingerprints(marked, radius).select(F.col("fingerprint").alias("_print"), "root")
     first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row")).alias("first")
     chosen = (marked.join(groups, F.col("fingerprint") == F.col("_print")).groupBy("root").agg(first)
