@@ -17,26 +17,29 @@ part in one round.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import TreeBpe, read_vocabulary
-from strata.session import checkpoint_dir, ship_package
+from strata.session import scratch_path, ship_package
 
 BLOCK = 16            # ids scored per window; the block before is context
-TOPICS = 8
+TOPICS = 4
 KINDS = 3
 HEAD = 4
 SEED_TEXTS = 2000     # texts that choose the starting topics; all texts are counted by topic afterwards
 ROUNDS = 3
-PASSAGE = 400         # characters of each training text that the attention weights learn from
+PASSAGE = 250         # characters of each training text that the attention weights learn from
 COMMON = 1024         # ids whose successors are counted one by one; the rest share a row
 _PARTS = TOPICS * KINDS + 1
+PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
 
 
@@ -83,6 +86,7 @@ class MixtureAttention:
         self.weights = {k: (rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype("f4")
                         for k, s in self.shapes.items()}
         ahead = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
+        self.load(self.flat())
         self._causal, self._ahead = (ahead >= 0).astype("f4"), np.maximum(ahead, 0)
 
     def flat(self) -> np.ndarray:
@@ -94,6 +98,7 @@ class MixtureAttention:
             size = int(np.prod(shape))
             self.weights[name] = np.asarray(flat[at:at + size], "f4").reshape(shape)
             at += size
+        self.tables = {k: self.facts @ self.weights[k] for k in ("direct", "value", "query", "key")}
 
     def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs (two blocks), targets (one block) and text number of every window."""
@@ -111,12 +116,9 @@ class MixtureAttention:
             owner.append(np.full(blocks, k))
         return np.concatenate(before), np.concatenate(after), np.concatenate(owner)
 
-    def _tables(self) -> dict[str, np.ndarray]:
-        return {k: self.facts @ self.weights[k] for k in ("direct", "value", "query", "key")}
-
-    def _forward(self, seen: np.ndarray, aims: np.ndarray, tables: dict[str, np.ndarray]):
+    def _forward(self, seen: np.ndarray, aims: np.ndarray):
         now = seen[:, BLOCK:]
-        query, key, value = tables["query"][now], tables["key"][seen], tables["value"][seen]
+        query, key, value = (self.tables[k].take(i, 0) for k, i in (("query", now), ("key", seen), ("value", seen)))
         match = query @ key.transpose(0, 2, 1)
         match += self.weights["distance"][self._ahead]
         np.exp(np.clip(match, -30, 30, out=match), out=match)
@@ -124,28 +126,28 @@ class MixtureAttention:
         match *= (seen != self.pad)[:, None, :]
         match /= match.sum(2, keepdims=True) + 1e-20
         gate = match @ value
-        gate += tables["direct"][now]
+        gate += self.tables["direct"].take(now, 0)
         np.exp(np.clip(gate, -30, 30, out=gate), out=gate)
         gate /= gate.sum(2, keepdims=True)
-        joint = self.share[aims]
+        joint = self.share.take(aims, 0)
         joint[..., -1] = self.follows[self.common[now], self.common[aims]] * self.within[aims]
         joint *= gate
         return query, key, value, match, gate, joint, joint.sum(2)
 
-    def log10(self, texts: list[np.ndarray], at_once: int = 1024) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
         """Log10 probability of every text, its end included."""
         seen, aims, owner = self.windows(texts)
-        tables, total = self._tables(), np.zeros(len(texts))
+        total = np.zeros(len(texts))
         for i in range(0, len(seen), at_once):
             part = aims[i:i + at_once]
-            chance = self._forward(seen[i:i + at_once], part, tables)[-1]
+            chance = self._forward(seen[i:i + at_once], part)[-1]
             logs = np.log10(np.where(part == self.pad, 1, np.maximum(chance, 1e-30)))
             total += np.bincount(owner[i:i + at_once], logs.sum(1, dtype=float), len(texts))
         return total
 
     def slopes(self, seen: np.ndarray, aims: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss in all weights."""
-        query, key, value, match, gate, joint, chance = self._forward(seen, aims, self._tables())
+        query, key, value, match, gate, joint, chance = self._forward(seen, aims)
         real = aims != self.pad
         d_gate = (gate - joint / np.maximum(chance, 1e-30)[..., None]) * (real / real.sum())[..., None].astype("f4")
         d_match = d_gate @ value.transpose(0, 2, 1)
@@ -157,7 +159,7 @@ class MixtureAttention:
                  np.bincount(self._ahead.ravel(), (d_match.sum(0) * self._causal).ravel(), 2 * BLOCK)]
         return np.concatenate([p.ravel() for p in parts])
 
-    def learn(self, texts: Iterator[list[np.ndarray]], rate: float = 0.02) -> int:
+    def learn(self, texts: Iterable[list[np.ndarray]], rate: float = 0.02) -> int:
         """Adam steps over batches of texts; returns how many texts were seen."""
         flat, n, step = self.flat().astype(float), 0, 0
         m, v = np.zeros_like(flat), np.zeros_like(flat)
@@ -181,13 +183,18 @@ def choose_topics(texts: list[np.ndarray], steps: int = 20) -> np.ndarray:
         fit = bags @ logs.T
         belongs = np.exp(fit - fit.max(1, keepdims=True))
         belongs /= belongs.sum(1, keepdims=True)
-    return logs.T
+    return logs.T.astype("f4")
 
 
 def _lowered(text: str | None) -> bytes:
     return (text or "").encode().lower()
 
 
+def _word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    """64-bit hashes; the chance that any two of a billion distinct words share one is about 3 %."""
+    return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in words]), np.int64)
+
+
 def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     """Fit the model to all rows of ``docs``: whole texts for the counts, a passage each for the attention."""
     ship_package(docs.sparkSession)
@@ -195,7 +202,7 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     end = max(ranks.values()) + 1
     texts = docs.select("text")
     some = docs.select("text").orderBy(F.xxhash64("doc_id")).limit(SEED_TEXTS)
-    bpe = TreeBpe(ranks)
+    bpe = TreeBpe(ranks, pattern=PATTERN)
     seeds = [bpe.encode(_lowered(r[0]).decode()) for r in some.toLocalIterator()]
     topics = choose_topics(seeds)
     common = np.full(end + 1, COMMON - 1)
@@ -203,16 +210,17 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     common[often[:COMMON - 1]] = np.arange(COMMON - 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, counts = TreeBpe(ranks), np.zeros((TOPICS, end + 1), np.int64)
-        pairs = np.zeros((COMMON, COMMON), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                ids = bpe.encode(_lowered(text.as_py()).decode())
-                topic = topics[ids % _FOLDED].sum(0).argmax()
-                counts[topic] += np.bincount(ids, minlength=end + 1)
-                counts[topic, end] += 1
-                columns = common[np.concatenate([[end], ids, [end]])]
-                np.add.at(pairs, (columns[:-1], columns[1:]), 1)
+        bpe, counts = TreeBpe(ranks, pattern=PATTERN), np.zeros((TOPICS, end + 1), np.int64)
+        pairs = np.zeros(COMMON ** 2, np.int64)
+        for part in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+            texts = [np.append(bpe.encode(_lowered(t.as_py()).decode()), end) for t in part.column(0)]
+            owner = np.array([topics.take(t % _FOLDED, 0).sum(0).argmax() for t in texts])
+            for topic in set(owner.tolist()):
+                counts[topic] += np.bincount(np.concatenate([t for t, o in zip(texts, owner) if o == topic]),
+                                             minlength=end + 1)
+            row = common[np.concatenate([[end], *texts])]  # the end of a text is where the next one starts
+            pairs += np.bincount(row[:-1] * COMMON + row[1:], minlength=COMMON ** 2)
+        pairs = pairs.reshape(COMMON, COMMON)
         for table, name in ((counts, "topic"), (pairs, "pair")):
             a, b = np.nonzero(table)
             yield pa.RecordBatch.from_arrays([pa.repeat(name, len(a)), pa.array(a), pa.array(b), pa.array(table[a, b])],
@@ -228,7 +236,7 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     model = MixtureAttention(counts.T, pairs, common, kinds_of(ranks, end))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = TreeBpe(ranks)
+        bpe = TreeBpe(ranks, pattern=PATTERN)
 
         def passages():
             held = []
@@ -237,7 +245,7 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
                     text = _lowered(text.as_py()).decode()
                     at = zlib.crc32(text.encode()) % max(1, len(text) - PASSAGE)
                     held.append(bpe.encode(text[at:at + PASSAGE]))
-                    if len(held) == 32:
+                    if len(held) == 8:
                         yield held
                         held = []
             if held:
@@ -257,7 +265,7 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     return model
 
 
-def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 1000) -> DataFrame:
+def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000) -> DataFrame:
     """Model and word-count scores of every text, learnt from those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens and n_known (words and the end of the
@@ -269,7 +277,6 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     ``group_rows``, each group asks for the counts of its own distinct words, and
     the answers meet the group's texts again.
     """
-    checkpoint_dir(docs.sparkSession)
     groups = max(1, docs.count() // group_rows)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"))
@@ -277,29 +284,36 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     ranks, _ = read_vocabulary(vocabulary)
 
     def words(table: pa.Table) -> pa.Table:
-        known: dict[bytes, int] = {}
+        known, others = Counter(), set()
         for text, out in zip(table["text"], table["held_out"]):
-            one = 0 if out.as_py() else 1
-            for word in (*_lowered(text.as_py()).split(), b""):  # the empty word is the end
-                known[word] = known.get(word, 0) + one
-        return pa.table({"part": pa.repeat(table["part"][0], len(known)), "word": pa.array(known, pa.binary()),
+            (others if out.as_py() else known).update((*_lowered(text.as_py()).split(), b""))  # empty: the end
+        for word in others:
+            known.setdefault(word, 0)
+        return pa.table({"part": pa.repeat(table["part"][0], len(known)), "word": _word_hashes(known),
                          "n": pa.array(known.values(), pa.int64())})
 
-    asked = docs.groupBy("part").applyInArrow(words, "part bigint, word binary, n bigint")
     same = Window.partitionBy("word")
-    counted = asked.select("part", "word", "n", F.sum("n").over(same).alias("c"),
-                           (F.col("part") == F.min("part").over(same)).alias("first")).checkpoint()
+    path = scratch_path(docs.sparkSession, "word-counts")
+    (docs.groupBy("part").applyInArrow(words, "part bigint, word bigint, n bigint")
+     .select("part", "word", "n", F.sum("n").over(same).alias("c"),
+             (F.col("part") == F.min("part").over(same)).alias("first")).write.parquet(path))
+    counted = docs.sparkSession.read.parquet(path)
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("first") & (F.col("c") > 0))).first()
 
     def scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        c = counts["c"].to_numpy()
-        logs = dict(zip(counts["word"].to_pylist(), np.log10((c + 1) / (total + distinct + 1)).tolist()))
-        new = {w for w, n in zip(counts["word"].to_pylist(), c.tolist()) if not n}
-        bpe, rows, ids = TreeBpe(ranks), [], []
+        found = {b""}
+        for text in texts["text"]:
+            found.update(_lowered(text.as_py()).split())
+        place = {word: k for k, word in enumerate(found)}
+        order = np.argsort(counts["word"].to_numpy())
+        c = counts["c"].to_numpy()[order][np.searchsorted(counts["word"].to_numpy()[order], _word_hashes(place))]
+        logs = np.log10((c + 1) / (total + distinct + 1))
+        bpe, rows, ids = TreeBpe(ranks, pattern=PATTERN), [], []
         for text in texts["text"]:
             raw = _lowered(text.as_py())
-            found = [*raw.split(), b""]
-            rows.append((len(found), len(found) - sum(map(new.__contains__, found)), sum(map(logs.__getitem__, found))))
+            words = [*raw.split(), b""]
+            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+            rows.append((len(words), np.count_nonzero(c[at]), logs[at].sum()))
             ids.append(bpe.encode(raw.decode()))
         own = np.concatenate([model.log10(ids[i:i + 32]) for i in range(0, len(ids), 32)])
         n, known, base = zip(*rows)

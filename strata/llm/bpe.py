@@ -49,8 +49,10 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 class TreeBpe:
     """Encoder and decoder of one vocabulary; special tokens in a text are recognised if given."""
 
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None, leaf: int = LEAF):
-        self._bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special or {})
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None, leaf: int = LEAF,
+                 pattern: str = PATTERN):
+        """``pattern`` splits texts into pieces, which may hold white space only at their start."""
+        self._bpe = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special or {})
         self._leaf = leaf
 
     def _flat(self, text: str) -> np.ndarray:
