@@ -56,7 +56,8 @@ def drop_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
     here = F.struct("doc_id", "document")
     shared = (found.groupBy(F.col("key").alias("shared_key"))
               .agg(F.sum("rows").alias("documents"), F.min(here).alias("first"))
-              .where(F.col("documents") >= min_documents))
+              .where(F.col("documents") >= min_documents)
+              .hint("rebalance"))  # off the aggregation's layout, so that the join may split a hot key's rows
     gone = found.join(shared, F.col("key") == F.col("shared_key"))
     if keep_first:
         gone = gone.withColumn("positions", F.when(
