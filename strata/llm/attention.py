@@ -1,9 +1,9 @@
 """Scores texts with a small causal self-attention language model on subword ids.
 
-The next id is drawn from a mixture: what follows the last id, and one
-distribution per topic and kind of id (start of a word, inside one, anything
-else), all taken from the counts of all training texts. Which part of the mixture applies is decided by self-attention
-over the ids before it. So a token costs a few dozen multiplications, not one
+The next id is drawn from a mixture: what follows the last id, what follows the
+last two, and one distribution per topic and kind of id (start of a word, inside
+one, anything else), all taken from the counts of all training texts. Which part
+of the mixture applies is decided by self-attention over the ids before it. So a token costs a few dozen multiplications, not one
 per vocabulary entry, and the probabilities still sum to one.
 
 Texts are read in overlapping windows: every block of ids is scored once, seeing
@@ -16,6 +16,7 @@ part in one round.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -38,11 +39,19 @@ SEED_TEXTS = 2000     # texts that choose the starting topics; all texts are cou
 ROUNDS = 3
 PASSAGE = 250         # characters of each training text that the attention weights learn from
 COMMON = 1024         # ids whose successors are counted one by one; the rest share a row
-_PARTS = TOPICS * KINDS + 1
+TRIPLES = 1_000_000   # most runs of three ids the model holds; all are counted, the most frequent stay
+ROW_BITS = 20         # the last two ids are hashed to this many bits; what meets there shares its successors
+SLOT_BITS = 21
+_PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
 
 
+def _spread(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes of 64-bit keys, by multiplication."""
+    return ((keys * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
+
 def kinds_of(ranks: dict[bytes, int], end: int) -> np.ndarray:
     """Kind of every id up to ``end``: 0 starts a word, 1 continues one, 2 is anything else."""
     kinds = np.full(end + 1, 2)
@@ -56,10 +65,12 @@ def kinds_of(ranks: dict[bytes, int], end: int) -> np.ndarray:
 class MixtureAttention:
     """The model: fixed id statistics and trained attention weights."""
 
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, common: np.ndarray, kinds: np.ndarray):
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray, common: np.ndarray, kinds: np.ndarray,
+                 triples: tuple[np.ndarray, np.ndarray, np.ndarray]):
         """``counts`` of every id by topic; the last id marks the ends of texts.
 
         ``pairs`` counts neighbours by their column in ``common`` (one per id).
+        ``triples`` are rows (hashes of two ids), the id that follows, and how often.
         """
         self.end, pad = len(kinds) - 1, len(kinds)
         overall = counts.sum(1) + 0.1
@@ -75,6 +86,7 @@ class MixtureAttention:
         self.follows = (follows / follows.sum(1, keepdims=True)).astype("f4")
         self.common = np.append(common, 0)
         self.within = np.append(overall / column[common], 0).astype("f4")
+        self._hold(*triples)
         topic = (counts + 0.1) / (counts.sum(0) + 1)
         facts = np.hstack([topic / topic.sum(1, keepdims=True), np.eye(KINDS)[kinds], np.ones((len(kinds), 1))])
         facts[self.end, :TOPICS] = 0
@@ -89,16 +101,41 @@ class MixtureAttention:
         self.load(self.flat())
         self._causal, self._ahead = (ahead >= 0).astype("f4"), np.maximum(ahead, 0)
 
+    def _hold(self, row: np.ndarray, after: np.ndarray, n: np.ndarray) -> None:
+        """Keep discounted shares of successors; where two want one slot, the more frequent gets it."""
+        order = np.argsort(n, kind="stable")
+        row, after, n = row[order], after[order], n[order]
+        keys = row * (self.end + 2) + after
+        slots = _spread(keys, SLOT_BITS)
+        self.held = np.full(1 << SLOT_BITS, -1)
+        self.held[slots] = keys
+        share = np.where(self.held[slots] == keys, (n - 0.75) / np.bincount(row, n, 1 << ROW_BITS)[row], 0)
+        self.successor = np.zeros(1 << SLOT_BITS, "f4")
+        np.add.at(self.successor, slots, share.astype("f4"))
+        self.others = (1 - np.bincount(row, share, 1 << ROW_BITS)).astype("f4")
+
+    def _after_two(self, last: np.ndarray, now: np.ndarray, aims: np.ndarray, after_one: np.ndarray) -> np.ndarray:
+        """Chance of ``aims`` after two ids; what is not held falls back to that after one."""
+        row = _spread(last.astype(np.int64) * (self.end + 2) + now, ROW_BITS)
+        keys = row * (self.end + 2) + aims
+        slots = _spread(keys, SLOT_BITS)
+        return np.where(self.held[slots] == keys, self.successor[slots], 0) + self.others[row] * after_one
+
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
 
-    def load(self, flat: np.ndarray) -> None:
+    def load(self, flat: np.ndarray, tabulate: bool = True) -> None:
+        """Set the weights; what they make of every id is tabulated unless they soon change again."""
         at = 0
         for name, shape in self.shapes.items():
             size = int(np.prod(shape))
             self.weights[name] = np.asarray(flat[at:at + size], "f4").reshape(shape)
             at += size
-        self.tables = {k: self.facts @ self.weights[k] for k in ("direct", "value", "query", "key")}
+        names = ("direct", "value", "query", "key") if tabulate else ()
+        self.tables = {k: self.facts @ self.weights[k] for k in names}
+
+    def _look(self, name: str, ids: np.ndarray) -> np.ndarray:
+        return self.tables[name].take(ids, 0) if self.tables else self.facts.take(ids, 0) @ self.weights[name]
 
     def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs (two blocks), targets (one block) and text number of every window."""
@@ -118,7 +155,7 @@ class MixtureAttention:
 
     def _forward(self, seen: np.ndarray, aims: np.ndarray):
         now = seen[:, BLOCK:]
-        query, key, value = (self.tables[k].take(i, 0) for k, i in (("query", now), ("key", seen), ("value", seen)))
+        query, key, value = (self._look(k, i) for k, i in (("query", now), ("key", seen), ("value", seen)))
         match = query @ key.transpose(0, 2, 1)
         match += self.weights["distance"][self._ahead]
         np.exp(np.clip(match, -30, 30, out=match), out=match)
@@ -126,15 +163,16 @@ class MixtureAttention:
         match *= (seen != self.pad)[:, None, :]
         match /= match.sum(2, keepdims=True) + 1e-20
         gate = match @ value
-        gate += self.tables["direct"].take(now, 0)
+        gate += self._look("direct", now)
         np.exp(np.clip(gate, -30, 30, out=gate), out=gate)
         gate /= gate.sum(2, keepdims=True)
         joint = self.share.take(aims, 0)
-        joint[..., -1] = self.follows[self.common[now], self.common[aims]] * self.within[aims]
+        after_one = self.follows[self.common[now], self.common[aims]] * self.within[aims]
+        joint[..., -2], joint[..., -1] = after_one, self._after_two(seen[:, BLOCK - 1:-1], now, aims, after_one)
         joint *= gate
         return query, key, value, match, gate, joint, joint.sum(2)
 
-    def log10(self, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], at_once: int = 1024) -> np.ndarray:
         """Log10 probability of every text, its end included."""
         seen, aims, owner = self.windows(texts)
         total = np.zeros(len(texts))
@@ -168,7 +206,8 @@ class MixtureAttention:
             g, step, n = self.slopes(seen, aims), step + 1, n + len(batch)
             m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
             flat -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
-            self.load(flat)
+            self.load(flat, tabulate=False)
+        self.load(flat)
         return n
 
 
@@ -195,6 +234,18 @@ def _word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in words]), np.int64)
 
 
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """Rows with the greatest ``n``, at most ``most``; rows of about the same ``n`` stay or go together."""
+    level = F.floor(F.log2("n") * 4)
+    least, held = math.inf, 0
+    for at, size in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += size
+        if held > most:
+            break
+        least = at
+    return counted.where(level >= F.lit(float(least)))
+
+
 def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     """Fit the model to all rows of ``docs``: whole texts for the counts, a passage each for the attention."""
     ship_package(docs.sparkSession)
@@ -211,7 +262,17 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, counts = TreeBpe(ranks, pattern=PATTERN), np.zeros((TOPICS, end + 1), np.int64)
-        pairs = np.zeros(COMMON ** 2, np.int64)
+        pairs, runs = np.zeros(COMMON ** 2, np.int64), []
+
+        def rows(name, a, b, n):
+            return pa.RecordBatch.from_arrays([pa.repeat(name, len(a)), pa.array(a), pa.array(b), pa.array(n)],
+                                              names=["table", "a", "b", "n"])
+
+        def triples():
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *runs]), return_counts=True)
+            runs.clear()
+            return rows("triple", keys // (end + 2), keys % (end + 2), n)
+
         for part in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             texts = [np.append(bpe.encode(_lowered(t.as_py()).decode()), end) for t in part.column(0)]
             owner = np.array([topics.take(t % _FOLDED, 0).sum(0).argmax() for t in texts])
@@ -220,20 +281,30 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
                                              minlength=end + 1)
             row = common[np.concatenate([[end], *texts])]  # the end of a text is where the next one starts
             pairs += np.bincount(row[:-1] * COMMON + row[1:], minlength=COMMON ** 2)
+            row = np.concatenate([x for t in texts for x in ((end + 1, end), t)])  # as windows begin
+            inside = (row[1:-1] <= end) & (row[2:] <= end)
+            runs.append((_spread(row[:-2] * (end + 2) + row[1:-1], ROW_BITS) * (end + 2) + row[2:])[inside])
+            if sum(map(len, runs)) > 4_000_000:
+                yield triples()
+        yield triples()
         pairs = pairs.reshape(COMMON, COMMON)
         for table, name in ((counts, "topic"), (pairs, "pair")):
             a, b = np.nonzero(table)
-            yield pa.RecordBatch.from_arrays([pa.repeat(name, len(a)), pa.array(a), pa.array(b), pa.array(table[a, b])],
-                                             names=["table", "a", "b", "n"])
+            yield rows(name, a, b, table[a, b])
 
-    # at most one row per cell of the two tables, whatever the size of the corpus
-    found = (texts.mapInArrow(count, "table string, a bigint, b bigint, n bigint").groupBy("table", "a", "b")
-             .agg(F.sum("n").alias("n")).toArrow())
+    path = scratch_path(docs.sparkSession, "id-counts")
+    (texts.mapInArrow(count, "table string, a bigint, b bigint, n bigint").groupBy("table", "a", "b")
+     .agg(F.sum("n").alias("n")).write.parquet(path))
+    counted = docs.sparkSession.read.parquet(path)
+    triples = _most_frequent(counted.where(F.col("table") == "triple"), TRIPLES).select("a", "b", "n").toArrow()
+    # at most one row per cell of the two other tables, whatever the size of the corpus
+    found = counted.where(F.col("table") != "triple").toArrow()
     counts, pairs = np.zeros((TOPICS, end + 1)), np.zeros((COMMON, COMMON))
     for table, name in ((counts, "topic"), (pairs, "pair")):
         a, b, n = (c.to_numpy() for c in found.filter(pc.equal(found["table"], name)).select(["a", "b", "n"]).columns)
         table[a, b] = n
-    model = MixtureAttention(counts.T, pairs, common, kinds_of(ranks, end))
+    model = MixtureAttention(counts.T, pairs, common, kinds_of(ranks, end),
+                             tuple(c.to_numpy() for c in triples.columns))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = TreeBpe(ranks, pattern=PATTERN)
@@ -265,7 +336,7 @@ def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
     return model
 
 
-def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000) -> DataFrame:
+def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 3000) -> DataFrame:
     """Model and word-count scores of every text, learnt from those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens and n_known (words and the end of the

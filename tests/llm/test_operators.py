@@ -136,7 +136,9 @@ def test_attention_is_a_distribution_and_causal(ranks):
     rng = np.random.default_rng(0)
     n = attention.COMMON + 5
     model = attention.MixtureAttention(rng.random((n, attention.TOPICS)), rng.random((attention.COMMON,) * 2),
-                                       np.minimum(np.arange(n), attention.COMMON - 1), rng.integers(0, 3, n))
+                                       np.minimum(np.arange(n), attention.COMMON - 1), rng.integers(0, 3, n),
+                                       (rng.integers(0, 1 << attention.ROW_BITS, 5000), rng.integers(0, n, 5000),
+                                        rng.integers(1, 9, 5000)))
     start = [5, 9, 700]
     after = [model.log10([np.array([*start, x])])[0] for x in range(n - 1)]
     with_end = model.log10([np.array(start)])[0]
