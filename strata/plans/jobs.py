@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dimensions import changed
 from strata.operators.quality import dependency_violations, require_empty
-from strata.plans import audits, documents, gold, star, workbooks
+from strata.plans import audits, documents, gold, products, star, workbooks
 from strata.plans.schemas import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file
 from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
@@ -390,6 +390,11 @@ def customer_invoices_nested_job(spark: SparkSession, folder: str) -> DataFrame:
                                            read_table(spark, folder, "invoice_docs"))
 
 
+def customer_statements_job(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.customer_statements(read_table(spark, folder, "invoice_docs"),
+                                         read_table(spark, folder, "expense_docs"))
+
+
 def document_duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.duplicate_business_keys(read_table(spark, folder, "customer_docs"),
                                              read_table(spark, folder, "invoice_docs"))
@@ -417,6 +422,21 @@ def owner_repositories_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.owner_repositories(read_table(spark, folder, "repo_payloads"))
 
 
+# -- products --------------------------------------------------------------------------------
+
+def product_return_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return products.return_rates(raw_lines(spark, folder), raw_returns(spark, folder))
+
+
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return products.bought_together(silver_rows(spark, folder))
+
+
+def product_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = scratch_warehouse(spark, "product-history")
+    return products.product_history(wh, raw_lines(spark, folder), raw_returns(spark, folder))
+
+
 # -- workbooks -------------------------------------------------------------------------------
 
 def workbook_sheet_read_job(spark: SparkSession, folder: str) -> DataFrame:

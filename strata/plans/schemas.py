@@ -95,5 +95,22 @@ FACT_SALES = TableSpec("gold.fact_sales", T.StructType([
     *[T.StructField(n, MONEY, True) for n in MEASURES],
 ]), mode="append", primary_key=("id_sales",), natural_key=("order_id", "product_id"))
 
+PRODUCT_HISTORY = TableSpec("gold.product_history", T.StructType([
+    T.StructField("product_id_origin", T.StringType(), False),
+    T.StructField("version", T.IntegerType(), False),
+    T.StructField("category", T.StringType(), False),
+    T.StructField("sub_category", T.StringType(), False),
+    T.StructField("product_name", T.StringType(), False),
+    T.StructField("valid_from_file", T.StringType(), False),
+    T.StructField("valid_to_file", T.StringType(), True),
+]), natural_key=("product_id_origin", "version"))
+
+SEQUENCES = TableSpec("silver.sequences", T.StructType([
+    T.StructField("accession", T.StringType(), True),
+    T.StructField("sequence", T.StringType(), False),
+    T.StructField("seq_length", T.IntegerType(), False),
+    T.StructField("records", T.LongType(), False),
+]), natural_key=("accession", "sequence"))
+
 WAREHOUSE_TABLES = (BRONZE_ORDERS, BRONZE_RETURNS, SILVER_ORDERS, DIM_CITY, DIM_CUSTOMER,
                     DIM_PRODUCT, DIM_DATE, FACT_SALES)

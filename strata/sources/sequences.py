@@ -83,17 +83,39 @@ def fasta_records(spark: SparkSession, root: str, join_lines: bool = False) -> D
                          F.length(sequence).alias("seq_length"))
 
 
-def genbank_records(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned accession and definition text of every complete GenBank record under ``root``.
+def genbank_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``record`` (its text) of every complete GenBank record under ``root``.
 
     A record runs from its LOCUS line to a line ``//``; one cut off before that is left out.
     """
     raw = (spark.read.option("lineSep", "\nLOCUS").option("recursiveFileLookup", True).text(root)
            .select(_relative_path(root).alias("path"), F.split("value", r"(?m)^//[ \t\r]*$", 2).alias("_parts")))
-    records = (raw.where(F.size("_parts") == 2).withColumn("record", F.col("_parts")[0])
-               .where(F.col("record").rlike("^(LOCUS)?[ \t]")))
+    return (raw.where(F.size("_parts") == 2).select("path", F.col("_parts")[0].alias("record"))
+            .where(F.col("record").rlike("^(LOCUS)?[ \t]")))
+
+
+def genbank_records(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned accession and definition text of every complete GenBank record under ``root``."""
+    records = genbank_chunks(spark, root)
     version = F.regexp_extract("record", r"(?m)^VERSION +(\S+)", 1)
     definition = F.regexp_extract("record", r"(?m)^DEFINITION +(.*(?:\r?\n +.*)*)", 1)
     joined = F.regexp_replace(F.regexp_replace(definition, r"\r?\n +", " "), "\r", "")
     return records.select("path", version.alias("record_id"),
                           F.regexp_replace(joined, r"\.$", "").alias("description"))
+
+
+def sequence_library(spark: SparkSession, fasta_root: str, genbank_root: str) -> DataFrame:
+    """One row per distinct accession and sequence over the files of both formats.
+
+    Sequences are joined over their lines and put in upper case, so letter case,
+    wrapping and format make no difference; ``records`` counts the records that
+    hold the sequence. A GenBank record without VERSION has a NULL accession.
+    """
+    fasta = fasta_records(spark, fasta_root, join_lines=True).select(F.col("accessid").alias("accession"), "sequence")
+    version = F.nullif(F.regexp_extract("record", r"(?m)^VERSION +(\S+)", 1), F.lit(""))
+    origin = F.coalesce(F.get(F.split("record", r"(?m)^ORIGIN.*$", 2), F.lit(1)), F.lit(""))
+    genbank = genbank_chunks(spark, genbank_root).select(
+        version.alias("accession"), F.regexp_replace(origin, "[^A-Za-z]+", "").alias("sequence"))
+    return (fasta.unionByName(genbank).groupBy("accession", F.upper("sequence").alias("sequence"))
+            .agg(F.count(F.lit(1)).alias("records"))
+            .select("accession", "sequence", F.length("sequence").alias("seq_length"), "records"))

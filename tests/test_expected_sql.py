@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audits, bronze, documents, gold, imports, jobs, silver, star, workbooks
+from strata.plans import audits, bronze, documents, gold, imports, jobs, products, silver, star, workbooks
 from tests.compare import diff
 
 CASES = [
@@ -48,6 +48,10 @@ CASES = [
     (jobs.load_dim_product_collated_job, gold.DIM_PRODUCT_COLLATED_SQL),
     (jobs.customer_docs_flat_job, imports.CUSTOMER_DOCS_FLAT_SQL),
     (jobs.invoice_line_amounts_job, documents.INVOICE_LINE_AMOUNTS_SQL),
+    (jobs.customer_statements_job, documents.CUSTOMER_STATEMENTS_SQL),
+    (jobs.product_return_rates_job, products.PRODUCT_RETURN_RATES_SQL),
+    (jobs.products_bought_together_job, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.product_history_job, products.PRODUCT_HISTORY_SQL),
 ]
 
 
@@ -76,6 +80,8 @@ AUDITS_ON_ODD = [
     (jobs.payload_fields_job, documents.PAYLOAD_FIELDS_SQL),
     (jobs.customer_docs_flat_job, imports.CUSTOMER_DOCS_FLAT_SQL),
     (jobs.invoice_line_amounts_job, documents.INVOICE_LINE_AMOUNTS_SQL),
+    (jobs.customer_statements_job, documents.CUSTOMER_STATEMENTS_SQL),
+    (jobs.product_return_rates_job, products.PRODUCT_RETURN_RATES_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from strata.operators.quality import CheckFailed
 from strata.plans.bronze import read_landed_orders
 from strata.plans.schemas import ORDER_FIELDS
 from strata.plans.imports import birth_timestamps, customers_csv, customers_json, invoices_csv
-from strata.sources.sequences import fasta_records, genbank_records
+from strata.sources.sequences import fasta_records, genbank_records, sequence_library
 
 
 def write(folder, name, text, newline="\n"):
@@ -160,3 +160,16 @@ def test_a_cut_off_genbank_record_is_left_out(spark, scratch):
     write(scratch, "g.gb", record.format(1) + "//\n" + record.format(2) + "//\n" + record.format(3))
     assert sorted(map(tuple, genbank_records(spark, scratch).select("record_id", "description").collect())) == [
         ("X1.1", "thing 1"), ("X2.1", "thing 2")]
+
+
+def test_sequence_library_merges_formats(spark, tmp_path):
+    # made-up sequences: one record in both formats, one without VERSION and ORIGIN, one cut off
+    (tmp_path / "fasta").mkdir()
+    (tmp_path / "genbank").mkdir()
+    (tmp_path / "fasta" / "a.fasta").write_text("; comment\n>A.1 first\nacgt\nAC\n>A.1 other\nTTT\n>B.1\n")
+    (tmp_path / "genbank" / "a.gb").write_bytes(
+        b"LOCUS x\r\nVERSION     A.1\r\nORIGIN\r\n        1 acg tac\r\n//\r\n"
+        b"LOCUS y\r\nDEFINITION  none\r\n//\r\nLOCUS z\r\nVERSION     C.1\r\nORIGIN\r\n 1 ggg\r\n")
+    found = sequence_library(spark, str(tmp_path / "fasta"), str(tmp_path / "genbank"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("A.1", "ACGTAC", 6, 2), ("A.1", "TTT", 3, 1), ("B.1", "", 0, 1), (None, "", 0, 1)], key=str)
