@@ -1,22 +1,25 @@
 """Scores texts with a small causal self-attention language model on subword ids.
 
-The next id is drawn from a mixture: what follows the last id, and one
-distribution per topic and kind of id (start of a word, inside one, anything
-else), all taken from the counts of all training texts. Which part of the mixture applies is decided by self-attention
-over the ids before it. So a token costs a few dozen multiplications, not one
-per vocabulary entry, and the probabilities still sum to one.
+The next id is drawn from a mixture: what follows the last id, what follows the
+last two, and one distribution per topic and kind of id (start of a word, inside
+one, anything else), all taken from the counts of all training texts. Which part
+of the mixture applies is decided by self-attention over the ids before it. So a
+token costs a few dozen multiplications, not one per vocabulary entry, and the
+probabilities still sum to one.
+
+Runs of two and three ids are counted over all training texts, in a table that
+grows with them and never travels whole: each group of texts receives the counts
+of the runs it contains.
 
 Texts are read in overlapping windows: every block of ids is scored once, seeing
 itself and the block before it. The attention weights (under a thousand numbers)
 are trained in numpy next to the data: each task starts from the common weights,
-learns from one passage of each of its training texts, at a place that follows
-from the text's hash, and the results are averaged. Every training text takes
-part in one round.
+learns from a passage of each of its training texts, and the results are averaged.
+Every training text takes part in one round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -24,21 +27,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.bpe import TreeBpe, read_vocabulary
+from strata.llm.text import add_columns
 from strata.session import scratch_path, ship_package
 
 BLOCK = 16            # ids scored per window; the block before is context
 TOPICS = 4
 KINDS = 3
 HEAD = 4
-SEED_TEXTS = 2000     # texts that choose the starting topics; all texts are counted by topic afterwards
+SEED_TEXTS = 2000     # texts that give the topics a start; all texts are counted by topic afterwards
 ROUNDS = 3
-PASSAGE = 250         # characters of each training text that the attention weights learn from
-COMMON = 1024         # ids whose successors are counted one by one; the rest share a row
-_PARTS = TOPICS * KINDS + 1
+PASSAGE = 6           # windows of each training text that the attention weights learn from
+TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
+_PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
 
@@ -53,14 +58,59 @@ def kinds_of(ranks: dict[bytes, int], end: int) -> np.ndarray:
     return kinds
 
 
-class MixtureAttention:
-    """The model: fixed id statistics and trained attention weights."""
+def run_keys(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
+    """Every id of the texts, their ends included, the id before it, and the keys of the runs of two and three up to it."""
+    now = np.concatenate([np.zeros(0, np.int64), *[x for t in texts for x in (t, [end])]]).astype(np.int64)
+    last = np.append(end, now)[:-1]
+    before = np.where(last == end, end, np.append(end, last)[:-1])  # a text starts after two ends
+    size = end + 2
+    return now, last, ((end + 1) * size + last) * size + now, (before * size + last) * size + now
+
+
+def _repeats(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs among ``keys``."""
+    _, place, n = np.unique(keys, return_inverse=True, return_counts=True)
+    return n[place]
 
-    def __init__(self, counts: np.ndarray, pairs: np.ndarray, common: np.ndarray, kinds: np.ndarray):
-        """``counts`` of every id by topic; the last id marks the ends of texts.
 
-        ``pairs`` counts neighbours by their column in ``common`` (one per id).
+class Runs:
+    """How often the runs of ids in some texts occur in all training texts."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, single: np.ndarray):
+        """``keys`` as by ``run_keys``, each once; ``single`` counts every id, the end last."""
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.n, self.single = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0), single
+        self.alone = (single + 0.1) / (single + 0.1).sum()
+
+    def _count(self, keys: np.ndarray) -> np.ndarray:
+        found, place = np.unique(keys, return_inverse=True)
+        at = np.searchsorted(self.keys, found)
+        return np.where(self.keys[at] == found, self.n[at], 0)[place]
+
+    def chances(self, texts: list[np.ndarray], own: bool = True) -> np.ndarray:
+        """Chance of every id and end after the last id, and after the last two.
+
+        Without ``own``, each (training) text is judged by the counts of the others.
         """
+        end = len(self.single) - 1
+        now, last, two, three = run_keys(texts, end)
+        n_last, n_two, n_three = self.single[last], self._count(two), self._count(three)
+        starts, whole = last == end, self.single[end]
+        if not own:
+            text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts]) * (end + 2) ** 3  # above all keys
+            n_last = n_last - np.where(starts, 1, np.append(0, _repeats(text + now))[:-1])
+            n_two, n_three, whole = n_two - _repeats(text + two), n_three - _repeats(text + three), whole - 1
+        n_both = np.where(starts, whole, np.append(0, n_two)[:-1])
+        after_one = (n_two + TRUST[0] * self.alone[now]) / (n_last + TRUST[0])
+        return np.stack([after_one, (n_three + TRUST[1] * after_one) / (n_both + TRUST[1])], 1)
+
+
+class MixtureAttention:
+    """The model: fixed id statistics and trained attention weights."""
+
+    def __init__(self, counts: np.ndarray, kinds: np.ndarray, flat: np.ndarray | None = None):
+        """``counts`` of every id by topic; the last id marks the ends of texts. ``flat``: trained weights."""
+        self.counts, self.kinds = counts, kinds
         self.end, pad = len(kinds) - 1, len(kinds)
         overall = counts.sum(1) + 0.1
         share = np.zeros((len(kinds), _PARTS))
@@ -70,11 +120,6 @@ class MixtureAttention:
             by_topic = counts[own] + 50 * whole[:, None]
             share[own, kind * TOPICS:(kind + 1) * TOPICS] = by_topic / by_topic.sum(0)
         self.share = np.vstack([share, np.zeros(_PARTS)]).astype("f4")
-        column = np.bincount(common, overall, COMMON)
-        follows = pairs + 20 * column / column.sum()
-        self.follows = (follows / follows.sum(1, keepdims=True)).astype("f4")
-        self.common = np.append(common, 0)
-        self.within = np.append(overall / column[common], 0).astype("f4")
         topic = (counts + 0.1) / (counts.sum(0) + 1)
         facts = np.hstack([topic / topic.sum(1, keepdims=True), np.eye(KINDS)[kinds], np.ones((len(kinds), 1))])
         facts[self.end, :TOPICS] = 0
@@ -85,10 +130,14 @@ class MixtureAttention:
                        "distance": (2 * BLOCK,)}
         self.weights = {k: (rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype("f4")
                         for k, s in self.shapes.items()}
+        self.weights["direct"][-1, -2:] += 2, 4  # few texts teach little: runs are the better start
         ahead = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
-        self.load(self.flat())
+        self.load(self.flat() if flat is None else flat)
         self._causal, self._ahead = (ahead >= 0).astype("f4"), np.maximum(ahead, 0)
 
+    def __reduce__(self):
+        return MixtureAttention, (self.counts, self.kinds, self.flat())  # tasks tabulate the rest again
+
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
 
@@ -105,8 +154,8 @@ class MixtureAttention:
     def _look(self, name: str, ids: np.ndarray) -> np.ndarray:
         return self.tables[name].take(ids, 0) if self.tables else self.facts.take(ids, 0) @ self.weights[name]
 
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs (two blocks), targets (one block) and text number of every window."""
+    def windows(self, texts: list[np.ndarray], chances: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs (two blocks), targets (one block), their chances after runs, and text number of every window."""
         before, after, owner = [], [], []
         for k, ids in enumerate(texts):
             blocks = -(-(len(ids) + 1) // BLOCK)
@@ -119,9 +168,12 @@ class MixtureAttention:
             before.append(np.hstack([row[:-1], row[1:]]))
             after.append(aims.reshape(-1, BLOCK))
             owner.append(np.full(blocks, k))
-        return np.concatenate(before), np.concatenate(after), np.concatenate(owner)
+        aims = np.concatenate(after)
+        known = np.zeros((*aims.shape, 2), "f4")
+        known[aims != self.pad] = chances
+        return np.concatenate(before), aims, known, np.concatenate(owner)
 
-    def _forward(self, seen: np.ndarray, aims: np.ndarray):
+    def _forward(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray):
         now = seen[:, BLOCK:]
         query, key, value = (self._look(k, i) for k, i in (("query", now), ("key", seen), ("value", seen)))
         match = query @ key.transpose(0, 2, 1)
@@ -135,24 +187,24 @@ class MixtureAttention:
         np.exp(np.clip(gate, -30, 30, out=gate), out=gate)
         gate /= gate.sum(2, keepdims=True)
         joint = self.share.take(aims, 0)
-        joint[..., -1] = self.follows[self.common[now], self.common[aims]] * self.within[aims]
+        joint[..., -2:] = after
         joint *= gate
         return query, key, value, match, gate, joint, joint.sum(2)
 
-    def log10(self, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], runs: Runs, at_once: int = 256) -> np.ndarray:
         """Log10 probability of every text, its end included."""
-        seen, aims, owner = self.windows(texts)
+        seen, aims, after, owner = self.windows(texts, runs.chances(texts))
         total = np.zeros(len(texts))
         for i in range(0, len(seen), at_once):
             part = aims[i:i + at_once]
-            chance = self._forward(seen[i:i + at_once], part)[-1]
+            chance = self._forward(seen[i:i + at_once], part, after[i:i + at_once])[-1]
             logs = np.log10(np.where(part == self.pad, 1, np.maximum(chance, 1e-30)))
             total += np.bincount(owner[i:i + at_once], logs.sum(1, dtype=float), len(texts))
         return total
 
-    def slopes(self, seen: np.ndarray, aims: np.ndarray) -> np.ndarray:
+    def slopes(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss in all weights."""
-        query, key, value, match, gate, joint, chance = self._forward(seen, aims)
+        query, key, value, match, gate, joint, chance = self._forward(seen, aims, after)
         real = aims != self.pad
         d_gate = (gate - joint / np.maximum(chance, 1e-30)[..., None]) * (real / real.sum())[..., None].astype("f4")
         d_match = d_gate @ value.transpose(0, 2, 1)
@@ -164,16 +216,22 @@ class MixtureAttention:
                  np.bincount(self._ahead.ravel(), (d_match.sum(0) * self._causal).ravel(), 2 * BLOCK)]
         return np.concatenate([p.ravel() for p in parts])
 
-    def learn(self, texts: Iterable[list[np.ndarray]], rate: float = 0.02) -> int:
-        """Adam steps over batches of texts; returns how many texts were seen."""
+    def learn(self, texts: list[np.ndarray], runs: Runs, rate: float = 0.02, at_once: int = 256) -> int:
+        """Adam steps over the windows of a passage of each text; returns how many windows there were."""
         flat, n, step = self.flat().astype(float), 0, 0
         m, v = np.zeros_like(flat), np.zeros_like(flat)
-        for batch in texts:
-            seen, aims, _ = self.windows(batch)
-            g, step, n = self.slopes(seen, aims), step + 1, n + len(batch)
-            m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-            flat -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
-            self.load(flat, tabulate=False)
+        for k in range(0, len(texts), 32):
+            some = texts[k:k + 32]
+            seen, aims, after, owner = self.windows(some, runs.chances(some, own=False))
+            first = np.random.default_rng(k).integers(0, np.maximum(np.bincount(owner) - PASSAGE, 0) + 1)[owner]
+            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            seen, aims, after = (x[(place >= first) & (place < first + PASSAGE)] for x in (seen, aims, after))
+            mixed = np.random.default_rng(k).permutation(len(seen))
+            for part in np.array_split(mixed, -(-len(seen) // at_once)):
+                g, step, n = self.slopes(seen[part], aims[part], after[part]), step + 1, n + len(part)
+                m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
+                flat -= rate / (1 + step / 100) ** 0.5 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+                self.load(flat, tabulate=False)
         self.load(flat)
         return n
 
@@ -201,76 +259,107 @@ def _word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in words]), np.int64)
 
 
-def train(docs: DataFrame, vocabulary: str) -> MixtureAttention:
-    """Fit the model to all rows of ``docs``: whole texts for the counts, a passage each for the attention."""
-    ship_package(docs.sparkSession)
-    ranks, _ = read_vocabulary(vocabulary)
-    end = max(ranks.values()) + 1
-    texts = docs.select("text")
-    some = docs.select("text").orderBy(F.xxhash64("doc_id")).limit(SEED_TEXTS)
-    bpe = TreeBpe(ranks, pattern=PATTERN)
-    seeds = [bpe.encode(_lowered(r[0]).decode()) for r in some.toLocalIterator()]
-    topics = choose_topics(seeds)
-    common = np.full(end + 1, COMMON - 1)
-    often = np.argsort(-sum((np.bincount(t, minlength=end + 1) for t in seeds), np.zeros(end + 1)), kind="stable")
-    common[often[:COMMON - 1]] = np.arange(COMMON - 1)
+def _ids(column: pa.ChunkedArray | pa.Array, end: int) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_py(), np.min_scalar_type(end)) for x in column]
+
+
+def count_topics(texts: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """Counts of every id by topic, over all texts; each text belongs to the topic that fits it best."""
+    end = len(topics) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, counts = TreeBpe(ranks, pattern=PATTERN), np.zeros((TOPICS, end + 1), np.int64)
-        pairs = np.zeros(COMMON ** 2, np.int64)
+        counts = np.zeros((end + 1, TOPICS), np.int64)
         for part in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            texts = [np.append(bpe.encode(_lowered(t.as_py()).decode()), end) for t in part.column(0)]
-            owner = np.array([topics.take(t % _FOLDED, 0).sum(0).argmax() for t in texts])
+            texts = [np.append(t, end) for t in _ids(part.column(0), end)]
+            owner = np.array([topics.take(t, 0).sum(0).argmax() for t in texts])
             for topic in set(owner.tolist()):
-                counts[topic] += np.bincount(np.concatenate([t for t, o in zip(texts, owner) if o == topic]),
-                                             minlength=end + 1)
-            row = common[np.concatenate([[end], *texts])]  # the end of a text is where the next one starts
-            pairs += np.bincount(row[:-1] * COMMON + row[1:], minlength=COMMON ** 2)
-        pairs = pairs.reshape(COMMON, COMMON)
-        for table, name in ((counts, "topic"), (pairs, "pair")):
-            a, b = np.nonzero(table)
-            yield pa.RecordBatch.from_arrays([pa.repeat(name, len(a)), pa.array(a), pa.array(b), pa.array(table[a, b])],
-                                             names=["table", "a", "b", "n"])
-
-    # at most one row per cell of the two tables, whatever the size of the corpus
-    found = (texts.mapInArrow(count, "table string, a bigint, b bigint, n bigint").groupBy("table", "a", "b")
-             .agg(F.sum("n").alias("n")).toArrow())
-    counts, pairs = np.zeros((TOPICS, end + 1)), np.zeros((COMMON, COMMON))
-    for table, name in ((counts, "topic"), (pairs, "pair")):
-        a, b, n = (c.to_numpy() for c in found.filter(pc.equal(found["table"], name)).select(["a", "b", "n"]).columns)
-        table[a, b] = n
-    model = MixtureAttention(counts.T, pairs, common, kinds_of(ranks, end))
+                counts[:, topic] += np.bincount(np.concatenate([t for t, o in zip(texts, owner) if o == topic]),
+                                                minlength=end + 1)
+        a, b = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(counts[a, b])], names=["id", "topic", "n"])
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = TreeBpe(ranks, pattern=PATTERN)
-
-        def passages():
-            held = []
-            for batch in batches:
-                for text in batch.column(0):
-                    text = _lowered(text.as_py()).decode()
-                    at = zlib.crc32(text.encode()) % max(1, len(text) - PASSAGE)
-                    held.append(bpe.encode(text[at:at + PASSAGE]))
-                    if len(held) == 8:
-                        yield held
-                        held = []
-            if held:
-                yield held
-
-        n = model.learn(passages())
+    # at most one row per id and topic, whatever the size of the corpus
+    found = (texts.select("ids").mapInArrow(count, "id bigint, topic bigint, n bigint").groupBy("id", "topic")
+             .agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros((end + 1, TOPICS), np.int64)
+    a, b, n = (c.to_numpy() for c in found.columns)
+    counts[a, b] = n
+    return counts
+
+
+def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttention:
+    """Fit the model to all ``texts`` (part, ids): whole for the counts, a passage each for the attention, with the counts of each part's ``runs``."""
+    end = len(kinds) - 1
+    some = texts.select("ids").orderBy(F.xxhash64("ids")).limit(SEED_TEXTS).toArrow()
+    topics = choose_topics(_ids(some["ids"], end))[np.arange(end + 1) % _FOLDED]
+    counts = count_topics(texts, topics)
+    model, single = MixtureAttention(counts, kinds), counts.sum(1)
+
+    def learn(texts: pa.Table, runs: pa.Table) -> pa.Table:
+        model.load(common)  # a task may have learnt from another part before
+        n = model.learn(_ids(texts["ids"], end), Runs(*_unpacked(runs), single))
         flat = model.flat().astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
-                                         names=["place", "total", "n"])
+        return pa.table({"place": np.arange(len(flat)), "total": flat * n, "n": np.full(len(flat), n)})
 
     for k in range(ROUNDS):
-        turn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k).select("text")
-        mean = (turn.mapInArrow(learn, "place bigint, total double, n bigint").groupBy("place")
+        turn, common = F.col("part") % ROUNDS == k, model.flat()
+        mean = (texts.where(turn).groupBy("part").cogroup(runs.where(turn).groupBy("part"))
+                .applyInArrow(learn, "place bigint, total double, n bigint").groupBy("place")
                 .agg((F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean")).toPandas().sort_values("place"))
         if len(mean) and mean["mean"].notna().all():
             model.load(mean["mean"].to_numpy())
     return model
 
 
+def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(counts[c].to_pylist()), np.int64) for c in ("keys", "n"))
+
+
+def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
+    """How often the words and runs of ids of each part of ``texts`` occur in all training texts.
+
+    Returns part, kind (``word`` or ``run``), keys and n (64-bit integers, packed),
+    and, to be summed up, the occurrences and distinct keys in training texts. The
+    keys are dealt into as many ranges of hashes as there are parts, so that no
+    task sees more of them as the corpus grows.
+    """
+    end = len(tokens)
+
+    def ask(table: pa.Table) -> pa.Table:
+        known, others, ids = Counter(), set(), ([], [])
+        for text, out in zip(_ids(table["ids"], end), table["held_out"].to_pylist()):
+            (others if out else known).update((*b"".join(map(tokens.__getitem__, text.tolist())).split(), b""))  # empty: the end
+            ids[bool(out)].append(text)
+        for word in others:
+            known.setdefault(word, 0)
+        runs, n = np.unique(np.concatenate(run_keys(ids[0], end)[2:]), return_counts=True)
+        new = np.setdiff1d(np.concatenate(run_keys(ids[1], end)[2:]), runs)
+        rows = []
+        for kind, keys, n in (("word", _word_hashes(known), np.fromiter(known.values(), np.int64, len(known))),
+                              ("run", np.append(runs, new), np.append(n, np.zeros(len(new), np.int64)))):
+            share = ((keys * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)) % np.uint64(groups)
+            order = np.argsort(share, kind="stable")
+            cuts = np.searchsorted(share[order], np.arange(groups + 1))
+            rows += [(kind, k, keys[order[a:b]].tobytes(), n[order[a:b]].tobytes())
+                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        return pa.table([pa.repeat(table["part"][0], len(rows)), *map(pa.array, zip(*rows))],
+                        names=["part", "kind", "share", "keys", "n"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys, n = _unpacked(table)
+        found, place = np.unique(keys, return_inverse=True)
+        sums = np.bincount(place, n, len(found)).astype(np.int64)
+        cuts = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])[:-1]
+        once = np.arange(table.num_rows) == 0
+        return pa.table({"part": table["part"], "kind": table["kind"], "keys": table["keys"],
+                         "n": pa.array([c.tobytes() for c in np.split(sums[place], cuts)], pa.binary()),
+                         "total": once * sums.sum(), "distinct": once * np.count_nonzero(sums)})
+
+    return (texts.groupBy("part").applyInArrow(ask, "part bigint, kind string, share bigint, keys binary, n binary")
+            .groupBy("kind", "share").applyInArrow(
+                answer, "part bigint, kind string, keys binary, n binary, total bigint, distinct bigint"))
+
+
 def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000) -> DataFrame:
     """Model and word-count scores of every text, learnt from those not ``held_out``.
 
@@ -279,54 +368,57 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     probability by smoothed word counts) and score (that of the model, on the
     A-Z lower-cased text). NULL reads as empty: only the end is scored.
 
-    Word counts never travel whole: documents are dealt into groups of about
-    ``group_rows``, each group asks for the counts of its own distinct words, and
-    the answers meet the group's texts again.
+    Neither word counts nor those of runs ever travel whole: documents are dealt
+    into groups of about ``group_rows``, each group asks for the counts of its own
+    distinct words and runs, and the answers meet the group's texts again. Texts
+    are kept as ids, which stand for every byte of them.
     """
+    spark = docs.sparkSession
+    ship_package(spark)
+    ranks, _ = read_vocabulary(vocabulary)
+    end = max(ranks.values()) + 1
+    tokens = [b""] * end
+    for token, rank in ranks.items():
+        tokens[rank] = token
     groups = max(1, docs.count() // group_rows)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"))
-    model = train(docs.where(~F.col("held_out")), vocabulary)
-    ranks, _ = read_vocabulary(vocabulary)
 
-    def words(table: pa.Table) -> pa.Table:
-        known, others = Counter(), set()
-        for text, out in zip(table["text"], table["held_out"]):
-            (others if out.as_py() else known).update((*_lowered(text.as_py()).split(), b""))  # empty: the end
-        for word in others:
-            known.setdefault(word, 0)
-        return pa.table({"part": pa.repeat(table["part"][0], len(known)), "word": _word_hashes(known),
-                         "n": pa.array(known.values(), pa.int64())})
+    def start():
+        bpe = TreeBpe(ranks, pattern=PATTERN)
+        return lambda texts: [[bpe.encode(_lowered(t).decode()).astype(np.min_scalar_type(end)).tobytes() for t in texts]]
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(spark, name)
+        table.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
 
-    same = Window.partitionBy("word")
-    path = scratch_path(docs.sparkSession, "word-counts")
-    (docs.groupBy("part").applyInArrow(words, "part bigint, word bigint, n bigint")
-     .select("part", "word", "n", F.sum("n").over(same).alias("c"),
-             (F.col("part") == F.min("part").over(same)).alias("first")).write.parquet(path))
-    counted = docs.sparkSession.read.parquet(path)
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("first") & (F.col("c") > 0))).first()
+    texts = kept(add_columns(docs, "text", T.StructType([T.StructField("text", T.BinaryType())]), start)
+                 .withColumnRenamed("text", "ids"), "text-ids")
+    counted = kept(count_keys(texts, tokens, groups), "key-counts")
+    total, distinct = counted.where("kind = 'word'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
+    model = train(texts.where(~F.col("held_out")).select("part", "ids"),
+                  counted.where("kind = 'run'").select("part", "keys", "n"), kinds_of(ranks, end))
+    single = model.counts.sum(1)
 
     def scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        found = {b""}
-        for text in texts["text"]:
-            found.update(_lowered(text.as_py()).split())
-        place = {word: k for k, word in enumerate(found)}
-        order = np.argsort(counts["word"].to_numpy())
-        c = counts["c"].to_numpy()[order][np.searchsorted(counts["word"].to_numpy()[order], _word_hashes(place))]
-        logs = np.log10((c + 1) / (total + distinct + 1))
-        bpe, rows, ids = TreeBpe(ranks, pattern=PATTERN), [], []
-        for text in texts["text"]:
-            raw = _lowered(text.as_py())
-            words = [*raw.split(), b""]
+        ids = _ids(texts["ids"], end)
+        split = [(*b"".join(map(tokens.__getitem__, t.tolist())).split(), b"") for t in ids]
+        place = {word: k for k, word in enumerate(set().union(*split))}
+        keys, c = _unpacked(counts.filter(pc.equal(counts["kind"], "word")))
+        order = np.argsort(keys)
+        c = c[order][np.searchsorted(keys[order], _word_hashes(place))]
+        logs, rows = np.log10((c + 1) / (total + distinct + 1)), []
+        for words in split:
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             rows.append((len(words), np.count_nonzero(c[at]), logs[at].sum()))
-            ids.append(bpe.encode(raw.decode()))
-        own = np.concatenate([model.log10(ids[i:i + 32]) for i in range(0, len(ids), 32)])
+        runs = Runs(*_unpacked(counts.filter(pc.equal(counts["kind"], "run"))), single)
+        own = np.concatenate([model.log10(ids[i:i + 32], runs) for i in range(0, len(ids), 32)])
         n, known, base = zip(*rows)
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.repeat(pa.scalar(total, pa.int64()), len(n)),
                          "base_score": pa.array(base, pa.float64()), "score": pa.array(own, pa.float64())})
 
-    return docs.groupBy("part").cogroup(counted.select("part", "word", "c").groupBy("part")).applyInArrow(
+    return texts.groupBy("part").cogroup(counted.select("part", "kind", "keys", "n").groupBy("part")).applyInArrow(
         scores, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                 "base_score double, score double")

@@ -132,18 +132,55 @@ def test_language_model_scores(spark, ranks):
     assert sum(held) / len(held) > -80 and odd.count() == 1  # the source has 36 digits a text, evenly likely ids 280
 
 
+def fitted(texts, n, rng):
+    """A model of ``n`` ids (the end is the last) with the counts of some texts."""
+    counts = np.zeros((n, attention.TOPICS))
+    for k, ids in enumerate(texts):
+        np.add.at(counts[:, k % attention.TOPICS], np.append(ids, n - 1), 1)
+    keys = np.concatenate(attention.run_keys(texts, n - 1)[2:])
+    runs = attention.Runs(*np.unique(keys, return_counts=True), counts.sum(1))
+    return attention.MixtureAttention(counts, rng.integers(0, 3, n)), runs
+
+
 def test_attention_is_a_distribution_and_causal(ranks):
     rng = np.random.default_rng(0)
-    n = attention.COMMON + 5
-    model = attention.MixtureAttention(rng.random((n, attention.TOPICS)), rng.random((attention.COMMON,) * 2),
-                                       np.minimum(np.arange(n), attention.COMMON - 1), rng.integers(0, 3, n))
-    start = [5, 9, 700]
-    after = [model.log10([np.array([*start, x])])[0] for x in range(n - 1)]
-    with_end = model.log10([np.array(start)])[0]
-    seen, aims, _ = model.windows([np.array([*start, 1])])
-    chance = model._forward(seen, aims)[-1][0, :3]
-    every = [model._forward(*model.windows([np.array([*start, x])])[:2])[-1][0, 3] for x in range(n - 1)]
-    assert sum(every) + 10 ** with_end / np.prod(chance) == pytest.approx(1, rel=1e-3) and max(after) < 0
+    n, start = 1029, [5, 9, 700]
+    texts = [rng.integers(0, n - 1, 40) for _ in range(50)] + [np.array([*start, 8, 5, 9]), np.array([], int)]
+    model, runs = fitted(texts, n, rng)
+    after = [model.log10([np.array([*start, x])], runs)[0] for x in range(n - 1)]
+    with_end = model.log10([np.array(start)], runs)[0]
+    chances = lambda ids: model._forward(*model.windows([np.array(ids)], runs.chances([np.array(ids)]))[:3])[-1][0]
+    every = [chances([*start, x])[3] for x in range(n - 1)]
+    assert sum(every) + 10 ** with_end / np.prod(chances([*start, 1])[:3]) == pytest.approx(1, rel=1e-3) and max(after) < 0
+    first = [runs.chances([np.array([x])])[0] for x in range(n - 1)] + [runs.chances([np.array([], int)])[0]]
+    assert np.sum(first, 0) == pytest.approx([1, 1])
+
+
+def test_scores_know_what_follows_two_ids(spark, ranks):
+    # made-up texts: each letter follows from the two before it, and from neither alone
+    texts = []
+    for a, b in [(i, j) for i in range(11) for j in range(11)] * 2:
+        line = [a, b]
+        while len(line) < 60:
+            line.append((line[-1] + 3 * line[-2] + 1) % 11)
+        texts.append(" ".join("abcdefghijk"[x] for x in line))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = attention.score(rows, F.col("doc_id") % 5 == 2, ranks, group_rows=40).where("held_out").agg(F.avg("score")).first()[0]
+    assert got > -20  # by the last letter alone: about -60
+
+
+def test_runs_are_counted_over_all_training_texts(spark):
+    rng, end = np.random.default_rng(0), 30
+    texts = [rng.integers(0, end, rng.integers(0, 40)).astype("u1") for _ in range(60)]
+    rows = [(k % 4, k % 5 == 2, t.tobytes()) for k, t in enumerate(texts)]
+    table = attention.count_keys(spark.createDataFrame(rows, "part bigint, held_out boolean, ids binary"),
+                                 [b"%d " % i for i in range(end)], 4).where("kind = 'run'").toArrow()
+    keys_of = lambda some: np.concatenate(attention.run_keys(some, end)[2:]).tolist()
+    known = Counter(keys_of([t for k, t in enumerate(texts) if k % 5 != 2]))
+    for part in range(4):
+        own = table.filter(np.array(table["part"]) == part)
+        got = dict(zip(*[x.tolist() for x in attention._unpacked(own)]))
+        assert got == {key: known[key] for key in keys_of(texts[part::4])}
 
 
 def test_cuckoo_index_against_a_dict():
