@@ -14,7 +14,7 @@ of the runs it contains.
 Texts are read in overlapping windows: every block of ids is scored once, seeing
 itself and the block before it. The attention weights (under a thousand numbers)
 are trained in numpy next to the data: each task starts from the common weights,
-learns from a passage of each of its training texts, and the results are averaged.
+learns from all windows of its training texts, and the results are averaged.
 Every training text takes part in one round.
 """
 
@@ -36,12 +36,11 @@ from strata.llm.text import add_columns
 from strata.session import scratch_path, ship_package
 
 BLOCK = 16            # ids scored per window; the block before is context
-TOPICS = 4
+TOPICS = 8
 KINDS = 3
 HEAD = 4
 SEED_TEXTS = 2000     # texts that give the topics a start; all texts are counted by topic afterwards
 ROUNDS = 3
-PASSAGE = 6           # windows of each training text that the attention weights learn from
 TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
 _PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
@@ -217,15 +216,12 @@ class MixtureAttention:
         return np.concatenate([p.ravel() for p in parts])
 
     def learn(self, texts: list[np.ndarray], runs: Runs, rate: float = 0.02, at_once: int = 256) -> int:
-        """Adam steps over the windows of a passage of each text; returns how many windows there were."""
+        """Adam steps over all windows of the texts; returns how many windows there were."""
         flat, n, step = self.flat().astype(float), 0, 0
         m, v = np.zeros_like(flat), np.zeros_like(flat)
         for k in range(0, len(texts), 32):
             some = texts[k:k + 32]
-            seen, aims, after, owner = self.windows(some, runs.chances(some, own=False))
-            first = np.random.default_rng(k).integers(0, np.maximum(np.bincount(owner) - PASSAGE, 0) + 1)[owner]
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            seen, aims, after = (x[(place >= first) & (place < first + PASSAGE)] for x in (seen, aims, after))
+            seen, aims, after, _ = self.windows(some, runs.chances(some, own=False))
             mixed = np.random.default_rng(k).permutation(len(seen))
             for part in np.array_split(mixed, -(-len(seen) // at_once)):
                 g, step, n = self.slopes(seen[part], aims[part], after[part]), step + 1, n + len(part)
@@ -288,7 +284,7 @@ def count_topics(texts: DataFrame, topics: np.ndarray) -> np.ndarray:
 
 
 def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttention:
-    """Fit the model to all ``texts`` (part, ids): whole for the counts, a passage each for the attention, with the counts of each part's ``runs``."""
+    """Fit the model to the whole of all ``texts`` (part, ids), with the counts of each part's ``runs``."""
     end = len(kinds) - 1
     some = texts.select("ids").orderBy(F.xxhash64("ids")).limit(SEED_TEXTS).toArrow()
     topics = choose_topics(_ids(some["ids"], end))[np.arange(end + 1) % _FOLDED]

@@ -183,6 +183,13 @@ def test_runs_are_counted_over_all_training_texts(spark):
         assert got == {key: known[key] for key in keys_of(texts[part::4])}
 
 
+def test_attention_learns_from_whole_texts():
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(0, 50, n) for n in (0, 15, 16, 5000)]
+    model, runs = fitted(texts, 51, rng)
+    assert model.learn(texts, runs) == sum(len(t) // attention.BLOCK + 1 for t in texts)
+
+
 def test_cuckoo_index_against_a_dict():
     index, truth, rng = exact.CuckooIndex(rows=1), {}, random.Random(2)
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
