@@ -39,7 +39,8 @@ BLOCK = 16            # ids scored per window; the block before is context
 TOPICS = 8
 KINDS = 3
 HEAD = 4
-SEED_TEXTS = 2000     # texts that give the topics a start; all texts are counted by topic afterwards
+SEED_TEXTS = 2000     # texts that give the topics a start; all texts refine them
+PASSES = 5            # times that all texts are dealt to topics and the topics counted anew
 ROUNDS = 3
 TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
 _PARTS = TOPICS * KINDS + 2
@@ -283,12 +284,20 @@ def count_topics(texts: DataFrame, topics: np.ndarray) -> np.ndarray:
     return counts
 
 
+def refine_topics(texts: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """Counts of every id by topic, after dealing all texts to the topics of the counts before, a few times."""
+    for _ in range(PASSES):
+        counts = count_topics(texts, topics)
+        topics = np.log((counts + 0.1) / (counts + 0.1).sum(0)).astype("f4")
+    return counts
+
+
 def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttention:
     """Fit the model to the whole of all ``texts`` (part, ids), with the counts of each part's ``runs``."""
     end = len(kinds) - 1
     some = texts.select("ids").orderBy(F.xxhash64("ids")).limit(SEED_TEXTS).toArrow()
     topics = choose_topics(_ids(some["ids"], end))[np.arange(end + 1) % _FOLDED]
-    counts = count_topics(texts, topics)
+    counts = refine_topics(texts, topics)
     model, single = MixtureAttention(counts, kinds), counts.sum(1)
 
     def learn(texts: pa.Table, runs: pa.Table) -> pa.Table:

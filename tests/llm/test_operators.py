@@ -190,6 +190,20 @@ def test_attention_learns_from_whole_texts():
     assert model.learn(texts, runs) == sum(len(t) // attention.BLOCK + 1 for t in texts)
 
 
+def test_topics_are_refined_by_all_texts(spark):
+    # the start tells two vocabularies apart by one id each, which few texts hold
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(1, 50, 30) + 50 * (k % 2) for k in range(200)]
+    for k in range(20):
+        texts[k][0] = 50 * (k % 2)
+    start = np.zeros((101, attention.TOPICS), "f4")
+    start[:, 2:], start[0, 0], start[50, 1] = -9, 1, 1
+    table = spark.createDataFrame([(t.astype("u1").tobytes(),) for t in texts], "ids binary")
+    counts = attention.refine_topics(table, start)
+    assert counts.sum() == 200 * 31
+    assert all(min(counts[:50, k].sum(), counts[50:100, k].sum()) == 0 for k in range(attention.TOPICS))
+
+
 def test_cuckoo_index_against_a_dict():
     index, truth, rng = exact.CuckooIndex(rows=1), {}, random.Random(2)
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
