@@ -100,6 +100,16 @@ def test_conversation_snapshots_collapse(spark):
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_rows_without_turn_numbers_are_spread(spark):
+    # made-up chat turns: one conversation without turn numbers, and a snapshot of another
+    rows = [(1, None, "user", f"{i:05}") for i in range(5000)] + [(2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "user", "yes")]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    assert chat._turns(table).groupBy("conv_id", "block", "slice").count().agg(F.max("count")).first()[0] < 2500
+    got = chat.format_conversations(table).orderBy("conv_id", "block", "part").collect()
+    assert [(r.conv_id, r.part, r.n_turns) for r in got] == [*[(1, k, 1024) for k in range(4)], (1, 4, 904), (3, 0, 2)]
+    assert "".join(r.text for r in got[:5]) == "".join(f"<|user|>\n{i:05}\n<|end|>\n" for i in range(5000))
+
+
 def test_secrets():
     body = "abcdefghijABCDEFGHIJ0123456789"
     good = "ghp_" + body + secrets.checksum(body)
