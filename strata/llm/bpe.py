@@ -29,6 +29,16 @@ LEAF = 2048           # characters encoded, or ids decoded, in one go
 _CUT = re.compile(r"(?<=\S) ")
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte each character of a byte-level vocabulary file stands for.
+
+    Printable bytes are written as themselves and the others as U+0100 onwards.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Ranks by token bytes, and special tokens, of a ``.tiktoken`` or ``tokenizers`` JSON file."""
     if not path.endswith(".json"):
@@ -37,10 +47,7 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
-    # byte-level files write printable bytes as themselves and the others as U+0100 onwards
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in shown}
-    byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    byte_of = byte_of_character()
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
     return ranks, special

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import attention, bpe, chat, exact, hosts, lines, packing, quality, secrets, simhash
-from strata.session import scratch_path
+from strata.llm import attention, bpe, chat, codes, exact, hosts, lines, packing, quality, secrets, simhash, transducer
+from strata.llm.skew import join_per_key
+from strata.llm.text import digest, text_of
+from strata.session import checkpoint_dir, scratch_path
+
+SHORT_WINDOW = 512    # tokens
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -92,3 +97,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every text is, by a model that has not seen the held-out fold."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return attention.score(_documents(spark, folder), _fold(7) == 2, vocabulary)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is too long for one short window."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = transducer.count_tokens(_documents(spark, folder), vocabulary)
+    return counted.select("doc_id", F.octet_length(text_of()).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > SHORT_WINDOW).alias("over_limit"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as 16 codebook entries, with what that loses per vector and label."""
+    checkpoint_dir(spark)
+    coded, books = codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    numbers = "" if books is None else ",".join(map(str, books.entries.ravel().tolist()))
+    coded = coded.withColumn("group", digest(F.col("label"))).checkpoint()
+    per_label = coded.groupBy("group").agg(F.count(F.lit(1)).alias("vectors"), F.sum("error").alias("label_error"))
+    return join_per_key(coded, per_label, "group", "vectors").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
