@@ -27,6 +27,8 @@ from strata.llm.text import add_columns
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 2048           # characters encoded, or ids decoded, in one go
 _CUT = re.compile(r"(?<=\S) ")
+# White space so long that the split pattern's look-ahead runs out of stack; \s also has U+001C to U+001F, the pattern's doesn't.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def byte_of_character() -> dict[str, int]:
@@ -60,10 +62,26 @@ class TreeBpe:
                  pattern: str = PATTERN):
         """``pattern`` splits texts into pieces, which may hold white space only at their start."""
         self._bpe = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special or {})
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self._special = tuple(special or ())
         self._leaf = leaf
 
     def _flat(self, text: str) -> np.ndarray:
-        return self._bpe.encode_to_numpy(text, allowed_special="all")
+        """Ids of a text in one go.
+
+        A long run of white space is one piece, but for its last character if a
+        word follows, and is encoded as such.
+        """
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(self._special, end):
+                end -= 1
+            parts += [self._bpe.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      self._spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        rest = self._bpe.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self._leaf:

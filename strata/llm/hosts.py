@@ -73,8 +73,8 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
 
     The prior is a beta distribution fitted to the hosts by moments: its mean is
     the pooled rate, its weight (in documents) follows from how far host rates
-    spread beyond what chance explains. One host, or hosts that do not differ,
-    give the largest weight, 1000 documents. NULL is a host like any other.
+    spread beyond what chance explains. One host, or hosts that differ no more
+    than chance explains, all get the pooled rate. NULL is a host like any other.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failures"))
@@ -82,25 +82,33 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     pooled = hosts.agg(F.sum(n).alias("docs"), F.sum(x).alias("bad"), F.count(n).alias("hosts"),
                        F.sum(x * x / n).alias("squares"), F.sum(n * n).alias("sizes"))
     mean = F.col("bad") / F.col("docs")
-    # weighted between-host variance, less the binomial part
-    between = F.col("squares") - F.col("docs") * mean * mean
+    # squared distances of the host rates from the mean: their expected value is
+    # (hosts - 1) * chance + variance of the true rates * (docs - sizes / docs - (hosts - 1))
+    squares = F.col("squares") - F.col("docs") * mean * mean
     chance = mean * (1 - mean)
-    spread = (between - (F.col("hosts") - 1) * chance) / F.nullif(
-        F.col("docs") - F.col("sizes") / F.col("docs"), F.lit(0.0))
-    weight = F.when(spread > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), chance / spread - 1))).otherwise(1000.0)
+    informed = F.col("docs") - F.col("sizes") / F.col("docs") - (F.col("hosts") - 1)
+    variance = F.when(informed > 0, (squares - (F.col("hosts") - 1) * chance) / informed)
+    weight = F.when(variance > 0, F.greatest(F.lit(0.0), chance / variance - 1))
     prior = pooled.select(mean.alias("mean"), weight.alias("weight"))  # one row
     return hosts.join(F.broadcast(prior)).select(
-        "host", "n", "failures", ((x + F.col("mean") * F.col("weight")) / (n + F.col("weight"))).alias("rate"))
+        "host", "n", "failures",
+        F.coalesce((x + F.col("mean") * F.col("weight")) / (n + F.col("weight")), "mean").alias("rate"))
 
 
 def judge(docs: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """``docs`` with rule counts, ``base_failed`` and ``kept``.
+    """``docs`` with rule counts, ``base_failed`` and ``kept``."""
+    return decide(measure(docs), host, max_rate)
+
+
+def decide(measured: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """``measured`` documents with ``kept``.
 
     A document is kept when it passes the rules itself and its host's shrunk
-    failure rate is at most ``max_rate``.
+    failure rate is at most ``max_rate``. All columns are written to the
+    checkpoint folder: drop texts that are not needed any more.
     """
-    checkpoint_dir(docs.sparkSession)
-    measured = measure(docs).checkpoint()
+    checkpoint_dir(measured.sparkSession)
+    measured = measured.checkpoint()
     rejected = host_rates(measured, host).where(F.col("rate") > max_rate).select(
         F.col("host").alias("_host"), F.lit(True).alias("_rejected"))
     joined = measured.join(rejected, F.col(host).eqNullSafe(F.col("_host")), "left")

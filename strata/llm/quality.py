@@ -140,11 +140,13 @@ def _sample(docs: DataFrame, ids: DataFrame, rows: int) -> np.ndarray:
 def train(docs: DataFrame, good: DataFrame, rows: int = SAMPLE_ROWS) -> Network:
     """Fit on documents of ``good`` (doc_id) as positives and all of ``docs`` as unlabelled.
 
-    Without any good text or document there is nothing to learn: a ValueError.
+    Without any good text there is nothing to learn: every text then scores 0.5.
     """
     positives, others = _sample(docs, good, rows), _sample(docs, docs, rows)
     if not len(positives) or not len(others):
-        raise ValueError("no good texts to learn from")
+        undecided = Network(np.array([features(None)]))
+        undecided.weights[2][:] = 0
+        return undecided
     return fit(positives, others)
 
 

@@ -22,7 +22,7 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and the verdict of every document, its host's record included."""
-    judged = hosts.judge(_documents(spark, folder, "source"))
+    judged = hosts.decide(hosts.measure(_documents(spark, folder, "source")).drop("text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
 
