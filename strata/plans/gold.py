@@ -26,7 +26,7 @@ from strata.operators.dimensions import UpsertPlan, scd1_upsert, stage_members
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
 from strata.plans.schemas import (DIM_CITY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES,
-                                    MEASURES, TableSpec)
+                                    MEASURES, SOURCE_ROW, SOURCED_FACTS, TableSpec)
 from strata.sources import files
 from strata.sources.tables import Warehouse, WriteSet
 
@@ -196,6 +196,17 @@ def resolve_fact_keys(silver: DataFrame, customers: DataFrame, cities: DataFrame
 FACT_KEYS = ("order_id", "product_id", "order_date", "customer_id", "city_id", "ship_date")
 
 
+def _resolved(warehouse: Warehouse, silver: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """:func:`resolve_fact_keys` with the warehouse's dimensions."""
+    small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
+    return resolve_fact_keys(silver, warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_CITY),
+                             warehouse.read(DIM_PRODUCT), warehouse.read(DIM_DATE), small_calendar, carry)
+
+
+def _lookup_missed() -> Column:
+    return reduce(operator.or_, [F.col(c).isNull() for c in FACT_KEYS])
+
+
 def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
                  skip_existing: bool = False, new_order: Sequence[str] = (),
                  keys_unique: bool = False) -> int:
@@ -211,10 +222,7 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     the caller's checks already guarantee one line per (order_id, product),
     as the Silver load's do.
     """
-    dates = warehouse.read(DIM_DATE)
-    small_calendar = calendar_days(warehouse) <= CALENDAR_BROADCAST_DAYS
-    resolved = resolve_fact_keys(silver, warehouse.read(DIM_CUSTOMER), warehouse.read(DIM_CITY),
-                                 warehouse.read(DIM_PRODUCT), dates, small_calendar, carry=new_order)
+    resolved = _resolved(warehouse, silver, carry=new_order)
     # stored facts outside the batch's range of orders cannot clash: their row groups are skipped
     low, high = silver.agg(F.min("order_id"), F.max("order_id")).first()
     existing = (warehouse.read(FACT_SALES).where(F.col("order_id").between(F.lit(low), F.lit(high)))
@@ -222,7 +230,7 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     scratch = writes.scratch("facts")
     resolved.join(existing, ["order_id", "product_id"], "left").write.parquet(scratch)
     flagged = warehouse.spark.read.parquet(scratch)
-    missing = reduce(operator.or_, [F.col(c).isNull() for c in FACT_KEYS])
+    missing = _lookup_missed()
     stats = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_stored").isNotNull()).alias("stored"),
@@ -249,6 +257,50 @@ def append_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame,
     return count
 
 
+def merge_facts(warehouse: Warehouse, writes: WriteSet, silver: DataFrame, new_order: Sequence[str] = ()) -> None:
+    """Add Silver lines as facts; a line with a greater row id replaces the stored fact of its order and product.
+
+    ``silver`` has one line per order and product, with its row id as landed
+    text in ``source_row_id``; row ids compare as text. A replaced fact keeps
+    its ``id_sales``. Stored versions without a replaced fact stay as they are;
+    the others are written anew, so readers need no merge. Merging a line again
+    changes nothing. New facts are numbered as :func:`append_facts` does.
+    """
+    scratch = writes.scratch("merged-facts")
+    low, high = silver.agg(F.min("order_id"), F.max("order_id")).first()
+    stored = (warehouse.read_with_version(SOURCED_FACTS).where(F.col("order_id").between(F.lit(low), F.lit(high)))
+              .select("order_id", "product_id", "id_sales", F.col(SOURCE_ROW).alias("_stored_row"), "_version"))
+    _resolved(warehouse, silver, carry=(*new_order, SOURCE_ROW)).join(
+        stored, ["order_id", "product_id"], "left").write.parquet(scratch)
+    merged = warehouse.spark.read.parquet(scratch)
+    newer = F.col("id_sales").isNotNull() & (
+        F.col("_stored_row").isNull() | (F.col(SOURCE_ROW) > F.col("_stored_row")))
+    stats = merged.agg(F.count_if(_lookup_missed()).alias("misses"), F.count_if(F.col("id_sales").isNull()).alias("new"),
+                       F.collect_set(F.when(newer, F.col("_version"))).alias("versions")).first()
+    try:
+        if stats["misses"]:
+            missed = merged.where(_lookup_missed()).limit(5).collect()
+            raise CheckFailed("fact key lookup", [r.asDict() for r in missed])
+        columns = SOURCED_FACTS.schema.fieldNames()
+        parts = []
+        if stats["new"]:
+            top = max_fact_id(warehouse)
+            order = [*map(F.col, new_order), F.col("order_id"), F.col("_product_origin")]
+            parts.append(assign_dense_keys(merged.where(F.col("id_sales").isNull()).drop("id_sales"), order,
+                                           "id_sales", start=top).select(*columns))
+            writes.note(fact_max_id=top + stats["new"])
+        if stats["versions"]:
+            changed = merged.where(newer).select(*columns)
+            same = (warehouse.read_with_version(SOURCED_FACTS).where(F.col("_version").isin(stats["versions"]))
+                    .join(changed.select("id_sales"), "id_sales", "left_anti").select(*columns))
+            parts += [changed, same]
+        if parts:
+            writes.write(SOURCED_FACTS, reduce(DataFrame.unionByName, parts))
+            writes.replace(SOURCED_FACTS, stats["versions"])
+    finally:
+        files.remove_tree(warehouse.spark, scratch)
+
+
 def recorded_fact_max_id(warehouse: Warehouse) -> int | None:
     """The greatest ``id_sales`` as recorded by the last commit that appended facts.
 
@@ -454,3 +506,11 @@ join products p on p.product_id = f.product_id
 join customers c on c.customer_id = f.customer_id
 join cities ci on ci.city = f.city and ci.postal_code = f.postal_code
 """
+
+# The same load when a line with a greater row id, from any file, replaces the fact of its key.
+FACT_SALES_CORRECTED_SQL = FACT_SALES_BY_FILE_SQL.replace("""
+  select * from per_file
+  qualify row_number() over (partition by order_id, product_id order by file_name) = 1)""", """
+  select *, min(file_name) over (partition by order_id, product_id) as first_file from per_file
+  qualify row_number() over (partition by order_id, product_id order by row_id desc, file_name) = 1)""").replace(
+    "order by f.file_name, f.order_id", "order by f.first_file, f.order_id")

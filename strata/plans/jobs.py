@@ -343,6 +343,12 @@ def load_warehouse_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_by_file(wh, raw_lines(spark, folder), raw_returns(spark, folder))
 
 
+def fact_sales_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after loading file by file, with lines that were sent again replacing their facts."""
+    wh = scratch_warehouse(spark, "fact-corrections")
+    return load_by_file(wh, raw_lines(spark, folder), raw_returns(spark, folder), corrections=True)
+
+
 def by_file_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
     """All dimension members after the file-by-file load, with their surrogate keys."""
     wh = scratch_warehouse(spark, "by-file-dimensions")

@@ -32,9 +32,9 @@ from strata.operators.dimensions import scd1_upsert
 from strata.operators.quality import CheckFailed
 from strata.plans.bronze import load_bronze
 from strata.plans.schemas import (BRONZE_ORDERS, BRONZE_RETURNS, DIM_DATE, FACT_SALES, ORDER_FIELDS,
-                                    SILVER_ORDERS, SILVER_SCHEMA, WAREHOUSE_TABLES)
+                                    SILVER_ORDERS, SILVER_SCHEMA, SOURCE_ROW, WAREHOUSE_TABLES)
 from strata.plans.gold import (CALENDAR_END, CALENDAR_START, DIMENSIONS, append_facts, build_calendar,
-                               load_gold, table_counts)
+                               load_gold, merge_facts, table_counts)
 from strata.plans.silver import REQUIRED, typed
 from strata.sources import files
 from strata.sources.tables import Warehouse, WriteSet
@@ -42,8 +42,9 @@ from strata.sources.tables import Warehouse, WriteSet
 BATCH = "file_name"
 FIRST_BATCH = "_first_batch"
 TIES = "_ties"
-# Landed files computed as one set and committed together: the most a crash can lose.
-BATCHES_PER_COMMIT = 40
+# Landed files are computed as one set and committed together until they hold so many
+# lines: the most a crash can lose. Every commit costs about a dozen short jobs.
+LINES_PER_COMMIT = 20_000_000
 
 
 def load_warehouse(warehouse: Warehouse, orders: DataFrame, returns: DataFrame,
@@ -81,7 +82,8 @@ def stage_landing(warehouse: Warehouse, lines: DataFrame, names: list[str]) -> s
 
 def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
                  calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-                 stop_after: int | None = None, batches_per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+                 stop_after: int | None = None, batches_per_commit: int | None = None,
+                 corrections: bool = False) -> DataFrame:
     """Load landed order files as batches in ascending file name; return the fact table.
 
     Each batch's Silver excludes orders returned anywhere in ``returns``;
@@ -89,33 +91,46 @@ def load_by_file(warehouse: Warehouse, lines: DataFrame, returns: DataFrame,
     batch's values; new members are numbered after the current maximum in
     (first batch, natural key) order) and only facts whose (order_id, product)
     is not yet stored are appended, numbered in (batch, order_id, product)
-    order. Pending batches are computed and committed in groups of
-    ``batches_per_commit``; a restart skips committed batches.
-    ``stop_after`` ends the run after that many new batches.
+    order. With ``corrections`` a line whose fact is stored replaces it if its
+    row id is greater (:func:`strata.plans.gold.merge_facts`). Pending batches
+    are computed and committed in groups of ``batches_per_commit``, by default as
+    many as hold :data:`LINES_PER_COMMIT` lines; a restart skips committed
+    batches. ``stop_after`` ends the run after that many new batches.
     """
     warehouse.create_namespaces()
     build_calendar(warehouse, *calendar_range)
     done = committed_batches(warehouse)
     # the list of landed files is one row per file, not per line
-    names = [r[0] for r in lines.select(BATCH).distinct().orderBy(BATCH).collect()]
-    pending = [n for n in names if n not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    if not pending:
+    sizes = lines.groupBy(BATCH).agg(F.count(F.lit(1))).orderBy(BATCH).collect()
+    pending = [(name, n) for name, n in sizes if name not in done][:stop_after]
+    groups = commit_groups(pending, batches_per_commit)
+    if not groups:
         return warehouse.read(FACT_SALES)
-    size = batches_per_commit
-    staged = stage_landing(warehouse, lines, pending) if size < len(pending) else None
+    staged = stage_landing(warehouse, lines, [name for name, _ in pending]) if len(groups) > 1 else None
     source = lines if staged is None else warehouse.spark.read.parquet(staged)
     returned = returns.where(F.col("order_id").isNotNull()).select("order_id")
     try:
-        for start in range(0, len(pending), size):
-            load_batches(warehouse, source, returned, pending[start:start + size])
+        for group in groups:
+            load_batches(warehouse, source, returned, group, corrections)
     finally:
         if staged is not None:
             files.remove_tree(warehouse.spark, staged)
     return warehouse.read(FACT_SALES)
 
 
+def commit_groups(batches: list[tuple[str, int]], size: int | None = None) -> list[list[str]]:
+    """Batches (name, lines) in groups of ``size``, or of at most :data:`LINES_PER_COMMIT` lines where several."""
+    groups, held = [], 0
+    for name, n in batches:
+        full = len(groups[-1]) == size if size and groups else held + n > LINES_PER_COMMIT
+        if not groups or full:
+            groups.append([])
+            held = 0
+        groups[-1].append(name)
+        held += n
+    return groups
+
+
 def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Every batch's Silver rows at once, typed, with the batch, the first batch
     of the key and the number of lines the batch kept for the key (above 1 for
@@ -133,7 +148,7 @@ def batch_silver(lines: DataFrame, returns: DataFrame) -> DataFrame:
               .withColumn("_rank", F.rank().over(per_batch))
               .where(F.col("_rank") == 1).drop("_rank")
               .withColumn(TIES, F.count(F.lit(1)).over(Window.partitionBy(*key, BATCH))))
-    return typed(ranked, extra=(BATCH, FIRST_BATCH, TIES))
+    return typed(ranked.withColumn(SOURCE_ROW, F.col("row_id")), extra=(BATCH, FIRST_BATCH, TIES, SOURCE_ROW))
 
 
 def batch_members(staged: DataFrame) -> dict[str, DataFrame]:
@@ -200,7 +215,14 @@ def _before(df: DataFrame, batch: str | None) -> DataFrame:
     return df if batch is None else df.where(F.col(BATCH) < F.lit(batch))
 
 
-def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, batches: list[str]) -> list[str]:
+def latest_of_batches(rows: DataFrame) -> DataFrame:
+    """The line that stands for each order and product after all batches: the greatest row id, the earliest of equals."""
+    order = Window.partitionBy("order_id", "product_id").orderBy(F.col(SOURCE_ROW).desc(), BATCH)
+    return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+
+
+def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, batches: list[str],
+                 corrections: bool = False) -> list[str]:
     """Load ``batches`` (ascending file names) as one write set; return those committed.
 
     The batches' typed Silver rows are written once to the write set's scratch
@@ -227,8 +249,11 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, ba
                                           _before(members[which], first_failed))
                               for which in ("city", "customer", "product")]:
                     merge.result()
-            append_facts(warehouse, writes, rows.where(F.col(BATCH) == F.col(FIRST_BATCH)),
-                         skip_existing=True, new_order=(BATCH,), keys_unique=True)
+            if corrections:
+                merge_facts(warehouse, writes, latest_of_batches(rows), new_order=(FIRST_BATCH,))
+            else:
+                append_facts(warehouse, writes, rows.where(F.col(BATCH) == F.col(FIRST_BATCH)),
+                             skip_existing=True, new_order=(BATCH,), keys_unique=True)
             writes.commit(step="load_by_file", batches=good)
         else:
             writes.abort()

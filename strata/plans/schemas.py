@@ -95,6 +95,13 @@ FACT_SALES = TableSpec("gold.fact_sales", T.StructType([
     *[T.StructField(n, MONEY, True) for n in MEASURES],
 ]), mode="append", primary_key=("id_sales",), natural_key=("order_id", "product_id"))
 
+# The same table with the row id (as landed text) of the line each fact came from;
+# NULL for facts written without it.
+SOURCE_ROW = "source_row_id"
+SOURCED_FACTS = TableSpec(
+    FACT_SALES.name, T.StructType([*FACT_SALES.schema.fields, T.StructField(SOURCE_ROW, T.StringType(), True)]),
+    FACT_SALES.mode, FACT_SALES.primary_key, FACT_SALES.natural_key)
+
 PRODUCT_HISTORY = TableSpec("gold.product_history", T.StructType([
     T.StructField("product_id_origin", T.StringType(), False),
     T.StructField("version", T.IntegerType(), False),

@@ -9,7 +9,8 @@ A write set (one or several tables) becomes visible only when its marker is
 created, after every table of the set has been written and checked. A job that
 fails before that leaves the previous contents in place: readers ignore
 uncommitted folders. Snapshot tables (full refresh, upserts) read their newest
-committed version; append tables (facts) read the union of all committed versions.
+committed version; append tables (facts) read the union of all committed versions,
+without those that a later write set has replaced (it holds their rows, some of them changed).
 There is one writer per warehouse.
 """
 
@@ -19,6 +20,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.sources import files
@@ -80,9 +82,11 @@ class Warehouse:
     def committed_versions(self, spec: TableSpec) -> list[int]:
         """Committed versions of ``spec``, plus the open write set's own version:
         a job reads its own writes before they are committed, nobody else does."""
-        visible = set(self.commits())
+        notes = dict(self.commits())
         if self._open is not None and spec.name in self._open.written:
-            visible.add(self._open.number)
+            notes[self._open.number] = self._open.notes
+        gone = {v for meta in notes.values() for v in meta.get("replaced", {}).get(spec.name, [])}
+        visible = set(notes) - gone
         out = []
         for name in files.list_names(self.spark, self.table_path(spec)):
             if name.startswith("v=") and int(name[2:]) in visible:
@@ -111,6 +115,13 @@ class Warehouse:
             paths = [f"{base}/{_version_name(v)}" for v in versions]
         return self.spark.read.schema(spec.schema).parquet(*paths)
 
+    def read_with_version(self, spec: TableSpec, column: str = "_version") -> DataFrame:
+        """The rows of ``spec`` and the number of the write set that holds each."""
+        if not self.exists(spec):
+            return self.read(spec).withColumn(column, F.lit(None).cast("int"))
+        version = F.regexp_extract("_metadata.file_path", r"/v=([0-9]+)/[^/]*\z", 1)
+        return self.read(spec).select("*", version.cast("int").alias(column))
+
 
 @dataclass
 class WriteSet:
@@ -141,6 +152,10 @@ class WriteSet:
         self.written.append(spec.name)
         return self.warehouse.spark.read.schema(spec.schema).parquet(path)
 
+    def replace(self, spec: TableSpec, versions: list[int]) -> None:
+        """From the commit on, this set's version of ``spec`` stands for these earlier ones too."""
+        self.notes.setdefault("replaced", {})[spec.name] = sorted(versions)
+
     def scratch(self, name: str) -> str:
         """A folder for this set's intermediate results (never read as a table)."""
         return f"{self.warehouse.root}/_attempts/{self.number:08d}/{name}"

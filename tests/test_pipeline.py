@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import CheckFailed
 from strata.plans import gold, jobs
 from strata.plans.schemas import DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORDER_FIELDS, SILVER_ORDERS
-from strata.plans.pipeline import committed_batches, load_by_file
+from strata.plans.pipeline import commit_groups, committed_batches, load_by_file
 from strata.sources.tables import Warehouse
 from tests.compare import diff
 
@@ -128,3 +128,41 @@ def test_odd_tables_stop_at_the_first_failing_file(spark, odd, scratch):
         load_by_file(wh, lines, returns)
     assert failure.value.check == f"batch {first}" and failure.value.examples
     assert committed_batches(wh) == set() and wh.read(FACT_SALES).count() == 0
+
+
+def test_corrections_match_expected_sql_and_survive_a_stop(spark, sf, odd, scratch):
+    for name, folder in (("sf", sf), ("odd", odd)):
+        lines, returns = jobs.raw_lines(spark, folder), jobs.raw_returns(spark, folder)
+        whole = warehouse(spark, f"{scratch}/{name}")
+        try:
+            load_by_file(whole, lines, returns, corrections=True)
+        except CheckFailed:
+            assert folder == odd
+            continue
+        assert diff(whole.read(FACT_SALES), folder, gold.FACT_SALES_CORRECTED_SQL) == ""
+    stopped = warehouse(spark, f"{scratch}/stopped")
+    lines, returns = jobs.raw_lines(spark, sf), jobs.raw_returns(spark, sf)
+    load_by_file(stopped, lines, returns, stop_after=60, batches_per_commit=30, corrections=True)
+    out = load_by_file(stopped, lines, returns, corrections=True)
+    assert diff(out, sf, gold.FACT_SALES_CORRECTED_SQL) == ""
+
+
+def test_only_versions_with_corrected_facts_are_rewritten(spark, scratch):
+    wh = warehouse(spark, f"{scratch}/wh")
+    landed = [line("a", "1", "O-1", "P-1"), line("b", "2", "O-2", "P-1"), line("c", "9", "O-1", "P-1", sales="7,5"),
+              line("d", "10", "O-1", "P-1", sales="8,5"),  # as text, 10 is smaller than 9
+              line("e", "9", "O-1", "P-1", sales="8,5"), line("f", "2", "O-2", "P-1")]
+    returns = spark.createDataFrame([], "order_id string")
+    load_by_file(wh, frame(spark, landed[:2]), returns, batches_per_commit=1, corrections=True)
+    first, second = wh.committed_versions(FACT_SALES)
+    for n in (3, 4, 5, 6):
+        out = load_by_file(wh, frame(spark, landed[:n]), returns, corrections=True)
+        kept, new = wh.committed_versions(FACT_SALES)
+        assert kept == second and new > second
+        assert [(r.id_sales, r.order_id, float(r.sales)) for r in out.orderBy("id_sales").collect()] == [
+            (1, "O-1", 7.5), (2, "O-2", 1.5)]
+
+
+def test_commits_hold_a_bounded_number_of_lines():
+    assert commit_groups([("a", 15_000_000), ("b", 6_000_000), ("c", 1), ("d", 30_000_000)]) == [["a"], ["b", "c"], ["d"]]
+    assert commit_groups([("a", 1), ("b", 1), ("c", 1)], 2) == [["a", "b"], ["c"]] and commit_groups([]) == []
