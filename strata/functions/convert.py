@@ -100,11 +100,14 @@ def fill_null_integer(c, default: int = 0) -> Column:
 
 
 def case_folded(c) -> Column:
-    """Text with letter case removed: upper-cased first, so that one letter's expansions compare as one.
+    """Text with letter case removed (Unicode case folding): ``ß``, ``ẞ`` and ``SS`` compare as one.
 
-    The empty suffix keeps the optimizer from dropping the inner conversion.
+    Upper-cased first, so that one letter's expansions compare as one. Two
+    letters need help: upper-casing keeps ``ẞ``, and would turn the dotless
+    ``ı`` into ``I``, so a code that no text holds takes its place. The empty
+    suffix keeps the optimizer from dropping the inner conversion.
     """
-    return F.lower(F.concat(F.upper(_col(c)), F.lit("")))
+    return F.lower(F.concat(F.upper(F.translate(_col(c), "ẞı", "ß\ufdd0")), F.lit("")))
 
 
 def folded(c) -> Column:

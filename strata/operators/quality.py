@@ -10,6 +10,7 @@ hot key costs one row per map task, not one per line.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,6 +118,49 @@ def approximate_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
+QUANTILE_K = 2000  # size of a quantile sketch (about 28 kB): ranks are off by about a fifth of a percent at most
+
+
+def quantiles_by_group(df: DataFrame, group: str, measures: Mapping[str, Column],
+                       quantiles: Mapping[str, float]) -> DataFrame:
+    """Estimated quantiles of every measure, per ``group`` and over all groups (``group`` NULL).
+
+    ``measures`` maps names to expressions; NULL is left out, and a measure
+    without values has no row. Values are read once into one sketch per group
+    and measure; the sketches then merge into the overall ones. ``n`` is exact.
+    """
+    sketches = df.groupBy(group).agg(*[
+        F.kll_sketch_agg_double(c.cast("double"), QUANTILE_K).alias(f"s{i}") for i, c in enumerate(measures.values())])
+    listed = sketches.select(group, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(f"s{i}").alias("sketch")) for i, name in enumerate(measures)])))
+    merged = listed.rollup("measure", group).agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_K).alias("sketch"), F.grouping("measure").alias("_all"))
+    counted = merged.where("_all = 0").withColumn("n", F.kll_sketch_get_n_double("sketch")).where("n > 0")
+    return counted.select(group, "measure", "n", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in quantiles.items()])
+
+
+def minimal_keys(members: DataFrame, columns: Sequence[str]) -> list[tuple[str, ...]]:
+    """The smallest column sets that no two rows of ``members`` agree in (NULL agrees with NULL).
+
+    Sets are tried by size, leaving out those that hold a key already found.
+    One pass estimates the distinct values of all sets of a size; only sets that
+    come near the number of rows are grouped to tell exactly. ``members`` holds
+    distinct rows and is read several times: pass a written table.
+    """
+    total, keys = members.count(), []
+    for size in range(1, len(columns) + 1 if total else 1):
+        open_sets = [c for c in combinations(columns, size) if not any(set(k) <= set(c) for k in keys)]
+        if not open_sets:
+            break
+        seen = members.agg(*[approximate_distinct(F.xxhash64(*c, *[F.isnull(x) for x in c])).alias(f"d{i}")
+                             for i, c in enumerate(open_sets)]).first()
+        # estimates are within one percent or so: a key never falls a tenth short
+        likely = [c for c, n in zip(open_sets, seen) if n > 0.9 * total]
+        keys += [c for c in likely if duplicate_keys(members, c, "_rows").isEmpty()]
+    return keys
+
+
 def require_empty(violations: DataFrame, check: str, sample: int = 5) -> None:
     """Raise :class:`CheckFailed` if ``violations`` has any row."""
     found = violations.limit(sample).collect()

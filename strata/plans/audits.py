@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from strata.functions.convert import comma_decimal, day_first_date
 from strata.operators.clean import exclude_returns, returned_lines, superseded
 from strata.operators.quality import (approximate_distinct, approximate_profile, column_profile,
-                                      duplicate_keys, failed_conversions, missing_values, too_long)
+                                      duplicate_keys, failed_conversions, minimal_keys, missing_values,
+                                      quantiles_by_group, too_long)
 from strata.plans.schemas import MEASURES, ORDER_FIELDS, RETURN_FIELDS, TEXT_LIMIT
+from strata.session import checkpoint_dir
 
 # -- returns and deduplication ---------------------------------------------------
 
@@ -340,3 +342,36 @@ select l.file_name, l.landed_at, count(f.file_name) as new_facts,
 from landed l left join facts f on f.file_name = l.file_name
 group by l.file_name, l.landed_at
 """
+
+
+def measure_quantiles(lines: DataFrame) -> DataFrame:
+    """Median and 99th percentile of each measure, per landed file and over all files.
+
+    Values that do not convert are left out, and lines of returned orders count.
+    """
+    return quantiles_by_group(lines, "file_name", {m: comma_decimal(m) for m in MEASURES}, {"median": 0.5, "p99": 0.99})
+
+
+# Columns among which a natural key of each entity is looked for.
+KEY_CANDIDATES = {
+    "customer": ("customer_id", "customer_name", "segment"),
+    "city": ("city", "country", "state", "postal_code", "region"),
+    "product": ("product_id", "category", "sub_category", "product_name"),
+    "line": ("order_id", "product_id", "order_date", "ship_date", "ship_mode", "customer_id", "city", "postal_code"),
+}
+
+
+def natural_keys(silver: DataFrame) -> DataFrame:
+    """Every minimal natural key of each entity in Silver, with how many members lack a part of it."""
+    spark = silver.sparkSession
+    checkpoint_dir(spark)
+    found = []
+    for entity, columns in KEY_CANDIDATES.items():
+        members = silver.select(*columns).distinct().checkpoint()
+        keys = minimal_keys(members, columns)
+        if keys:
+            lacking = [F.count_if(reduce(operator.or_, [F.isnull(c) for c in key])).alias(f"k{i}")
+                       for i, key in enumerate(keys)]
+            total, *nulls = members.agg(F.count("*"), *lacking).first()
+            found += [(entity, list(key), total, n) for key, n in zip(keys, nulls)]
+    return spark.createDataFrame(found, "entity string, key_columns array<string>, members bigint, null_members bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dimensions import changed
 from strata.operators.quality import dependency_violations, require_empty
-from strata.plans import audits, documents, gold, products, star, workbooks
+from strata.plans import audits, documents, gold, payloads, products, star, workbooks
 from strata.plans.schemas import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file
 from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
@@ -192,6 +192,14 @@ def fact_late_arrivals_by_batch_job(spark: SparkSession, folder: str) -> DataFra
     return audits.late_facts_by_batch(raw_lines(spark, folder), raw_returns(spark, folder), 180)
 
 
+def measure_quantiles_by_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.measure_quantiles(raw_lines(spark, folder))
+
+
+def natural_key_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.natural_keys(silver_rows(spark, folder))
+
+
 def first_seen_members_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.first_seen_members(raw_lines(spark, folder), raw_returns(spark, folder))
 
@@ -424,6 +432,10 @@ def payload_topics_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.payload_topics(read_table(spark, folder, "repo_payloads"))
 
 
+def payload_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.field_inventory(read_table(spark, folder, "repo_payloads"))
+
+
 def owner_repositories_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.owner_repositories(read_table(spark, folder, "repo_payloads"))
 
@@ -443,6 +455,13 @@ def product_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_history(wh, raw_lines(spark, folder), raw_returns(spark, folder))
 
 
+def sales_by_product_version_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales under the category and name that were valid when the lines landed."""
+    wh = scratch_warehouse(spark, "sales-by-version")
+    history = products.product_history(wh, raw_lines(spark, folder), raw_returns(spark, folder))
+    return products.sales_by_version(history, silver_rows(spark, folder, extra=("file_name",)))
+
+
 # -- workbooks -------------------------------------------------------------------------------
 
 def workbook_sheet_read_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,3 +117,33 @@ select product_id as product_id_origin,
        lead(file_name) over (partition by product_id order by file_name) as valid_to_file
 from starts
 """
+
+
+def sales_by_version(history: DataFrame, silver: DataFrame) -> DataFrame:
+    """Lines and sales of every product version, by the file each line of ``silver`` landed in.
+
+    Lines are summed per product and file before they meet the versions, whose
+    intervals [valid_from_file, valid_to_file) leave no gap and do not overlap.
+    Versions whose lines were all superseded stay, with zeros.
+    """
+    measures = ("sales", "quantity", "profit")
+    landed = silver.groupBy(F.col("product_id").alias("_product"), F.col(BATCH).alias("_file")).agg(
+        F.count("*").alias("lines"), *[F.sum(m).alias(m) for m in measures])
+    valid = ((F.col("product_id_origin") == F.col("_product")) & (F.col("_file") >= F.col("valid_from_file"))
+             & (F.col("valid_to_file").isNull() | (F.col("_file") < F.col("valid_to_file"))))
+    version = ["product_id_origin", "version", "category", "sub_category", "product_name"]
+    return history.join(landed, valid, "left").groupBy(*version).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("decimal(28,4)").alias(m) for m in measures])
+
+
+SALES_BY_PRODUCT_VERSION_SQL = f"""
+with history as ({PRODUCT_HISTORY_SQL}), kept as ({KEPT_LINES_SQL}),
+lines as (select product_id, file_name, {', '.join(
+    f"cast(replace({m}, ',', '.') as decimal(18,4)) as {m}" for m in ("sales", "quantity", "profit"))} from kept)
+select h.product_id_origin, h.version, h.category, h.sub_category, h.product_name, count(l.product_id) as lines,
+       {', '.join(f"cast(coalesce(sum(l.{m}), 0) as decimal(28,4)) as {m}" for m in ("sales", "quantity", "profit"))}
+from history h left join lines l on l.product_id = h.product_id_origin and l.file_name >= h.valid_from_file
+                                 and (h.valid_to_file is null or l.file_name < h.valid_to_file)
+group by all
+"""

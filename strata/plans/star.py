@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.quality import CheckFailed
-from strata.plans.schemas import (DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MEASURES,
-                                    TEXT_LIMIT, TableSpec)
+from strata.plans.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MEASURES, TEXT_LIMIT
 from strata.sources.tables import Warehouse
 
 TOTAL = T.DecimalType(28, 4)
@@ -99,20 +98,16 @@ def require_customer_name(warehouse: Warehouse) -> DataFrame:
     """Make the customer name a required column: verify, then write a new snapshot.
 
     Fails (keeping the old snapshot) if a name is NULL or longer than the limit.
+    The commit records the change, so later loads keep the column required.
     """
     dim = warehouse.read(DIM_CUSTOMER)
     bad = (dim.where(F.col("customer_name").isNull() | (F.length("customer_name") > TEXT_LIMIT))
            .limit(5).collect())
     if bad:
         raise CheckFailed("customer_name required", [r.asDict() for r in bad])
-    fields = [T.StructField(f.name, f.dataType, False if f.name == "customer_name" else f.nullable)
-              for f in DIM_CUSTOMER.schema.fields]
-    required = TableSpec(DIM_CUSTOMER.name, T.StructType(fields), DIM_CUSTOMER.mode,
-                         DIM_CUSTOMER.primary_key, DIM_CUSTOMER.natural_key)
-    # verified above: no NULL remains, so coalesce only tells Spark the column is non-nullable
-    migrated = dim.withColumn("customer_name", F.coalesce("customer_name", F.lit("")))
     with warehouse.begin() as writes:
-        out = writes.write(required, migrated)
+        writes.require(DIM_CUSTOMER, "customer_name")
+        out = writes.write(DIM_CUSTOMER, dim)
         writes.commit(step="alter_dim_column")
     return out
 

@@ -19,9 +19,9 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources import files
 
@@ -47,6 +47,17 @@ class TableSpec:
         return self.name.split(".", 1)[1]
 
 
+def _required(column: StructField) -> Column:
+    """The column, declared non-nullable; a NULL raises.
+
+    The default after the check is never used, but tells Spark that no NULL remains.
+    """
+    value = F.col(column.name)
+    missing = F.raise_error(F.lit(f"missing value in required column {column.name}")).cast(column.dataType)
+    never = F.lit("" if isinstance(column.dataType, StringType) else 0).cast(column.dataType)
+    return F.coalesce(F.when(value.isNull(), missing).otherwise(value), never).alias(column.name)
+
+
 def _version_name(n: int) -> str:
     return f"v={n:08d}"
 
@@ -100,6 +111,10 @@ class Warehouse:
         self._open = WriteSet(self, number)
         return self._open
 
+    def required_columns(self, spec: TableSpec) -> set[str]:
+        """Columns that a committed migration has made required (see :meth:`WriteSet.require`)."""
+        return {c for meta in self.commits().values() for c in meta.get("required", {}).get(spec.name, [])}
+
     # -- reads ------------------------------------------------------------
     def exists(self, spec: TableSpec) -> bool:
         return bool(self.committed_versions(spec))
@@ -145,13 +160,21 @@ class WriteSet:
             self.warehouse._open = None
 
     def write(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Write ``df`` as this set's version of ``spec`` and return it read back."""
+        """Write ``df`` as this set's version of ``spec`` and return it read back.
+
+        A NULL in a column that a migration made required fails the write.
+        """
         path = f"{self.warehouse.table_path(spec)}/{_version_name(self.number)}"
-        ordered = df.select(*[f.name for f in spec.schema.fields])
+        required = self.warehouse.required_columns(spec) | set(self.notes.get("required", {}).get(spec.name, []))
+        ordered = df.select(*[_required(f) if f.name in required else f.name for f in spec.schema.fields])
         ordered.write.mode("errorifexists").parquet(path)
         self.written.append(spec.name)
         return self.warehouse.spark.read.schema(spec.schema).parquet(path)
 
+    def require(self, spec: TableSpec, column: str) -> None:
+        """From this set on, every version of ``spec`` declares and keeps ``column`` non-nullable."""
+        self.notes.setdefault("required", {}).setdefault(spec.name, []).append(column)
+
     def replace(self, spec: TableSpec, versions: list[int]) -> None:
         """From the commit on, this set's version of ``spec`` stands for these earlier ones too."""
         self.notes.setdefault("replaced", {})[spec.name] = sorted(versions)

@@ -55,3 +55,18 @@ def test_numbers_end_with_the_text(spark):
     assert [r[0] is None for r in df.select(comma_decimal("v")).collect()] == [True, False]
     cells = spark.createDataFrame([("5d",), (" 5.5 ",), ("1e3",), ("NaN",)], "v string")
     assert [r[0] for r in cells.select(cell_number("v")).collect()] == [None, 5.5, 1000.0, None]
+
+
+def test_case_folding_joins_and_separates_the_right_letters(spark):
+    same = [("GROẞ", "groß"), ("groß", "GROSS"), ("ΣΑΣ", "σας"), ("É", "é")]
+    apart = [("ıl", "il"), ("ı", "I"), ("É", "E")]
+    for pairs, equal in ((same, True), (apart, False)):
+        for a, b in pairs:
+            x, y = _one(spark, folded, [a, b])
+            assert (x == y) == equal, (a, b)
+
+
+def test_case_folding_agrees_with_unicode_for_all_letters(spark):
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()] + ["ẞ"]
+    found = dict(zip(letters, _one(spark, folded, letters)))
+    assert all((found[a] == found[b]) == (a.casefold() == b.casefold()) for a in letters for b in letters)

@@ -52,6 +52,7 @@ CASES = [
     (jobs.product_return_rates_job, products.PRODUCT_RETURN_RATES_SQL),
     (jobs.products_bought_together_job, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.product_history_job, products.PRODUCT_HISTORY_SQL),
+    (jobs.sales_by_product_version_job, products.SALES_BY_PRODUCT_VERSION_SQL),
 ]
 
 

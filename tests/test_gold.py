@@ -1,7 +1,9 @@
 """Dimensions, surrogate keys, calendar and facts."""
 
 import datetime as dt
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import CheckFailed
-from strata.plans import gold
+from strata.plans import gold, star
 from strata.plans.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, SILVER_SCHEMA
 from strata.sources.tables import Warehouse
 
@@ -131,3 +133,38 @@ def test_star_sample_with_gaps_in_ids(spark, scratch):
         writes.write(FACT_SALES, facts)
         writes.commit(step="facts")
     assert sorted(r.id_sales for r in star_join_sample(wh).collect()) == list(range(1000, 1030, 3))
+
+
+def declared_nullable(wh, spec, column):
+    """Whether the newest version's files allow NULL in a column."""
+    folder = f"{wh.table_path(spec)}/v={wh.committed_versions(spec)[-1]:08d}"
+    schemas = [pq.read_schema(f"{folder}/{name}") for name in os.listdir(folder) if name.endswith(".parquet")]
+    return any(s.field(column).nullable for s in schemas)
+
+
+def test_required_column_stays_required_after_the_next_load(spark, scratch):
+    wh = warehouse(spark, scratch)
+    gold.load_dimension(wh, "customer", silver(spark, [(1, "O1", "C-b", "Bea", None, "P1", "Cat", "apple")]))
+    assert declared_nullable(wh, DIM_CUSTOMER, "customer_name")
+    star.require_customer_name(wh)
+    assert not declared_nullable(wh, DIM_CUSTOMER, "customer_name")
+    again = Warehouse(spark, scratch)  # as a later run sees it
+    dim = gold.load_dimension(again, "customer", silver(spark, [(2, "O2", "C-c", "Cy", "S", "P1", "Cat", "apple")]))
+    assert len(again.committed_versions(DIM_CUSTOMER)) == 3
+    assert not declared_nullable(again, DIM_CUSTOMER, "customer_name")
+    assert declared_nullable(again, DIM_CUSTOMER, "segment")
+    assert sorted(r.customer_name for r in dim.collect()) == ["Bea", "Cy"]
+    with pytest.raises(Exception, match="required column customer_name"), again.begin() as writes:
+        writes.write(DIM_CUSTOMER, dim.withColumn("customer_name", F.lit(None).cast("string")))
+
+
+@pytest.mark.parametrize("name", [None, "x" * 256])
+def test_failing_migration_keeps_the_old_snapshot(spark, scratch, name):
+    wh = warehouse(spark, scratch)
+    with wh.begin() as writes:
+        writes.write(DIM_CUSTOMER, spark.createDataFrame(
+            [(1, "C-a", name, None)], "customer_id long, customer_id_origin string, customer_name string, segment string"))
+        writes.commit()
+    with pytest.raises(CheckFailed):
+        star.require_customer_name(wh)
+    assert len(wh.committed_versions(DIM_CUSTOMER)) == 1 and not wh.required_columns(DIM_CUSTOMER)
