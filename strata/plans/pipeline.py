@@ -186,7 +186,7 @@ def batch_failures(staged: DataFrame, members: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
-def _latest_members(per_batch: DataFrame, which: str) -> DataFrame:
+def latest_members(per_batch: DataFrame, which: str) -> DataFrame:
     """Each member's values from the latest batch holding it, with its first batch."""
     d = DIMENSIONS[which]
     attrs = F.struct(*d["attrs"])
@@ -196,16 +196,16 @@ def _latest_members(per_batch: DataFrame, which: str) -> DataFrame:
                          F.lit(1).alias("_variants"), F.lit(False).alias("_missing"))
 
 
-def _merge_dimension(warehouse: Warehouse, writes: WriteSet, which: str, per_batch: DataFrame) -> None:
+def merge_dimension(warehouse: Warehouse, writes: WriteSet, which: str, per_batch: DataFrame) -> None:
     d = DIMENSIONS[which]
-    plan = scd1_upsert(warehouse.read(d["spec"]), _latest_members(per_batch, which), d["surrogate"],
+    plan = scd1_upsert(warehouse.read(d["spec"]), latest_members(per_batch, which), d["surrogate"],
                        d["key"], d["attrs"], which, new_order=(FIRST_BATCH,))
     if not plan.is_noop:
         writes.write(d["spec"], plan.merged)
     plan.release()
 
 
-def _calendar_bounds(warehouse: Warehouse) -> tuple[dt.date, dt.date]:
+def calendar_bounds(warehouse: Warehouse) -> tuple[dt.date, dt.date]:
     row = warehouse.read(DIM_DATE).agg(F.min("date"), F.max("date")).first()
     return row[0], row[1]
 
@@ -237,7 +237,7 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, ba
         batch_silver(lines.where(in_group), returned).write.parquet(scratch)
         staged = warehouse.spark.read.parquet(scratch)
         members = {k: m.persist() for k, m in batch_members(staged).items()}
-        failures = batch_failures(staged, members, _calendar_bounds(warehouse))
+        failures = batch_failures(staged, members, calendar_bounds(warehouse))
         first_failed = failures.agg(F.min(BATCH)).first()[0]
         good = [b for b in batches if first_failed is None or b < first_failed]
         if good:
@@ -245,7 +245,7 @@ def load_batches(warehouse: Warehouse, lines: DataFrame, returned: DataFrame, ba
             writes.write(SILVER_ORDERS, rows.where(F.col(BATCH) == F.lit(good[-1]))
                          .select(*SILVER_SCHEMA.fieldNames()))
             with ThreadPoolExecutor(max_workers=3) as pool:
-                for merge in [pool.submit(_merge_dimension, warehouse, writes, which,
+                for merge in [pool.submit(merge_dimension, warehouse, writes, which,
                                           _before(members[which], first_failed))
                               for which in ("city", "customer", "product")]:
                     merge.result()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import operator
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,9 +67,9 @@ STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, log: str,
-                        checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Start merging streamed lines into the Silver change log at ``log``.
+def start_merge(spark: SparkSession, landing: str, returns: DataFrame, store: Callable[[DataFrame, int], None],
+                checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start a query that hands ``store`` the best line of every key each micro-batch touches.
 
     The state store provider named by the session is used; when it names none,
     this query uses RocksDB (the choice is recorded in the checkpoint, and the
@@ -77,7 +78,7 @@ def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, l
     """
     ids = returns.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     lines = landed_line_stream(spark, landing, files_per_batch).withColumn("_row", F.col("_metadata.row_index"))
-    writer = (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(_store_batch(log))
+    writer = (best_lines(lines, ids).writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if spark.conf.get(STATE_STORE_PROVIDER, None) is not None:
         return writer.start()
@@ -88,6 +89,12 @@ def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, l
         spark.conf.unset(STATE_STORE_PROVIDER)
 
 
+def start_silver_upsert(spark: SparkSession, landing: str, returns: DataFrame, log: str,
+                        checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start merging streamed lines into the Silver change log at ``log`` (see :func:`start_merge`)."""
+    return start_merge(spark, landing, returns, _store_batch(log), checkpoint, files_per_batch)
+
+
 def committed_batch(spark: SparkSession, checkpoint: str) -> int:
     """The last micro-batch id the query committed (-1 if none)."""
     done = [int(n) for n in files.list_names(spark, f"{checkpoint.rstrip('/')}/commits") if n.isdigit()]

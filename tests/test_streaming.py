@@ -3,11 +3,17 @@
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from strata.plans.schemas import FACT_SALES
+from strata.sources.tables import Warehouse
 from strata.streaming.bronze import LANDED_LINE_SCHEMA, ingest_bronze, start_bronze_ingest
 from strata.streaming.silver import compact_silver, current_silver, upsert_silver
 from strata.plans.silver import kept_lines, typed
+from strata.streaming.warehouse import WAREHOUSE_FACTS_SQL, upsert_warehouse
+from tests.compare import diff
 
 
 def land(spark, sf, folder, parts=4):
@@ -52,9 +58,6 @@ def test_silver_upsert_equals_batch_silver(spark, sf, scratch):
 
 
 def test_silver_upsert_resumes_and_stops_on_a_bad_line(spark, sf, scratch):
-    import pytest
-    from pyspark.errors import StreamingQueryException
-
     landing = os.path.join(scratch, "landing")
     lines = land(spark, sf, landing)
     returns = spark.read.parquet(os.path.join(sf, "order_returns_raw.parquet"))
@@ -84,3 +87,37 @@ def test_silver_upsert_resumes_and_stops_on_a_bad_line(spark, sf, scratch):
     with pytest.raises(StreamingQueryException):
         upsert_silver(spark, early, returns, log, ckpt, files_per_batch=1)
     assert multiset(current_silver(spark, log, ckpt)) == multiset(out)
+
+
+def test_warehouse_stream_restarts_and_replays(spark, sf, scratch):
+    landing, wh = os.path.join(scratch, "landing"), Warehouse(spark, os.path.join(scratch, "warehouse"))
+    lines = land(spark, sf, landing)
+    returns = spark.read.parquet(os.path.join(sf, "order_returns_raw.parquet"))
+    early, ckpt = os.path.join(scratch, "early"), os.path.join(scratch, "ckpt")
+    os.makedirs(early)
+    os.link(os.path.join(landing, "0.parquet"), os.path.join(early, "0.parquet"))
+    upsert_warehouse(wh, early, returns, ckpt)
+    ids = {(r.order_id, r.product_id): r.id_sales for r in wh.read(FACT_SALES).collect()}
+    # as if the stop came after the warehouse commit and before the stream's own: the batch is delivered again
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    for name in ("1.parquet", "2.parquet", "3.parquet"):
+        os.link(os.path.join(landing, name), os.path.join(early, name))
+    wh = Warehouse(spark, wh.root)
+    assert diff(upsert_warehouse(wh, early, returns, ckpt, files_per_batch=2), sf, WAREHOUSE_FACTS_SQL) == ""
+    facts = multiset(wh.read(FACT_SALES))
+    now = {(r.order_id, r.product_id): r.id_sales for r in wh.read(FACT_SALES).collect()}
+    assert ids.items() <= now.items() and sorted(now.values()) == list(range(1, len(now) + 1))
+    # a new stream over the same lines changes nothing
+    versions = wh.committed_versions(FACT_SALES)
+    upsert_warehouse(wh, early, returns, os.path.join(scratch, "anew"))
+    assert wh.committed_versions(FACT_SALES) == versions and multiset(wh.read(FACT_SALES)) == facts
+    # a made-up line with a date outside the calendar stops the stream without a trace
+    bad = lines.where("order_id is not null and product_id is not null").join(returns, "order_id", "left_anti").limit(1)
+    bad = bad.withColumns({"row_id": F.lit("99999999"), "ship_date": F.lit("1/1/2090")})
+    bad.select(*LANDED_LINE_SCHEMA.fieldNames()).coalesce(1).write.parquet(os.path.join(scratch, "bad"))
+    part = next(n for n in os.listdir(os.path.join(scratch, "bad")) if n.endswith(".parquet"))
+    os.link(os.path.join(scratch, "bad", part), os.path.join(early, "4.parquet"))
+    with pytest.raises(StreamingQueryException):
+        upsert_warehouse(wh, early, returns, ckpt)
+    assert multiset(Warehouse(spark, wh.root).read(FACT_SALES)) == facts
