@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 from strata.operators.quality import CheckFailed, too_long
 from strata.plans.schemas import (BRONZE_ORDERS, BRONZE_RETURNS, ORDER_FIELDS, RETURN_FIELDS,
                                     TEXT_LIMIT, _text)
-from strata.sources.delimited import quoted_line_breaks, read_delimited
+from strata.sources.delimited import read_delimited, read_splitting
 from strata.sources.tables import Warehouse
 
 
 def _read_landed(spark: SparkSession, folder: str, fields) -> DataFrame:
-    return read_delimited(spark, folder, _text(fields), header=True, strict=True,
-                          multiline=quoted_line_breaks(spark, folder), file_name_column="file_name")
+    return read_splitting(spark, folder, lambda files, multiline: read_delimited(
+        spark, files, _text(fields), header=True, strict=True, multiline=multiline, file_name_column="file_name"))
 
 
 def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ``;`` order files (UTF-8, header row, quoted fields) with their file name.
 
-    Files are split across tasks, unless a quoted field holds a line break: then
-    each file is read by one task. A blank line fails the read.
+    Files are split across tasks, but for those in which a quoted field holds a
+    line break: each of them is read by one task. A blank line fails the read.
     """
     return _read_landed(spark, folder, ORDER_FIELDS)
 

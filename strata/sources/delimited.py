@@ -8,7 +8,9 @@ read as text and converted with :mod:`strata.functions.convert`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ def _reader(spark: SparkSession, sep: str, header: bool, multiline: bool, quoted
     return reader
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: StructType, header: bool = True,
+def read_delimited(spark: SparkSession, folder: str | list[str], schema: StructType, header: bool = True,
                    sep: str = ";", strict: bool = True, multiline: bool = False,
                    quoted: bool = True, file_name_column: str | None = None) -> DataFrame:
     """Read delimited files positionally under ``schema``.
@@ -49,35 +51,54 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType, header:
     return df
 
 
-def quoted_line_breaks(spark: SparkSession, folder: str) -> bool:
-    """Whether a quoted field of the files holds a line break; fails on a blank line outside quotes.
+def files_with_line_breaks(spark: SparkSession, folder: str) -> set[str]:
+    """Paths of the files in which a quoted field holds a line break; fails on a blank line outside quotes.
 
     The CSV reader skips blank lines silently, so they are looked for here, in
     one pass over the lines. A line with an odd number of quotes opens or closes
-    a field that spans lines; only then are files with blank lines read whole.
+    a field that spans lines; only such files with blank lines are read whole.
     """
-    line = F.col("value")
+    line, file = F.col("value"), F.col("_metadata.file_path").alias("file")
     blank = F.trim(F.translate(line, "\t\r", "  ")) == ""
     odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
-    lines = spark.read.text(folder)
-    spans, blanks = lines.agg(F.coalesce(F.bool_or(odd), F.lit(False)), F.count_if(blank)).first()
-    if blanks:
-        found = lines.where(blank).select(F.col("_metadata.file_path").alias("file"))
-        if spans:
-            whole = spark.read.text(folder, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
-            outside = F.regexp_replace("value", '"[^"]*"', "q")
-            found = (whole.join(found.distinct(), "file", "left_semi")
-                     .where(outside.rlike(r"(^|\n)[ \t\r]*\n|\n[ \t\r]+\z")).select("file"))
-        if names := [r.file for r in found.distinct().limit(5).collect()]:
-            raise CheckFailed("blank line in delimited file", [{"file": n} for n in names])
-    return spans
+    found = (spark.read.text(folder).select(file, blank.alias("blank"), odd.alias("odd")).where("blank or odd")
+             .groupBy("file").agg(F.bool_or("blank").alias("blank"), F.bool_or("odd").alias("spans")).collect())
+    failed = [r.file for r in found if r.blank and not r.spans]
+    if unsure := [r.file for r in found if r.blank and r.spans]:
+        outside = F.regexp_replace("value", '"[^"]*"', "q")
+        whole = spark.read.text([_path(f) for f in unsure], wholetext=True)
+        failed += [r.file for r in whole.where(outside.rlike(r"(^|\n)[ \t\r]*\n|\n[ \t\r]+\z")).select(file).collect()]
+    if failed:
+        raise CheckFailed("blank line in delimited file", [{"file": f} for f in sorted(failed)[:5]])
+    return {_path(r.file) for r in found if r.spans}
+
+
+def _path(url: str) -> str:
+    """A file's path as readers take it; Spark reports it with escapes, and an empty host in two ways."""
+    return unquote(url).replace(":///", ":/", 1)
+
+
+def read_splitting(spark: SparkSession, folder: str, read: Callable[[str | list[str], bool], DataFrame]) -> DataFrame:
+    """``read(files, multiline)`` over a folder, with ``multiline`` only for the files that need it.
+
+    A file with a line break inside quotes is read by one task; the others are
+    split across tasks.
+    """
+    whole = files_with_line_breaks(spark, folder)
+    if not whole:
+        return read(folder, False)
+    split = [f for f in map(_path, spark.read.text(folder).inputFiles()) if f not in whole]
+    parts = [read(sorted(whole), True)] + ([read(split, False)] if split else [])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_named_columns(spark: SparkSession, folder: str, columns: Sequence[str],
                        sep: str = ";") -> DataFrame:
     """Headered files: keep ``columns`` by header name, every field read as text."""
-    df = _reader(spark, sep, header=True, multiline=True).option("mode", "FAILFAST").csv(folder)
-    return df.select(*columns)
+    def read(files: str | list[str], multiline: bool) -> DataFrame:
+        return _reader(spark, sep, header=True, multiline=multiline).option("mode", "FAILFAST").csv(files).select(*columns)
+
+    return read_splitting(spark, folder, read)
 
 
 def read_headerless(spark: SparkSession, folder: str, names: Sequence[str],

@@ -9,6 +9,7 @@ from strata.operators.quality import CheckFailed
 from strata.plans.bronze import read_landed_orders
 from strata.plans.schemas import ORDER_FIELDS
 from strata.plans.imports import birth_timestamps, customers_csv, customers_json, invoices_csv
+from strata.sources import delimited
 from strata.sources.sequences import fasta_records, genbank_records, sequence_library
 
 
@@ -173,3 +174,13 @@ def test_sequence_library_merges_formats(spark, tmp_path):
     found = sequence_library(spark, str(tmp_path / "fasta"), str(tmp_path / "genbank"))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         [("A.1", "ACGTAC", 6, 2), ("A.1", "TTT", 3, 1), ("B.1", "", 0, 1), (None, "", 0, 1)], key=str)
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, scratch):
+    # made-up lines; one file name needs escaping in a URL
+    write(scratch, "landed/a b.csv", 'x;y\n1;"two\nlines"\n2;q\n')
+    write(scratch, "landed/c.csv", 'x;y\n3;"a;b"\n4;""""\n')
+    whole = delimited.files_with_line_breaks(spark, f"{scratch}/landed")
+    assert [p.rsplit("/", 1)[1] for p in whole] == ["a b.csv"]
+    got = delimited.read_named_columns(spark, f"{scratch}/landed", ["y", "x"])
+    assert sorted(map(tuple, got.collect())) == [('"', "4"), ("a;b", "3"), ("q", "2"), ("two\nlines", "1")]
