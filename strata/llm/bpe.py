@@ -73,7 +73,7 @@ class TreeBpe:
         word follows, and is encoded as such.
         """
         parts, at = [], 0
-        for run in _LONG_SPACE.finditer(text):
+        for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
             end = run.end()
             if end < len(text) and not text.startswith(self._special, end):
                 end -= 1
