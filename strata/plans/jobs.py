@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dimensions import changed
 from strata.operators.quality import dependency_violations, require_empty
-from strata.plans import audits, documents, gold, payloads, products, star, workbooks
+from strata.plans import audits, documents, gold, masters, monthly, payloads, products, star, workbooks
 from strata.plans.schemas import FACT_SALES, ORDER_FIELDS, RETURN_FIELDS
 from strata.plans.pipeline import load_by_file
 from strata.plans.silver import (KEPT_LINES_SQL, check_silver, kept_lines, load_silver, silver_sql, typed,
@@ -357,6 +357,18 @@ def fact_sales_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_by_file(wh, raw_lines(spark, folder), raw_returns(spark, folder), corrections=True)
 
 
+def fact_sales_late_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales facts loaded month by month of landing, marked when their order's return arrives later."""
+    wh = scratch_warehouse(spark, "late-returns")
+    return (monthly.load_by_month(wh, raw_lines(spark, folder), raw_returns(spark, folder))
+            .select("order_id", "product_id", "sales", "loaded_month", "returned_month"))
+
+
+def sales_as_reported_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order month as known at the close of every landing month."""
+    return monthly.sales_as_reported(raw_lines(spark, folder), raw_returns(spark, folder))
+
+
 def by_file_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
     """All dimension members after the file-by-file load, with their surrogate keys."""
     wh = scratch_warehouse(spark, "by-file-dimensions")
@@ -368,6 +380,16 @@ def customer_identities_job(spark: SparkSession, folder: str) -> DataFrame:
     return documents.customer_identities(spark.read.parquet(f"{folder}/customer_docs.parquet"))
 
 
+def customer_master_job(spark: SparkSession, folder: str) -> DataFrame:
+    return masters.customer_master(scratch_warehouse(spark, "customer-master"), read_table(spark, folder, "customer_docs"),
+                                   read_table(spark, folder, "invoice_docs"))
+
+
+def invoice_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    return masters.invoice_ledger(scratch_warehouse(spark, "invoice-ledger"), read_table(spark, folder, "invoice_docs"),
+                                  read_table(spark, folder, "workbook_rows"))
+
+
 def star_join_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_join_sample(_warehouse_from_tables(spark, folder, "star-join"), 10)
 

@@ -119,5 +119,45 @@ SEQUENCES = TableSpec("silver.sequences", T.StructType([
     T.StructField("records", T.LongType(), False),
 ]), natural_key=("accession", "sequence"))
 
+# Sales loaded month by month: one row per change of a fact, and the lines that were refused.
+SALES_CHANGES = TableSpec("gold.sales_changes", T.StructType([
+    T.StructField("order_id", T.StringType(), False),
+    T.StructField("product_id", T.StringType(), False),
+    T.StructField(SOURCE_ROW, T.StringType(), False),
+    T.StructField("sales", MONEY, False),
+    T.StructField("loaded_month", T.StringType(), False),
+    T.StructField("returned_month", T.StringType(), True),
+    T.StructField("month", T.StringType(), False),
+]), mode="append", natural_key=("order_id", "product_id", "month"))
+LINES_SET_ASIDE = TableSpec("silver.lines_set_aside", _text(
+    ORDER_FIELDS, [T.StructField("file_name", T.StringType(), True), T.StructField("month", T.StringType(), True),
+                   T.StructField("problems", T.ArrayType(T.StringType()), True)]), mode="append")
+
+CUSTOMER_MASTER = TableSpec("gold.customer_master", T.StructType([
+    T.StructField("person_id", T.StringType(), False),
+    T.StructField("documents", T.LongType(), False),
+    T.StructField("customer_ids", T.ArrayType(T.LongType()), False),
+    T.StructField("nome", T.StringType(), True),
+    T.StructField("cognome", T.StringType(), True),
+    T.StructField("data_nascita", T.DateType(), True),
+    T.StructField("regione_residenza", T.StringType(), True),
+    T.StructField("indirizzo", _text(("via", "citta", "cap")), True),
+    T.StructField("telefoni", T.ArrayType(T.StringType()), False),
+    T.StructField("invoices", T.LongType(), False),
+    T.StructField("invoiced", T.DoubleType(), False),
+]), primary_key=("person_id",))
+
+INVOICE_LEDGER = TableSpec("gold.invoice_ledger", T.StructType([
+    T.StructField("numero_fattura", T.LongType(), False),
+    T.StructField("records", T.LongType(), False),
+    T.StructField("amounts", T.LongType(), False),
+    T.StructField("source", T.StringType(), False),
+    T.StructField("id_cliente", T.LongType(), True),
+    T.StructField("data_fattura", T.DateType(), True),
+    T.StructField("tipologia", T.StringType(), True),
+    T.StructField("importo", T.DoubleType(), True),
+    T.StructField("iva", T.LongType(), True),
+]), primary_key=("numero_fattura",))
+
 WAREHOUSE_TABLES = (BRONZE_ORDERS, BRONZE_RETURNS, SILVER_ORDERS, DIM_CITY, DIM_CUSTOMER,
                     DIM_PRODUCT, DIM_DATE, FACT_SALES)

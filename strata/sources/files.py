@@ -60,6 +60,14 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to ``target``, which must not exist yet; raises if it could not be moved."""
+    fs, source = _fs(spark, path)
+    _, destination = _fs(spark, target)
+    if fs.exists(destination) or not fs.rename(source, destination):
+        raise RuntimeError(f"could not move {path} to {target}")
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder the calling job created earlier in the same run."""
     fs, p = _fs(spark, path)

@@ -171,6 +171,15 @@ class WriteSet:
         self.written.append(spec.name)
         return self.warehouse.spark.read.schema(spec.schema).parquet(path)
 
+    def adopt(self, spec: TableSpec, path: str) -> None:
+        """Move ``path``, a folder of Parquet files written for ``spec``, into this set as its version.
+
+        Nothing is copied or checked again: the caller wrote the rows in the table's schema.
+        """
+        files.mkdirs(self.warehouse.spark, self.warehouse.table_path(spec))
+        files.rename(self.warehouse.spark, path, f"{self.warehouse.table_path(spec)}/{_version_name(self.number)}")
+        self.written.append(spec.name)
+
     def require(self, spec: TableSpec, column: str) -> None:
         """From this set on, every version of ``spec`` declares and keeps ``column`` non-nullable."""
         self.notes.setdefault("required", {}).setdefault(spec.name, []).append(column)
@@ -191,9 +200,6 @@ class WriteSet:
         payload = json.dumps({"tables": self.written, **self.notes, **meta}, sort_keys=True)
         base = f"{self.warehouse.root}/_commits"
         files.write_text(self.warehouse.spark, f"{base}/{self.number:08d}.tmp", payload)
-        fs, src = files._fs(self.warehouse.spark, f"{base}/{self.number:08d}.tmp")
-        _, dst = files._fs(self.warehouse.spark, f"{base}/{self.number:08d}")
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not commit write set {self.number}")
-        self.warehouse._commits = None
+        files.rename(self.warehouse.spark, f"{base}/{self.number:08d}.tmp", f"{base}/{self.number:08d}")
+        self.warehouse.commits()[self.number] = json.loads(payload)
         self.abort()
