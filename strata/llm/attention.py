@@ -9,7 +9,7 @@ probabilities still sum to one.
 
 Runs of two and three ids are counted over all training texts, in a table that
 grows with them and never travels whole: each group of texts receives the counts
-of the runs it contains.
+of those of its runs that other groups hold too, and counts the others itself.
 
 Texts are read in overlapping windows: every block of ids is scored once, seeing
 itself and the block before it. The attention weights (under a thousand numbers)
@@ -76,10 +76,14 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 class Runs:
     """How often the runs of ids in some texts occur in all training texts."""
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray, single: np.ndarray):
-        """``keys`` as by ``run_keys``, each once; ``single`` counts every id, the end last."""
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.n, self.single = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0), single
+    def __init__(self, keys: np.ndarray, n: np.ndarray, single: np.ndarray, texts: list[np.ndarray]):
+        """``keys`` as by ``run_keys``, each once; runs not among them occur in these training ``texts`` only.
+
+        ``single`` counts every id, the end last.
+        """
+        own, own_n = np.unique(np.concatenate(run_keys(texts, len(single) - 1)[2:]), return_counts=True)
+        keys, place = np.unique(np.append(keys, own), return_index=True)  # the first of equals: the common count
+        self.keys, self.n, self.single = np.append(keys, np.iinfo(np.int64).max), np.append(np.append(n, own_n)[place], 0), single
         self.alone = (single + 0.1) / (single + 0.1).sum()
 
     def _count(self, keys: np.ndarray) -> np.ndarray:
@@ -302,7 +306,8 @@ def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttent
 
     def learn(texts: pa.Table, runs: pa.Table) -> pa.Table:
         model.load(common)  # a task may have learnt from another part before
-        n = model.learn(_ids(texts["ids"], end), Runs(*_unpacked(runs), single))
+        ids = _ids(texts["ids"], end)
+        n = model.learn(ids, Runs(*_unpacked(runs), single, ids))
         flat = model.flat().astype(float)
         return pa.table({"place": np.arange(len(flat)), "total": flat * n, "n": np.full(len(flat), n)})
 
@@ -316,15 +321,28 @@ def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttent
     return model
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers with the first bytes of all of them first, and so on: bytes that are mostly 0 compress well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(counts[c].to_pylist()), np.int64) for c in ("keys", "n"))
+    """All keys, which are stored as differences, and their counts."""
+    none = np.zeros(0, np.int64)
+    return (np.concatenate([none, *[np.cumsum(_numbers(k)) for k in counts["keys"].to_pylist()]]),
+            np.concatenate([none, *map(_numbers, counts["n"].to_pylist())]))
 
 
 def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
     """How often the words and runs of ids of each part of ``texts`` occur in all training texts.
 
-    Returns part, kind (``word`` or ``run``), keys and n (64-bit integers, packed),
-    and, to be summed up, the occurrences and distinct keys in training texts. The
+    Returns part, kind (``word`` or ``run``), keys and n (packed), and, to be
+    summed up, the occurrences and distinct keys in training texts. Runs that
+    no other part holds are left out: their part can count them itself. The
     keys are dealt into as many ranges of hashes as there are parts, so that no
     task sees more of them as the corpus grows.
     """
@@ -342,10 +360,12 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
         rows = []
         for kind, keys, n in (("word", _word_hashes(known), np.fromiter(known.values(), np.int64, len(known))),
                               ("run", np.append(runs, new), np.append(n, np.zeros(len(new), np.int64)))):
+            order = np.argsort(keys, kind="stable")
+            keys, n = keys[order], n[order]
             share = ((keys * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)) % np.uint64(groups)
             order = np.argsort(share, kind="stable")
             cuts = np.searchsorted(share[order], np.arange(groups + 1))
-            rows += [(kind, k, keys[order[a:b]].tobytes(), n[order[a:b]].tobytes())
+            rows += [(kind, k, _packed(np.diff(keys[order[a:b]], prepend=0)), _packed(n[order[a:b]]))
                      for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pa.table([pa.repeat(table["part"][0], len(rows)), *map(pa.array, zip(*rows))],
                         names=["part", "kind", "share", "keys", "n"])
@@ -355,9 +375,12 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
         found, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, n, len(found)).astype(np.int64)
         cuts = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])[:-1]
+        sent = (np.bincount(place) > 1) & (sums > 0) | (table["kind"][0].as_py() == "word")
+        parts = [p[sent[p]] for p in np.split(place, cuts)]
         once = np.arange(table.num_rows) == 0
-        return pa.table({"part": table["part"], "kind": table["kind"], "keys": table["keys"],
-                         "n": pa.array([c.tobytes() for c in np.split(sums[place], cuts)], pa.binary()),
+        return pa.table({"part": table["part"], "kind": table["kind"],
+                         "keys": pa.array([_packed(np.diff(found[p], prepend=0)) for p in parts], pa.binary()),
+                         "n": pa.array([_packed(sums[p]) for p in parts], pa.binary()),
                          "total": once * sums.sum(), "distinct": once * np.count_nonzero(sums)})
 
     return (texts.groupBy("part").applyInArrow(ask, "part bigint, kind string, share bigint, keys binary, n binary")
@@ -365,7 +388,8 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
                 answer, "part bigint, kind string, keys binary, n binary, total bigint, distinct bigint"))
 
 
-def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000) -> DataFrame:
+def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000,
+          group_bytes: int = 16_000_000) -> DataFrame:
     """Model and word-count scores of every text, learnt from those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens and n_known (words and the end of the
@@ -374,7 +398,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     A-Z lower-cased text). NULL reads as empty: only the end is scored.
 
     Neither word counts nor those of runs ever travel whole: documents are dealt
-    into groups of about ``group_rows``, each group asks for the counts of its own
+    into groups of about ``group_rows``, or of ``group_bytes`` of text where they
+    are long; each group asks for the counts of its own
     distinct words and runs, and the answers meet the group's texts again. Texts
     are kept as ids, which stand for every byte of them.
     """
@@ -385,7 +410,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     tokens = [b""] * end
     for token, rank in ranks.items():
         tokens[rank] = token
-    groups = max(1, docs.count() // group_rows)
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, rows // group_rows, size // group_bytes)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"))
 
@@ -417,7 +443,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
         for words in split:
             at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             rows.append((len(words), np.count_nonzero(c[at]), logs[at].sum()))
-        runs = Runs(*_unpacked(counts.filter(pc.equal(counts["kind"], "run"))), single)
+        learnt = [t for t, out in zip(ids, texts["held_out"].to_pylist()) if not out]
+        runs = Runs(*_unpacked(counts.filter(pc.equal(counts["kind"], "run"))), single, learnt)
         own = np.concatenate([model.log10(ids[i:i + 32], runs) for i in range(0, len(ids), 32)])
         n, known, base = zip(*rows)
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),

@@ -147,8 +147,8 @@ def fitted(texts, n, rng):
     counts = np.zeros((n, attention.TOPICS))
     for k, ids in enumerate(texts):
         np.add.at(counts[:, k % attention.TOPICS], np.append(ids, n - 1), 1)
-    keys = np.concatenate(attention.run_keys(texts, n - 1)[2:])
-    runs = attention.Runs(*np.unique(keys, return_counts=True), counts.sum(1))
+    none = np.zeros(0, np.int64)
+    runs = attention.Runs(none, none, counts.sum(1), texts)
     return attention.MixtureAttention(counts, rng.integers(0, 3, n)), runs
 
 
@@ -166,6 +166,16 @@ def test_attention_is_a_distribution_and_causal(ranks):
     assert np.sum(first, 0) == pytest.approx([1, 1])
 
 
+def test_common_counts_go_before_those_of_a_group():
+    texts = [np.array([1, 2, 3, 1, 2, 3]), np.array([], int)]
+    keys = np.unique(np.concatenate(attention.run_keys(texts, 9)[2:]))
+    packed = attention._numbers(attention._packed(np.diff(keys, prepend=0)))
+    assert np.array_equal(np.cumsum(packed), keys) and len(attention._numbers(attention._packed(keys[:0]))) == 0
+    runs = attention.Runs(keys[:2], np.array([70, 80]), np.ones(10), texts)
+    own = attention.Runs(keys[:0], keys[:0], np.ones(10), texts)
+    assert runs._count(keys).tolist() == [70, 80, *own._count(keys[2:])] and own._count(keys).max() == 2
+
+
 def test_scores_know_what_follows_two_ids(spark, ranks):
     # made-up texts: each letter follows from the two before it, and from neither alone
     texts = []
@@ -189,8 +199,10 @@ def test_runs_are_counted_over_all_training_texts(spark):
     known = Counter(keys_of([t for k, t in enumerate(texts) if k % 5 != 2]))
     for part in range(4):
         own = table.filter(np.array(table["part"]) == part)
-        got = dict(zip(*[x.tolist() for x in attention._unpacked(own)]))
-        assert got == {key: known[key] for key in keys_of(texts[part::4])}
+        learnt = [t for k, t in enumerate(texts) if k % 4 == part and k % 5 != 2]
+        runs = attention.Runs(*attention._unpacked(own), np.ones(end + 1), learnt)
+        asked = keys_of(texts[part::4])
+        assert runs._count(np.array(asked)).tolist() == [known[key] for key in asked]
 
 
 def test_attention_learns_from_whole_texts():
