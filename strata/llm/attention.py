@@ -43,6 +43,7 @@ SEED_TEXTS = 2000     # texts that give the topics a start; all texts refine the
 PASSES = 5            # times that all texts are dealt to topics and the topics counted anew
 ROUNDS = 3
 TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
+MAX_BUCKETS = 50_000  # Spark takes up to 100,000
 _PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
@@ -86,10 +87,14 @@ class Runs:
         self.keys, self.n, self.single = np.append(keys, np.iinfo(np.int64).max), np.append(np.append(n, own_n)[place], 0), single
         self.alone = (single + 0.1) / (single + 0.1).sum()
 
-    def _count(self, keys: np.ndarray) -> np.ndarray:
-        found, place = np.unique(keys, return_inverse=True)
+    def _count(self, keys: np.ndarray, text: np.ndarray | int) -> np.ndarray:
+        """Count of every key; with the number of each key's ``text``, that text's own occurrences are left out."""
+        above = (len(self.single) + 1) ** 3  # greater than all keys
+        found, place, own = np.unique(text * above + keys, return_inverse=True, return_counts=True)
+        if np.ndim(text):
+            found %= above
         at = np.searchsorted(self.keys, found)
-        return np.where(self.keys[at] == found, self.n[at], 0)[place]
+        return (np.where(self.keys[at] == found, self.n[at], 0) - (own if np.ndim(text) else 0))[place]
 
     def chances(self, texts: list[np.ndarray], own: bool = True) -> np.ndarray:
         """Chance of every id and end after the last id, and after the last two.
@@ -98,17 +103,22 @@ class Runs:
         """
         end = len(self.single) - 1
         now, last, two, three = run_keys(texts, end)
-        n_last, n_two, n_three = self.single[last], self._count(two), self._count(three)
+        text = 0 if own else np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+        n_last, n_two, n_three = self.single[last], self._count(two, text), self._count(three, text)
         starts, whole = last == end, self.single[end]
         if not own:
-            text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts]) * (end + 2) ** 3  # above all keys
-            n_last = n_last - np.where(starts, 1, np.append(0, _repeats(text + now))[:-1])
-            n_two, n_three, whole = n_two - _repeats(text + two), n_three - _repeats(text + three), whole - 1
+            n_last = n_last - np.where(starts, 1, np.append(0, _repeats(text * (end + 1) + now))[:-1])
+            whole = whole - 1
         n_both = np.where(starts, whole, np.append(0, n_two)[:-1])
         after_one = (n_two + TRUST[0] * self.alone[now]) / (n_last + TRUST[0])
         return np.stack([after_one, (n_three + TRUST[1] * after_one) / (n_both + TRUST[1])], 1)
 
 
+def _turned(windows: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed and laid out anew, which the product needs to be fast."""
+    return np.ascontiguousarray(windows.transpose(0, 2, 1))
+
+
 class MixtureAttention:
     """The model: fixed id statistics and trained attention weights."""
 
@@ -145,18 +155,12 @@ class MixtureAttention:
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
 
-    def load(self, flat: np.ndarray, tabulate: bool = True) -> None:
-        """Set the weights; what they make of every id is tabulated unless they soon change again."""
+    def load(self, flat: np.ndarray) -> None:
         at = 0
         for name, shape in self.shapes.items():
             size = int(np.prod(shape))
             self.weights[name] = np.asarray(flat[at:at + size], "f4").reshape(shape)
             at += size
-        names = ("direct", "value", "query", "key") if tabulate else ()
-        self.tables = {k: self.facts @ self.weights[k] for k in names}
-
-    def _look(self, name: str, ids: np.ndarray) -> np.ndarray:
-        return self.tables[name].take(ids, 0) if self.tables else self.facts.take(ids, 0) @ self.weights[name]
 
     def windows(self, texts: list[np.ndarray], chances: np.ndarray) -> tuple[np.ndarray, ...]:
         """Inputs (two blocks), targets (one block), their chances after runs, and text number of every window."""
@@ -178,22 +182,28 @@ class MixtureAttention:
         return np.concatenate(before), aims, known, np.concatenate(owner)
 
     def _forward(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray):
-        now = seen[:, BLOCK:]
-        query, key, value = (self._look(k, i) for k, i in (("query", now), ("key", seen), ("value", seen)))
-        match = query @ key.transpose(0, 2, 1)
+        """Chance of every aim, and what the gradient needs.
+
+        Attention averages the facts of the ids seen, and the average is then
+        weighed: facts are fewer than the parts of the mixture. Their last one is
+        1 for every id and 0 for padding, so its sum is what the average divides by.
+        """
+        facts = self.facts.take(seen, 0)
+        now = facts[:, BLOCK:]
+        query, key = now @ self.weights["query"], facts @ self.weights["key"]
+        match = query @ _turned(key)
         match += self.weights["distance"][self._ahead]
         np.exp(np.clip(match, -30, 30, out=match), out=match)
         match *= self._causal
-        match *= (seen != self.pad)[:, None, :]
-        match /= match.sum(2, keepdims=True) + 1e-20
-        gate = match @ value
-        gate += self._look("direct", now)
+        mean = match @ facts
+        total = mean[..., -1:] + 1e-20
+        both = np.concatenate([now, mean / total], 2).reshape(-1, 2 * self.facts.shape[1])
+        gate = both @ np.vstack([self.weights["direct"], self.weights["value"]])
         np.exp(np.clip(gate, -30, 30, out=gate), out=gate)
-        gate /= gate.sum(2, keepdims=True)
-        joint = self.share.take(aims, 0)
-        joint[..., -2:] = after
-        joint *= gate
-        return query, key, value, match, gate, joint, joint.sum(2)
+        share = self.share.take(aims.ravel(), 0)
+        share[:, -2:] = after.reshape(-1, 2)
+        whole, joint = gate @ np.ones(_PARTS, "f4"), np.einsum("ij,ij->i", gate, share)
+        return facts, query, key, match, total, both, gate, share, whole, joint
 
     def log10(self, texts: list[np.ndarray], runs: Runs, at_once: int = 256) -> np.ndarray:
         """Log10 probability of every text, its end included."""
@@ -201,23 +211,27 @@ class MixtureAttention:
         total = np.zeros(len(texts))
         for i in range(0, len(seen), at_once):
             part = aims[i:i + at_once]
-            chance = self._forward(seen[i:i + at_once], part, after[i:i + at_once])[-1]
+            whole, joint = self._forward(seen[i:i + at_once], part, after[i:i + at_once])[-2:]
+            chance = (joint / whole).reshape(part.shape)
             logs = np.log10(np.where(part == self.pad, 1, np.maximum(chance, 1e-30)))
             total += np.bincount(owner[i:i + at_once], logs.sum(1, dtype=float), len(texts))
         return total
 
     def slopes(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss in all weights."""
-        query, key, value, match, gate, joint, chance = self._forward(seen, aims, after)
-        real = aims != self.pad
-        d_gate = (gate - joint / np.maximum(chance, 1e-30)[..., None]) * (real / real.sum())[..., None].astype("f4")
-        d_match = d_gate @ value.transpose(0, 2, 1)
-        d_match = match * (d_match - (match * d_match).sum(2, keepdims=True))
-        known, now = self.facts[seen], self.facts[seen[:, BLOCK:]]
-        by = lambda facts, d: np.tensordot(facts, d, ((0, 1), (0, 1)))
-        parts = [by(now, d_gate), by(known, match.transpose(0, 2, 1) @ d_gate), by(now, d_match @ key),
-                 by(known, d_match.transpose(0, 2, 1) @ query),
-                 np.bincount(self._ahead.ravel(), (d_match.sum(0) * self._causal).ravel(), 2 * BLOCK)]
+        facts, query, key, match, total, both, gate, share, whole, joint = self._forward(seen, aims, after)
+        n, flat = facts.shape[2], facts.reshape(-1, facts.shape[2])
+        real = (aims != self.pad).ravel()
+        weight = (real / real.sum()).astype("f4")
+        share *= (-weight / np.maximum(joint, 1e-30))[:, None]
+        share += (weight / whole)[:, None]
+        d_gate = np.multiply(gate, share, out=gate)
+        d_mean = d_gate @ self.weights["value"].T
+        d_mean[:, -1] -= np.einsum("ij,ij->i", d_mean, both[:, n:])
+        match *= (d_mean.reshape(len(seen), BLOCK, n) / total) @ _turned(facts)
+        d_query, d_key = match @ key, match.transpose(0, 2, 1) @ query
+        parts = [both.T @ d_gate, both[:, :n].T @ d_query.reshape(-1, HEAD), flat.T @ d_key.reshape(-1, HEAD),
+                 np.bincount(self._ahead.ravel(), (match.sum(0) * self._causal).ravel(), 2 * BLOCK)]
         return np.concatenate([p.ravel() for p in parts])
 
     def learn(self, texts: list[np.ndarray], runs: Runs, rate: float = 0.02, at_once: int = 256) -> int:
@@ -232,14 +246,26 @@ class MixtureAttention:
                 g, step, n = self.slopes(seen[part], aims[part], after[part]), step + 1, n + len(part)
                 m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
                 flat -= rate / (1 + step / 100) ** 0.5 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
-                self.load(flat, tabulate=False)
-        self.load(flat)
+                self.load(flat)
         return n
 
 
-def choose_topics(texts: list[np.ndarray], steps: int = 20) -> np.ndarray:
-    """Log-probabilities of folded ids by topic, from a mixture fitted to some texts."""
-    bags = np.array([np.bincount(t % _FOLDED, minlength=_FOLDED) for t in texts], float).reshape(-1, _FOLDED)
+def seed_bags(texts: DataFrame, end: int) -> np.ndarray:
+    """Counts of the folded ids of about ``SEED_TEXTS`` texts, chosen by hash; whole texts stay in the tasks."""
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = [np.bincount(t % _FOLDED, minlength=_FOLDED).astype("<u4").tobytes() for t in _ids(batch["ids"], end)]
+            yield pa.RecordBatch.from_arrays([batch["place"], pa.array(bags, pa.binary())], names=["place", "bag"])
+
+    share = min(1, SEED_TEXTS / max(1, texts.count()))
+    some = texts.select(F.xxhash64("ids").alias("place"), "ids").where(F.col("place") < F.lit(int((2 * share - 1) * (2 ** 63 - 1))))
+    # the limit binds only where many rows hold the same text
+    bags = some.mapInArrow(fold, "place bigint, bag binary").orderBy("place").limit(2 * SEED_TEXTS).toArrow()
+    return np.array([np.frombuffer(x, "<u4") for x in bags["bag"].to_pylist()], float).reshape(-1, _FOLDED)
+
+
+def choose_topics(bags: np.ndarray, steps: int = 20) -> np.ndarray:
+    """Log-probabilities of folded ids by topic, from a mixture fitted to the counts of some texts."""
     rng = np.random.default_rng(0)
     belongs = rng.dirichlet(np.ones(TOPICS) * 0.1, len(bags))
     for _ in range(steps):
@@ -299,8 +325,7 @@ def refine_topics(texts: DataFrame, topics: np.ndarray) -> np.ndarray:
 def train(texts: DataFrame, runs: DataFrame, kinds: np.ndarray) -> MixtureAttention:
     """Fit the model to the whole of all ``texts`` (part, ids), with the counts of each part's ``runs``."""
     end = len(kinds) - 1
-    some = texts.select("ids").orderBy(F.xxhash64("ids")).limit(SEED_TEXTS).toArrow()
-    topics = choose_topics(_ids(some["ids"], end))[np.arange(end + 1) % _FOLDED]
+    topics = choose_topics(seed_bags(texts, end))[np.arange(end + 1) % _FOLDED]
     counts = refine_topics(texts, topics)
     model, single = MixtureAttention(counts, kinds), counts.sum(1)
 
@@ -388,8 +413,20 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
                 answer, "part bigint, kind string, keys binary, n binary, total bigint, distinct bigint"))
 
 
-def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 4000,
-          group_bytes: int = 16_000_000) -> DataFrame:
+def by_part(table: DataFrame, name: str, groups: int) -> DataFrame:
+    """``table`` written in buckets by ``part``: each later step on the groups reads them without a shuffle."""
+    spark, buckets = table.sparkSession, min(groups, MAX_BUCKETS)
+    path = scratch_path(spark, name)
+    entry = "strata_" + path.rsplit("/", 1)[1].replace("-", "_")
+    (table.repartition(buckets, "part").write.option("compression", "zstd").option("path", path)
+     .bucketBy(buckets, "part").sortBy("part").saveAsTable(entry, format="parquet"))
+    written = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")  # the catalog's entry only: the files stay, and ``written`` knows them
+    return written
+
+
+def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int = 2000,
+          group_bytes: int = 6_000_000) -> DataFrame:
     """Model and word-count scores of every text, learnt from those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens and n_known (words and the end of the
@@ -401,7 +438,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     into groups of about ``group_rows``, or of ``group_bytes`` of text where they
     are long; each group asks for the counts of its own
     distinct words and runs, and the answers meet the group's texts again. Texts
-    are kept as ids, which stand for every byte of them.
+    are kept as ids, which stand for every byte of them. Rows are dealt by their
+    place in the table, so repeated rows spread over the groups.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -413,20 +451,18 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     groups = max(1, rows // group_rows, size // group_bytes)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"),
-                       F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"))
+                       F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("part"))
 
     def start():
         bpe = TreeBpe(ranks, pattern=PATTERN)
         return lambda texts: [[bpe.encode(_lowered(t).decode()).astype(np.min_scalar_type(end)).tobytes() for t in texts]]
 
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        table.write.option("compression", "zstd").parquet(path)
-        return spark.read.parquet(path)
-
-    texts = kept(add_columns(docs, "text", T.StructType([T.StructField("text", T.BinaryType())]), start)
-                 .withColumnRenamed("text", "ids"), "text-ids")
-    counted = kept(count_keys(texts, tokens, groups), "key-counts")
+    # written before the shuffle: a task that runs again must not deal its rows anew
+    path = scratch_path(spark, "text-ids")
+    (add_columns(docs, "text", T.StructType([T.StructField("text", T.BinaryType())]), start)
+     .withColumnRenamed("text", "ids").write.option("compression", "zstd").parquet(path))
+    texts = by_part(spark.read.parquet(path), "grouped-ids", groups)
+    counted = by_part(count_keys(texts, tokens, groups), "key-counts", groups)
     total, distinct = counted.where("kind = 'word'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
     model = train(texts.where(~F.col("held_out")).select("part", "ids"),
                   counted.where("kind = 'run'").select("part", "keys", "n"), kinds_of(ranks, end))

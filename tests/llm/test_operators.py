@@ -159,7 +159,10 @@ def test_attention_is_a_distribution_and_causal(ranks):
     model, runs = fitted(texts, n, rng)
     after = [model.log10([np.array([*start, x])], runs)[0] for x in range(n - 1)]
     with_end = model.log10([np.array(start)], runs)[0]
-    chances = lambda ids: model._forward(*model.windows([np.array(ids)], runs.chances([np.array(ids)]))[:3])[-1][0]
+    def chances(ids):
+        whole, joint = model._forward(*model.windows([np.array(ids)], runs.chances([np.array(ids)]))[:3])[-2:]
+        return joint / whole
+
     every = [chances([*start, x])[3] for x in range(n - 1)]
     assert sum(every) + 10 ** with_end / np.prod(chances([*start, 1])[:3]) == pytest.approx(1, rel=1e-3) and max(after) < 0
     first = [runs.chances([np.array([x])])[0] for x in range(n - 1)] + [runs.chances([np.array([], int)])[0]]
@@ -173,7 +176,7 @@ def test_common_counts_go_before_those_of_a_group():
     assert np.array_equal(np.cumsum(packed), keys) and len(attention._numbers(attention._packed(keys[:0]))) == 0
     runs = attention.Runs(keys[:2], np.array([70, 80]), np.ones(10), texts)
     own = attention.Runs(keys[:0], keys[:0], np.ones(10), texts)
-    assert runs._count(keys).tolist() == [70, 80, *own._count(keys[2:])] and own._count(keys).max() == 2
+    assert runs._count(keys, 0).tolist() == [70, 80, *own._count(keys[2:], 0)] and own._count(keys, 0).max() == 2
 
 
 def test_scores_know_what_follows_two_ids(spark, ranks):
@@ -202,7 +205,7 @@ def test_runs_are_counted_over_all_training_texts(spark):
         learnt = [t for k, t in enumerate(texts) if k % 4 == part and k % 5 != 2]
         runs = attention.Runs(*attention._unpacked(own), np.ones(end + 1), learnt)
         asked = keys_of(texts[part::4])
-        assert runs._count(np.array(asked)).tolist() == [known[key] for key in asked]
+        assert runs._count(np.array(asked), 0).tolist() == [known[key] for key in asked]
 
 
 def test_attention_learns_from_whole_texts():
