@@ -4,10 +4,10 @@ A line's key is the line without white space at its ends, A-Z lower-cased. Keys
 travel as 128-bit hashes with their document and position, never as text:
 
 1. rows (key, document, position) are range-partitioned on key and document and
-   sorted, so one pass over a partition sees each document's first occurrence
+   sorted, so one pass over a partition marks each document's first occurrence
    of a key; a line shared by a third of all documents spans many partitions;
-2. per key, the number of documents and the first occurrence are summed from
-   those passes, one row per key and partition;
+2. per key, the first occurrences are counted and the earliest is found, in one
+   row per key and partition before the shuffle;
 3. positions of dropped lines are packed into 64-line words per document. A
    bitmap ends at its last dropped line; documents that lose nothing have none.
 
@@ -16,7 +16,7 @@ Only :func:`apply_bitmaps` touches text again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.text import SPACES, ascii_lower, digest, let, text_of
@@ -45,27 +45,21 @@ def drop_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
     lines = (docs.select("doc_id", _document_key().alias("document"), F.posexplode(keys).alias("position", "line"))
              .where(F.length("line") >= max(1, min_chars))
              .select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("key"), "document", "doc_id", "position"))
-    laid_out = (lines.repartitionByRange(shuffle_partitions(docs.sparkSession), "key", "document")
-                .sortWithinPartitions("key", "document", "position"))
-    # repeated rows share a document key, so each position comes once per row
-    found = (laid_out.groupBy("key", "document")
-             .agg(F.first("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"),
-                  F.sort_array(F.collect_set("position")).alias("positions"))
-             .withColumn("rows", (F.col("n") / F.size("positions")).cast("long")).drop("n")
+    # the layout serves the window as it is: rows stream by, and those at a document's first position rank first
+    # (repeated rows share a document key, and each has its own)
+    found = (lines.repartitionByRange(shuffle_partitions(docs.sparkSession), "key", "document")
+             .sortWithinPartitions("key", "document", "position")
+             .withColumn("first", F.rank().over(Window.partitionBy("key", "document").orderBy("position")) == 1)
              .checkpoint())
-    here = F.struct("doc_id", "document")
-    shared = (found.groupBy(F.col("key").alias("shared_key"))
-              .agg(F.sum("rows").alias("documents"), F.min(here).alias("first"))
+    shared = (found.where("first").groupBy(F.col("key").alias("shared_key"))
+              .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "document")).alias("earliest"))
               .where(F.col("documents") >= min_documents)
               .hint("rebalance"))  # off the aggregation's layout, so that the join may split a hot key's rows
     gone = found.join(shared, F.col("key") == F.col("shared_key"))
     if keep_first:
-        gone = gone.withColumn("positions", F.when(
-            F.col("first.document") == F.col("document"), F.slice("positions", F.lit(2), F.size("positions")))
-            .otherwise(F.col("positions")))
+        gone = gone.where(~(F.col("first") & (F.col("earliest.document") == F.col("document"))))
     position = F.col("position")
-    words = (gone.select("document", F.explode("positions").alias("position"))
-             .groupBy("document", F.floor(position / 64).cast("int").alias("word"))
+    words = (gone.groupBy("document", F.floor(position / 64).cast("int").alias("word"))
              .agg(F.bit_or(_bit(position)).alias("bits")))
     packed = words.groupBy("document").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"), F.max("word").alias("last"))
