@@ -20,20 +20,22 @@ Every training text takes part in one round.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.bpe import TreeBpe, read_vocabulary
 from strata.llm.text import add_columns
 from strata.session import scratch_path, ship_package
+from strata.sources import files
 
 BLOCK = 16            # ids scored per window; the block before is context
 TOPICS = 8
@@ -44,6 +46,7 @@ PASSES = 5            # times that all texts are dealt to topics and the topics
 ROUNDS = 3
 TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
 MAX_BUCKETS = 50_000  # Spark takes up to 100,000
+AT_ONCE = 128         # windows worked on together: their numbers fit the processor's cache
 _PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
@@ -70,8 +73,8 @@ def run_keys(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
     """How often each key occurs among ``keys``."""
-    _, place, n = np.unique(keys, return_inverse=True, return_counts=True)
-    return n[place]
+    place, _ = pd.factorize(keys)
+    return np.bincount(place)[place]
 
 
 class Runs:
@@ -86,15 +89,14 @@ class Runs:
         keys, place = np.unique(np.append(keys, own), return_index=True)  # the first of equals: the common count
         self.keys, self.n, self.single = np.append(keys, np.iinfo(np.int64).max), np.append(np.append(n, own_n)[place], 0), single
         self.alone = (single + 0.1) / (single + 0.1).sum()
+        self._places = pd.Index(self.keys)
 
     def _count(self, keys: np.ndarray, text: np.ndarray | int) -> np.ndarray:
         """Count of every key; with the number of each key's ``text``, that text's own occurrences are left out."""
         above = (len(self.single) + 1) ** 3  # greater than all keys
-        found, place, own = np.unique(text * above + keys, return_inverse=True, return_counts=True)
-        if np.ndim(text):
-            found %= above
-        at = np.searchsorted(self.keys, found)
-        return (np.where(self.keys[at] == found, self.n[at], 0) - (own if np.ndim(text) else 0))[place]
+        place, found = pd.factorize(text * above + keys)
+        at = self._places.get_indexer(found % above if np.ndim(text) else found)  # -1, the last: not counted
+        return (self.n[at] - (np.bincount(place) if np.ndim(text) else 0))[place]
 
     def chances(self, texts: list[np.ndarray], own: bool = True) -> np.ndarray:
         """Chance of every id and end after the last id, and after the last two.
@@ -205,7 +207,7 @@ class MixtureAttention:
         whole, joint = gate @ np.ones(_PARTS, "f4"), np.einsum("ij,ij->i", gate, share)
         return facts, query, key, match, total, both, gate, share, whole, joint
 
-    def log10(self, texts: list[np.ndarray], runs: Runs, at_once: int = 256) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], runs: Runs, at_once: int = AT_ONCE) -> np.ndarray:
         """Log10 probability of every text, its end included."""
         seen, aims, after, owner = self.windows(texts, runs.chances(texts))
         total = np.zeros(len(texts))
@@ -219,10 +221,14 @@ class MixtureAttention:
 
     def slopes(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss in all weights."""
+        n = np.count_nonzero(aims != self.pad)
+        return sum(self._slopes(*[x[i:i + AT_ONCE] for x in (seen, aims, after)], n) for i in range(0, len(seen), AT_ONCE))
+
+    def _slopes(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray, of: int) -> np.ndarray:
+        """What these windows add to the gradient of the mean loss over ``of`` ids."""
         facts, query, key, match, total, both, gate, share, whole, joint = self._forward(seen, aims, after)
         n, flat = facts.shape[2], facts.reshape(-1, facts.shape[2])
-        real = (aims != self.pad).ravel()
-        weight = (real / real.sum()).astype("f4")
+        weight = ((aims != self.pad).ravel() / of).astype("f4")
         share *= (-weight / np.maximum(joint, 1e-30))[:, None]
         share += (weight / whole)[:, None]
         d_gate = np.multiply(gate, share, out=gate)
@@ -286,6 +292,22 @@ def _word_hashes(words: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in words]), np.int64)
 
 
+def split_words(texts: list[np.ndarray], tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """All words of the texts and their ends: the number of each, the text it is in, and the distinct words by number.
+
+    Words are parted by ASCII white space. The end of a text is the empty word.
+    """
+    starts = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+    ids = pa.array(np.concatenate([np.zeros(0, np.int64), *texts]).astype(np.int64))
+    spelt = pc.binary_join(pa.ListArray.from_arrays(starts, tokens.take(ids)), b"").cast(pa.string())
+    split = pc.ascii_split_whitespace(spelt)
+    words, owner = split.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    real = pc.not_equal(words, "")  # white space at either end leaves an empty piece
+    found = pa.concat_arrays([words.filter(real), pa.repeat("", len(texts))]).dictionary_encode()
+    return (found.indices.to_numpy(), np.append(owner[real.to_numpy(zero_copy_only=False)], np.arange(len(texts))),
+            found.dictionary.cast(pa.binary()).to_pylist())
+
+
 def _ids(column: pa.ChunkedArray | pa.Array, end: int) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), np.min_scalar_type(end)) for x in column]
 
@@ -362,32 +384,43 @@ def _unpacked(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([none, *map(_numbers, counts["n"].to_pylist())]))
 
 
+def _word_share(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """Which of as many equal ranges of hashes each is in: in the order of the ranges, words are in that of their hashes."""
+    return ((hashes >> 32) + 2 ** 31) * groups >> 32
+
+
+def _run_share(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Neighbouring keys share a range of hashes, so that their differences stay small; no neighbourhood holds many."""
+    mixed = ((keys >> 14) * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)
+    return (mixed % np.uint64(groups)).astype(np.int64)
+
+
 def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
     """How often the words and runs of ids of each part of ``texts`` occur in all training texts.
 
     Returns part, kind (``word`` or ``run``), keys and n (packed), and, to be
     summed up, the occurrences and distinct keys in training texts. Runs that
-    no other part holds are left out: their part can count them itself. The
+    no other part holds are left out: their part can count them itself. Of words,
+    only the first key is returned: their part knows the others (:func:`word_counts`). The
     keys are dealt into as many ranges of hashes as there are parts, so that no
     task sees more of them as the corpus grows.
     """
-    end = len(tokens)
+    end, spelt = len(tokens), pa.array(tokens, pa.binary())
 
     def ask(table: pa.Table) -> pa.Table:
-        known, others, ids = Counter(), set(), ([], [])
-        for text, out in zip(_ids(table["ids"], end), table["held_out"].to_pylist()):
-            (others if out else known).update((*b"".join(map(tokens.__getitem__, text.tolist())).split(), b""))  # empty: the end
-            ids[bool(out)].append(text)
-        for word in others:
-            known.setdefault(word, 0)
+        texts, ids = _ids(table["ids"], end), ([], [])
+        learnt = np.array([not out for out in table["held_out"].to_pylist()])
+        for text, known in zip(texts, learnt):
+            ids[0 if known else 1].append(text)
+        place, owner, words = split_words(texts, spelt)
         runs, n = np.unique(np.concatenate(run_keys(ids[0], end)[2:]), return_counts=True)
         new = np.setdiff1d(np.concatenate(run_keys(ids[1], end)[2:]), runs)
         rows = []
-        for kind, keys, n in (("word", _word_hashes(known), np.fromiter(known.values(), np.int64, len(known))),
-                              ("run", np.append(runs, new), np.append(n, np.zeros(len(new), np.int64)))):
+        for kind, share_of, keys, n in (("word", _word_share, _word_hashes(words), np.bincount(place[learnt[owner]], minlength=len(words))),
+                                        ("run", _run_share, np.append(runs, new), np.append(n, np.zeros(len(new), np.int64)))):
             order = np.argsort(keys, kind="stable")
             keys, n = keys[order], n[order]
-            share = ((keys * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(32)) % np.uint64(groups)
+            share = share_of(keys, groups)
             order = np.argsort(share, kind="stable")
             cuts = np.searchsorted(share[order], np.arange(groups + 1))
             rows += [(kind, k, _packed(np.diff(keys[order[a:b]], prepend=0)), _packed(n[order[a:b]]))
@@ -400,11 +433,13 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
         found, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, n, len(found)).astype(np.int64)
         cuts = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])[:-1]
-        sent = (np.bincount(place) > 1) & (sums > 0) | (table["kind"][0].as_py() == "word")
-        parts = [p[sent[p]] for p in np.split(place, cuts)]
+        parts, words = np.split(place, cuts), table["kind"][0].as_py() == "word"
+        if not words:
+            sent = (np.bincount(place) > 1) & (sums > 0)
+            parts = [p[sent[p]] for p in parts]
         once = np.arange(table.num_rows) == 0
         return pa.table({"part": table["part"], "kind": table["kind"],
-                         "keys": pa.array([_packed(np.diff(found[p], prepend=0)) for p in parts], pa.binary()),
+                         "keys": pa.array([_packed(np.diff(found[p[:1] if words else p], prepend=0)) for p in parts], pa.binary()),
                          "n": pa.array([_packed(sums[p]) for p in parts], pa.binary()),
                          "total": once * sums.sum(), "distinct": once * np.count_nonzero(sums)})
 
@@ -413,6 +448,27 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
                 answer, "part bigint, kind string, keys binary, n binary, total bigint, distinct bigint"))
 
 
+def word_counts(counts: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    """How often each of a part's words, given by hash, occurs, from the part's rows of :func:`count_keys`."""
+    rows = counts.filter(pc.equal(counts["kind"], "word"))
+    first = np.concatenate([_numbers(k) for k in rows["keys"].to_pylist()])
+    n = np.empty(len(hashes), np.int64)
+    n[np.argsort(hashes)] = np.concatenate([_numbers(c) for c in rows.take(np.argsort(first))["n"].to_pylist()])
+    return n
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go when the query that made them ends, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def by_part(table: DataFrame, name: str, groups: int) -> DataFrame:
     """``table`` written in buckets by ``part``: each later step on the groups reads them without a shuffle."""
     spark, buckets = table.sparkSession, min(groups, MAX_BUCKETS)
@@ -459,30 +515,26 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
 
     # written before the shuffle: a task that runs again must not deal its rows anew
     path = scratch_path(spark, "text-ids")
-    (add_columns(docs, "text", T.StructType([T.StructField("text", T.BinaryType())]), start)
-     .withColumnRenamed("text", "ids").write.option("compression", "zstd").parquet(path))
-    texts = by_part(spark.read.parquet(path), "grouped-ids", groups)
-    counted = by_part(count_keys(texts, tokens, groups), "key-counts", groups)
-    total, distinct = counted.where("kind = 'word'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
-    model = train(texts.where(~F.col("held_out")).select("part", "ids"),
-                  counted.where("kind = 'run'").select("part", "keys", "n"), kinds_of(ranks, end))
-    single = model.counts.sum(1)
+    with dropping_shuffles(spark):
+        (add_columns(docs, "text", T.StructType([T.StructField("text", T.BinaryType())]), start)
+         .withColumnRenamed("text", "ids").write.option("compression", "zstd").parquet(path))
+        texts = by_part(spark.read.parquet(path), "grouped-ids", groups)
+        files.remove_tree(spark, path)
+        counted = by_part(count_keys(texts, tokens, groups), "key-counts", groups)
+        total, distinct = counted.where("kind = 'word'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
+        model = train(texts.where(~F.col("held_out")).select("part", "ids"),
+                      counted.where("kind = 'run'").select("part", "keys", "n"), kinds_of(ranks, end))
+    single, spelt = model.counts.sum(1), pa.array(tokens, pa.binary())
 
     def scores(texts: pa.Table, counts: pa.Table) -> pa.Table:
         ids = _ids(texts["ids"], end)
-        split = [(*b"".join(map(tokens.__getitem__, t.tolist())).split(), b"") for t in ids]
-        place = {word: k for k, word in enumerate(set().union(*split))}
-        keys, c = _unpacked(counts.filter(pc.equal(counts["kind"], "word")))
-        order = np.argsort(keys)
-        c = c[order][np.searchsorted(keys[order], _word_hashes(place))]
-        logs, rows = np.log10((c + 1) / (total + distinct + 1)), []
-        for words in split:
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            rows.append((len(words), np.count_nonzero(c[at]), logs[at].sum()))
+        place, owner, words = split_words(ids, spelt)
+        c = word_counts(counts, _word_hashes(words))
+        logs = np.log10((c + 1) / (total + distinct + 1))
+        n, known, base = np.bincount(owner), np.bincount(owner[c[place] > 0], minlength=len(ids)), np.bincount(owner, logs[place])
         learnt = [t for t, out in zip(ids, texts["held_out"].to_pylist()) if not out]
         runs = Runs(*_unpacked(counts.filter(pc.equal(counts["kind"], "run"))), single, learnt)
         own = np.concatenate([model.log10(ids[i:i + 32], runs) for i in range(0, len(ids), 32)])
-        n, known, base = zip(*rows)
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.repeat(pa.scalar(total, pa.int64()), len(n)),
                          "base_score": pa.array(base, pa.float64()), "score": pa.array(own, pa.float64())})

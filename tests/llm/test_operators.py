@@ -7,14 +7,17 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
 from strata.llm import attention, bpe, chat, exact, hosts, lines, packing, quality, secrets, simhash
+from strata.session import checkpoint_dir
 
 DOCS = "doc_id bigint, text string, source string, kept string, fingerprint string"
 LONG = " ".join(f"w{i % 977}" for i in range(30000))
@@ -208,6 +211,27 @@ def test_runs_are_counted_over_all_training_texts(spark):
         assert runs._count(np.array(asked), 0).tolist() == [known[key] for key in asked]
 
 
+def test_words_are_parted_by_ascii_space_only(ranks):
+    spelt = [b" ", b"a", b"\n\x0b\x0c\r\t", "\u00a0".encode(), b" b", b"\x1c"]
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(0, len(spelt), n % 9) for n in range(60)]
+    place, owner, found = attention.split_words(texts, pa.array(spelt, pa.binary()))
+    for k, text in enumerate(texts):
+        assert sorted(found[p] for p in place[owner == k]) == sorted([b"", *b"".join(spelt[i] for i in text).split()])
+
+
+def test_scores_leave_little_on_disk(spark, ranks, tmp_path):
+    # made-up texts without a common word
+    rows = spark.range(200).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[
+        F.sha2((F.col("id") * 50 + k).cast("string"), 256) for k in range(50)]).alias("text"))
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    attention.score(rows, F.col("doc_id") % 5 == 2, ranks, group_rows=50)
+    new = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert {"grouped-ids", "key-counts"} <= new and "text-ids" not in new
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_attention_learns_from_whole_texts():
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, 50, n) for n in (0, 15, 16, 5000)]
