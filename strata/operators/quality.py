@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,24 +141,40 @@ def quantiles_by_group(df: DataFrame, group: str, measures: Mapping[str, Column]
         F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in quantiles.items()])
 
 
+ALIKE_ROWS = 2000  # rows looked at per column for two that agree in more
+
+
+def _alike(members: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    """A few rows for every column, as many as possible with the same value there."""
+    as_text = [F.col(c).cast("string").alias(c) for c in columns]  # pandas would round whole numbers beside a NULL
+    return pd.concat([members.orderBy(F.xxhash64(c)).limit(ALIKE_ROWS).select(*as_text).toPandas()
+                      for c in columns]).drop_duplicates()
+
+
+def _repeats(members: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether two rows agree in ``columns``. Hashes travel instead of values; those found twice are looked up."""
+    place = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+    twice = [r[0] for r in duplicate_keys(members.select(place.alias("_place")), ["_place"], "_rows").limit(100).collect()]
+    if not twice:
+        return False
+    return not (duplicate_keys(members.where(place.isin(twice)), columns, "_rows").isEmpty()
+                and duplicate_keys(members, columns, "_rows").isEmpty())  # different values may share a hash
+
+
 def minimal_keys(members: DataFrame, columns: Sequence[str]) -> list[tuple[str, ...]]:
     """The smallest column sets that no two rows of ``members`` agree in (NULL agrees with NULL).
 
-    Sets are tried by size, leaving out those that hold a key already found.
-    One pass estimates the distinct values of all sets of a size; only sets that
-    come near the number of rows are grouped to tell exactly. ``members`` holds
+    Sets are tried by size, leaving out those that hold a key already found. Two
+    rows that agree rule a set out, and most sets are ruled out by a few rows
+    that are alike; only the others are looked for in all rows. ``members`` holds
     distinct rows and is read several times: pass a written table.
     """
-    total, keys = members.count(), []
-    for size in range(1, len(columns) + 1 if total else 1):
-        open_sets = [c for c in combinations(columns, size) if not any(set(k) <= set(c) for k in keys)]
-        if not open_sets:
-            break
-        seen = members.agg(*[approximate_distinct(F.xxhash64(*c, *[F.isnull(x) for x in c])).alias(f"d{i}")
-                             for i, c in enumerate(open_sets)]).first()
-        # estimates are within one percent or so: a key never falls a tenth short
-        likely = [c for c, n in zip(open_sets, seen) if n > 0.9 * total]
-        keys += [c for c in likely if duplicate_keys(members, c, "_rows").isEmpty()]
+    alike, keys = _alike(members, columns), []
+    for size in range(1, len(columns) + 1 if len(alike) else 1):
+        for c in combinations(columns, size):
+            if not any(set(k) <= set(c) for k in keys if len(k) < size) and not alike.duplicated(list(c)).any() \
+                    and not _repeats(members, c):
+                keys.append(c)
     return keys
 
 

@@ -19,7 +19,7 @@ from strata.operators.quality import (approximate_distinct, approximate_profile,
                                       duplicate_keys, failed_conversions, minimal_keys, missing_values,
                                       quantiles_by_group, too_long)
 from strata.plans.schemas import MEASURES, ORDER_FIELDS, RETURN_FIELDS, TEXT_LIMIT
-from strata.session import checkpoint_dir
+from strata.session import scratch_path
 
 # -- returns and deduplication ---------------------------------------------------
 
@@ -364,10 +364,11 @@ KEY_CANDIDATES = {
 def natural_keys(silver: DataFrame) -> DataFrame:
     """Every minimal natural key of each entity in Silver, with how many members lack a part of it."""
     spark = silver.sparkSession
-    checkpoint_dir(spark)
     found = []
     for entity, columns in KEY_CANDIDATES.items():
-        members = silver.select(*columns).distinct().checkpoint()
+        path = scratch_path(spark, f"{entity}-members")
+        silver.select(*columns).distinct().write.parquet(path)
+        members = spark.read.parquet(path)
         keys = minimal_keys(members, columns)
         if keys:
             lacking = [F.count_if(reduce(operator.or_, [F.isnull(c) for c in key])).alias(f"k{i}")

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from strata.functions.convert import comma_decimal
+from strata.operators import quality
 from strata.operators.quality import minimal_keys
 from strata.plans import audits, jobs, payloads
 
@@ -83,6 +84,21 @@ def test_minimal_keys(spark):
     assert minimal_keys(table.limit(0), table.columns) == []
 
 
+def test_keys_are_told_from_all_rows(spark, monkeypatch):
+    # made-up rows: only one pair agrees in p, and few rows are looked at first
+    monkeypatch.setattr(quality, "ALIKE_ROWS", 2)
+    rows = [(max(i, 1), i % 7, 2 ** 60 + i if i % 5 else None) for i in range(300)]
+    table = spark.createDataFrame(rows, "p int, q int, r bigint")
+    assert sorted(minimal_keys(table, table.columns)) == brute_keys(rows, table.columns)
+
+
+def test_few_sets_are_looked_for_in_all_rows(spark, monkeypatch):
+    searched, repeats = [], quality._repeats
+    monkeypatch.setattr(quality, "_repeats", lambda rows, columns: searched.append(columns) or repeats(rows, columns))
+    table = spark.range(4000).selectExpr("id div 4 as a", "id % 4 as b", "id % 2 as c")
+    assert minimal_keys(table, table.columns) == [("a", "b")] and searched == [("a", "b")]
+
+
 def test_natural_keys_of_silver(spark, sf):
     silver = jobs.silver_rows(spark, sf)
     want = set()
