@@ -13,15 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.quality import CheckFailed
-from strata.plans.gold import CALENDAR_END, CALENDAR_START, build_calendar, merge_facts
-from strata.plans.pipeline import BATCH, batch_members, calendar_bounds, merge_dimension
+from strata.plans.gold import CALENDAR_END, CALENDAR_START, DIMENSIONS, build_calendar, merge_facts
+from strata.plans.pipeline import BATCH, calendar_bounds, merge_dimension
 from strata.plans.schemas import DIM_CITY, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, MEASURES, SOURCE_ROW
 from strata.plans.silver import REQUIRED, SILVER_ORDERS_SQL, typed
 from strata.sources import files
@@ -30,6 +30,12 @@ from strata.streaming.silver import start_merge
 
 # What Silver or a dimension requires of a line.
 REQUIRED_OF_MEMBERS = ("city", "country", "postal_code", "category", "sub_category", "product_name")
+# What a line says of its member of each dimension.
+MEMBER_COLUMNS = {
+    "customer": ("customer_id", "customer_name", "segment"),
+    "city": ("city", "postal_code", "country", "state", "region"),
+    "product": ("product_id", "category", "sub_category", "product_name"),
+}
 
 
 def stored_batches(warehouse: Warehouse, stream: str) -> set[int]:
@@ -37,6 +43,16 @@ def stored_batches(warehouse: Warehouse, stream: str) -> set[int]:
     return {meta["stream_batch"] for meta in warehouse.commits().values() if meta.get("stream") == stream}
 
 
+def outer_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of lines that agree in ``columns``, those with the least and the greatest row id, which becomes their batch.
+
+    They say all that a dimension takes from the lines, and most lines agree with
+    others: these are left out before the shuffle.
+    """
+    ends = F.array(F.min(SOURCE_ROW), F.max(SOURCE_ROW))
+    return lines.groupBy(*columns).agg(ends.alias("_ends")).select(*columns, F.explode("_ends").alias(BATCH))
+
+
 def store_in(warehouse: Warehouse, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """What :func:`strata.streaming.silver.start_merge` does with each micro-batch."""
     spark = warehouse.spark
@@ -57,8 +73,9 @@ def store_in(warehouse: Warehouse, checkpoint: str) -> Callable[[DataFrame, int]
                          + [~F.col(c).between(first, last) for c in ("order_date", "ship_date")])
             if found := lines.where(bad).limit(3).collect():
                 raise CheckFailed("streamed line", [r.asDict() for r in found])
-            # members take the values of their line with the greatest row id
-            for which, members in batch_members(lines.withColumn(BATCH, F.col(SOURCE_ROW))).items():
+            for which, columns in MEMBER_COLUMNS.items():
+                # members take the values of their line with the greatest row id
+                members = DIMENSIONS[which]["stage"](outer_lines(lines, columns), by=(BATCH,))
                 merge_dimension(warehouse, writes, which, members)
             merge_facts(warehouse, writes, lines)
             writes.commit(step="stream", stream=stream, stream_batch=number)

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from strata.plans.schemas import FACT_SALES
+from strata.plans.pipeline import BATCH, batch_members, latest_members
+from strata.plans.schemas import FACT_SALES, SOURCE_ROW
 from strata.sources.tables import Warehouse
 from strata.streaming.bronze import LANDED_LINE_SCHEMA, ingest_bronze, start_bronze_ingest
 from strata.streaming.silver import compact_silver, current_silver, upsert_silver
+from strata.plans.gold import DIMENSIONS
 from strata.plans.silver import kept_lines, typed
-from strata.streaming.warehouse import WAREHOUSE_FACTS_SQL, upsert_warehouse
+from strata.streaming.warehouse import MEMBER_COLUMNS, WAREHOUSE_FACTS_SQL, outer_lines, upsert_warehouse
 from tests.compare import diff
 
 
@@ -121,3 +123,16 @@ def test_warehouse_stream_restarts_and_replays(spark, sf, scratch):
     with pytest.raises(StreamingQueryException):
         upsert_warehouse(wh, early, returns, ckpt)
     assert multiset(Warehouse(spark, wh.root).read(FACT_SALES)) == facts
+
+
+def test_few_lines_tell_the_members_of_a_micro_batch(spark):
+    # made-up lines: a customer changes name twice, and two lines share the greatest row id
+    rows = [(f"{n:03}", "c1", "Ann" if n < 50 else "Anna") for n in range(100)] + [("099", "c1", "Anne"), ("007", "c2", "Bo")]
+    lines = spark.createDataFrame(rows, f"{SOURCE_ROW} string, customer_id string, customer_name string").withColumns(
+        {c: F.lit("x") for columns in MEMBER_COLUMNS.values() for c in columns if not c.startswith("customer_")})
+    few = outer_lines(lines, MEMBER_COLUMNS["customer"])
+    assert few.count() == 8  # two for each of four sets of values
+    every = batch_members(lines.withColumn(BATCH, F.col(SOURCE_ROW)))
+    for which, columns in MEMBER_COLUMNS.items():
+        some = DIMENSIONS[which]["stage"](outer_lines(lines, columns), by=(BATCH,))
+        assert multiset(latest_members(some, which)) == multiset(latest_members(every[which], which))
