@@ -3,9 +3,11 @@
 A line's key is the line without white space at its ends, A-Z lower-cased. Keys
 travel as 128-bit hashes with their document and position, never as text:
 
-1. rows (key, document, position) are range-partitioned on key and document and
-   sorted, so one pass over a partition marks each document's first occurrence
-   of a key; a line shared by a third of all documents spans many partitions;
+1. rows (key, document, position) are partitioned by the hash of key and document
+   and sorted, so one pass over a partition marks each document's first occurrence
+   of a key; a line shared by a third of all documents spans many partitions.
+   Ranges would do so too, but their bounds come from a sample, for which all
+   texts would be split and hashed twice;
 2. per key, the first occurrences are counted and the earliest is found, in one
    row per key and partition before the shuffle;
 3. positions of dropped lines are packed into 64-line words per document. A
@@ -47,7 +49,7 @@ def drop_bitmaps(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
              .select(F.unhex(F.md5(ascii_lower(F.col("line")))).alias("key"), "document", "doc_id", "position"))
     # the layout serves the window as it is: rows stream by, and those at a document's first position rank first
     # (repeated rows share a document key, and each has its own)
-    found = (lines.repartitionByRange(shuffle_partitions(docs.sparkSession), "key", "document")
+    found = (lines.repartition(shuffle_partitions(docs.sparkSession), "key", "document")
              .sortWithinPartitions("key", "document", "position")
              .withColumn("first", F.rank().over(Window.partitionBy("key", "document").orderBy("position")) == 1)
              .checkpoint())

@@ -86,6 +86,19 @@ def test_shared_lines(docs, empty, keep_first):
     assert lines.apply_bitmaps(empty, lines.drop_bitmaps(empty)).count() == 0
 
 
+def test_shared_lines_split_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(n):
+        read.add(1)
+        return n, f"line {n}\nboth"
+
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(range(20), 2).map(seen), "doc_id long, text string")
+    bitmaps = lines.drop_bitmaps(docs)
+    assert read.value == 20
+    assert bitmaps.count() == 20
+
+
 def test_conversation_snapshots_collapse(spark):
     # made-up chat turns; 1 and 2 are snapshots of 3, 4 repeats 3, 5 has odd rows
     turns = [(0, "user", "hi"), (1, "assistant", "yes?"), (2, "user", "bye")]
