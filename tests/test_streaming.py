@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.plans.pipeline import BATCH, batch_members, latest_members
-from strata.plans.schemas import FACT_SALES, SOURCE_ROW
+from strata.plans.schemas import FACT_SALES, SILVER_SCHEMA, SOURCE_ROW
 from strata.sources.tables import Warehouse
 from strata.streaming.bronze import LANDED_LINE_SCHEMA, ingest_bronze, start_bronze_ingest
+from strata.streaming import silver
 from strata.streaming.silver import compact_silver, current_silver, upsert_silver
 from strata.plans.gold import DIMENSIONS
 from strata.plans.silver import kept_lines, typed
@@ -59,6 +60,35 @@ def test_silver_upsert_equals_batch_silver(spark, sf, scratch):
     assert again.count() == expected.count()
 
 
+def test_reading_silver_shuffles_only_keys_of_several_batches(spark, scratch, monkeypatch):
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    os.makedirs(os.path.join(ckpt, "commits"))
+
+    def store(batch, row_ids):
+        """A made-up change log: order n holds one line, with the row id given for it."""
+        rows = spark.createDataFrame(list(row_ids.items()), "order_id string, row_id_text string").withColumns(
+            {"row_id": F.col("row_id_text").cast("int"), "product_id": F.lit("p")})
+        rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in SILVER_SCHEMA], "row_id_text").write.parquet(f"{log}/batch={batch:012d}")
+        open(os.path.join(ckpt, "commits", str(batch)), "w").close()
+
+    def read():
+        out = current_silver(spark, log, ckpt)
+        return out, {r.order_id: r.row_id for r in out.collect()}, out.count()
+
+    store(0, {str(n): f"{n + 10}" for n in range(50)})
+    out, found, rows = read()
+    assert found == {str(n): n + 10 for n in range(50)} and rows == 50
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    store(1, {"7": "9", "8": "10", "9": "19", "new": "5"})  # as text: greater, less, equal
+    expected = {str(n): n + 10 for n in range(50)} | {"7": 9, "new": 5}
+    out, found, rows = read()
+    assert found == expected and rows == 51
+    assert "LeftAnti" in out._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(silver, "MOST_REPEATED", 0)
+    assert read()[1:] == (expected, 51)
+
+
 def test_silver_upsert_resumes_and_stops_on_a_bad_line(spark, sf, scratch):
     landing = os.path.join(scratch, "landing")
     lines = land(spark, sf, landing)
