@@ -24,7 +24,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -47,8 +46,10 @@ ROUNDS = 3
 TRUST = (20, 4)       # occurrences of one id, and of two, from which their own successors weigh half
 MAX_BUCKETS = 50_000  # Spark takes up to 100,000
 AT_ONCE = 128         # windows worked on together: their numbers fit the processor's cache
+TEXTS = 128           # texts whose runs are looked up together, a multiple of 32
 _PARTS = TOPICS * KINDS + 2
 PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"  # no look-ahead: twice as fast to split by
+LEAF = 1 << 14        # characters encoded in one go: most texts have no seams to encode twice
 _FOLDED = 2048        # ids are folded to this many columns to tell topics apart
 
 
@@ -71,10 +72,33 @@ def run_keys(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
     return now, last, ((end + 1) * size + last) * size + now, (before * size + last) * size + now
 
 
-def _repeats(keys: np.ndarray) -> np.ndarray:
-    """How often each key occurs among ``keys``."""
-    place, _ = pd.factorize(keys)
-    return np.bincount(place)[place]
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys (none negative) in ascending order, equal ones as they come, and where each key's places start."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+    else:  # numbers that hold key and place sort several times as fast
+        ranked = np.sort(keys << bits | np.arange(len(keys)))
+        order = ranked & ((1 << bits) - 1)
+        ranked >>= bits
+    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(keys)])
+
+
+def _in_text(order: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """In the order of :func:`_in_order`: how often the key occurs in the same text."""
+    text = text[order]
+    new = np.append(True, text[1:] != text[:-1])[:len(text)]
+    new[starts] = True
+    sizes = np.diff(np.flatnonzero(new), append=len(text))
+    return np.repeat(sizes, sizes)
+
+
+def _back(order: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values in the given order, each at its place again."""
+    out = np.empty_like(values)
+    out[order] = values
+    return out
 
 
 class Runs:
@@ -89,14 +113,11 @@ class Runs:
         keys, place = np.unique(np.append(keys, own), return_index=True)  # the first of equals: the common count
         self.keys, self.n, self.single = np.append(keys, np.iinfo(np.int64).max), np.append(np.append(n, own_n)[place], 0), single
         self.alone = (single + 0.1) / (single + 0.1).sum()
-        self._places = pd.Index(self.keys)
 
-    def _count(self, keys: np.ndarray, text: np.ndarray | int) -> np.ndarray:
-        """Count of every key; with the number of each key's ``text``, that text's own occurrences are left out."""
-        above = (len(self.single) + 1) ** 3  # greater than all keys
-        place, found = pd.factorize(text * above + keys)
-        at = self._places.get_indexer(found % above if np.ndim(text) else found)  # -1, the last: not counted
-        return (self.n[at] - (np.bincount(place) if np.ndim(text) else 0))[place]
+    def _count(self, keys: np.ndarray, own: np.ndarray | int) -> np.ndarray:
+        """Count of every key without its ``own`` occurrences; fastest for ascending keys."""
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.n[at], 0) - own
 
     def chances(self, texts: list[np.ndarray], own: bool = True) -> np.ndarray:
         """Chance of every id and end after the last id, and after the last two.
@@ -105,11 +126,21 @@ class Runs:
         """
         end = len(self.single) - 1
         now, last, two, three = run_keys(texts, end)
-        text = 0 if own else np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
-        n_last, n_two, n_three = self.single[last], self._count(two, text), self._count(three, text)
-        starts, whole = last == end, self.single[end]
+        starts, whole, n_last = last == end, self.single[end], self.single[last]
+        text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+
+        def count(keys, order, first):
+            n = np.repeat(self._count(keys[order[first]], 0), np.diff(first, append=len(keys)))
+            return _back(order, n if own else n - _in_text(order, first, text))
+
+        order, first = _in_order(last * (end + 1) + now)
+        n_two = count(two, order, first)
+        place = _back(order, np.repeat(np.arange(len(first)), np.diff(first, append=len(now))))
+        # a run of three is one of two and the next id; a text's first id follows two ends
+        n_three = count(three, *_in_order(np.where(starts, len(first), np.append(0, place)[:-1]) * (end + 1) + now))
         if not own:
-            n_last = n_last - np.where(starts, 1, np.append(0, _repeats(text * (end + 1) + now))[:-1])
+            order, first = _in_order(now)
+            n_last = n_last - np.where(starts, 1, np.append(0, _back(order, _in_text(order, first, text)))[:-1])
             whole = whole - 1
         n_both = np.where(starts, whole, np.append(0, n_two)[:-1])
         after_one = (n_two + TRUST[0] * self.alone[now]) / (n_last + TRUST[0])
@@ -166,22 +197,21 @@ class MixtureAttention:
 
     def windows(self, texts: list[np.ndarray], chances: np.ndarray) -> tuple[np.ndarray, ...]:
         """Inputs (two blocks), targets (one block), their chances after runs, and text number of every window."""
-        before, after, owner = [], [], []
-        for k, ids in enumerate(texts):
-            blocks = -(-(len(ids) + 1) // BLOCK)
-            row = np.full((blocks + 1) * BLOCK, self.pad, np.int32)
-            row[BLOCK] = self.end
-            row[BLOCK + 1:BLOCK + 1 + len(ids)] = ids
-            aims = np.full(blocks * BLOCK, self.pad, np.int32)
-            aims[:len(ids)], aims[len(ids)] = ids, self.end
-            row = row.reshape(-1, BLOCK)
-            before.append(np.hstack([row[:-1], row[1:]]))
-            after.append(aims.reshape(-1, BLOCK))
-            owner.append(np.full(blocks, k))
-        aims = np.concatenate(after)
-        known = np.zeros((*aims.shape, 2), "f4")
-        known[aims != self.pad] = chances
-        return np.concatenate(before), aims, known, np.concatenate(owner)
+        now, last, *_ = run_keys(texts, self.end)
+        sizes = np.array([len(t) + 1 for t in texts])
+        blocks = -(-sizes // BLOCK)
+        first = np.cumsum(blocks) - blocks
+        at = np.arange(len(now)) + np.repeat(first * BLOCK - np.cumsum(sizes) + sizes, sizes)
+        seen = np.full((blocks.sum(), 2, BLOCK), self.pad, np.int32)
+        aims, known = np.full(blocks.sum() * BLOCK, self.pad, np.int32), np.zeros((blocks.sum() * BLOCK, 2), "f4")
+        aims[at], known[at] = now, chances
+        read = np.full_like(aims, self.pad)
+        read[at] = last
+        seen[:, 1] = read.reshape(-1, BLOCK)
+        seen[1:, 0] = seen[:-1, 1]
+        seen[first, 0] = self.pad
+        return (seen.reshape(-1, 2 * BLOCK), aims.reshape(-1, BLOCK), known.reshape(-1, BLOCK, 2),
+                np.repeat(np.arange(len(texts)), blocks))
 
     def _forward(self, seen: np.ndarray, aims: np.ndarray, after: np.ndarray):
         """Chance of every aim, and what the gradient needs.
@@ -245,8 +275,11 @@ class MixtureAttention:
         flat, n, step = self.flat().astype(float), 0, 0
         m, v = np.zeros_like(flat), np.zeros_like(flat)
         for k in range(0, len(texts), 32):
-            some = texts[k:k + 32]
-            seen, aims, after, _ = self.windows(some, runs.chances(some, own=False))
+            at = k % TEXTS
+            if not at:
+                some = texts[k:k + TEXTS]
+                *windows, owner = self.windows(some, runs.chances(some, own=False))
+            seen, aims, after = (x[slice(*np.searchsorted(owner, (at, at + 32)))] for x in windows)
             mixed = np.random.default_rng(k).permutation(len(seen))
             for part in np.array_split(mixed, -(-len(seen) // at_once)):
                 g, step, n = self.slopes(seen[part], aims[part], after[part]), step + 1, n + len(part)
@@ -304,8 +337,10 @@ def split_words(texts: list[np.ndarray], tokens: pa.Array) -> tuple[np.ndarray,
     words, owner = split.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
     real = pc.not_equal(words, "")  # white space at either end leaves an empty piece
     found = pa.concat_arrays([words.filter(real), pa.repeat("", len(texts))]).dictionary_encode()
+    _, cuts, letters = found.dictionary.buffers()
+    cuts, letters = np.frombuffer(cuts, np.int32)[:len(found.dictionary) + 1].tolist(), letters.to_pybytes() if letters else b""
     return (found.indices.to_numpy(), np.append(owner[real.to_numpy(zero_copy_only=False)], np.arange(len(texts))),
-            found.dictionary.cast(pa.binary()).to_pylist())
+            [letters[a:b] for a, b in zip(cuts, cuts[1:])])
 
 
 def _ids(column: pa.ChunkedArray | pa.Array, end: int) -> list[np.ndarray]:
@@ -414,10 +449,13 @@ def count_keys(texts: DataFrame, tokens: list[bytes], groups: int) -> DataFrame:
             ids[0 if known else 1].append(text)
         place, owner, words = split_words(texts, spelt)
         runs, n = np.unique(np.concatenate(run_keys(ids[0], end)[2:]), return_counts=True)
-        new = np.setdiff1d(np.concatenate(run_keys(ids[1], end)[2:]), runs)
+        # with counts, which are not needed here, numpy finds distinct numbers ten times as fast
+        asked, _ = np.unique(np.concatenate([runs, *run_keys(ids[1], end)[2:]]), return_counts=True)
+        known = np.zeros(len(asked), np.int64)
+        known[np.searchsorted(asked, runs)] = n
         rows = []
         for kind, share_of, keys, n in (("word", _word_share, _word_hashes(words), np.bincount(place[learnt[owner]], minlength=len(words))),
-                                        ("run", _run_share, np.append(runs, new), np.append(n, np.zeros(len(new), np.int64)))):
+                                        ("run", _run_share, asked, known)):
             order = np.argsort(keys, kind="stable")
             keys, n = keys[order], n[order]
             share = share_of(keys, groups)
@@ -510,7 +548,7 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
                        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("part"))
 
     def start():
-        bpe = TreeBpe(ranks, pattern=PATTERN)
+        bpe = TreeBpe(ranks, leaf=LEAF, pattern=PATTERN)
         return lambda texts: [[bpe.encode(_lowered(t).decode()).astype(np.min_scalar_type(end)).tobytes() for t in texts]]
 
     # written before the shuffle: a task that runs again must not deal its rows anew
@@ -534,7 +572,7 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str, group_rows: int =
         n, known, base = np.bincount(owner), np.bincount(owner[c[place] > 0], minlength=len(ids)), np.bincount(owner, logs[place])
         learnt = [t for t, out in zip(ids, texts["held_out"].to_pylist()) if not out]
         runs = Runs(*_unpacked(counts.filter(pc.equal(counts["kind"], "run"))), single, learnt)
-        own = np.concatenate([model.log10(ids[i:i + 32], runs) for i in range(0, len(ids), 32)])
+        own = np.concatenate([model.log10(ids[i:i + TEXTS], runs) for i in range(0, len(ids), TEXTS)])
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.repeat(pa.scalar(total, pa.int64()), len(n)),
                          "base_score": pa.array(base, pa.float64()), "score": pa.array(own, pa.float64())})

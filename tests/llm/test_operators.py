@@ -195,6 +195,27 @@ def test_common_counts_go_before_those_of_a_group():
     assert runs._count(keys, 0).tolist() == [70, 80, *own._count(keys[2:], 0)] and own._count(keys, 0).max() == 2
 
 
+@pytest.mark.parametrize("end", [9, 2 ** 19])  # with the greater ids, keys and places do not fit one number
+def test_chances_after_runs_against_brute_force(end):
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(0, 9, n) * (end // 9) for n in (0, 1, 30, 0, 200, 2)]
+    single = np.bincount(np.concatenate([np.append(t, end) for t in texts]), minlength=end + 1)
+    runs = attention.Runs(np.zeros(0, np.int64), np.zeros(0, np.int64), single, texts)
+    padded = [[end, end, *t.tolist(), end] for t in texts]
+    count = lambda some, n: Counter(tuple(t[i - n + 1:i + 1]) for t in some for i in range(2, len(t)))
+    for own in (True, False):
+        expected = []
+        for k, text in enumerate(padded):
+            others = padded if own else padded[:k] + padded[k + 1:]
+            one, two, three = (count(others, n) for n in (1, 2, 3))
+            for i in range(2, len(text)):
+                a, b, c = text[i - 2:i + 1]
+                first = (two[b, c] + attention.TRUST[0] * runs.alone[c]) / (one[b,] + attention.TRUST[0])
+                both = len(others) if i == 2 else two[a, b]
+                expected.append((first, (three[a, b, c] + attention.TRUST[1] * first) / (both + attention.TRUST[1])))
+        assert runs.chances(texts, own) == pytest.approx(np.array(expected))
+
+
 def test_scores_know_what_follows_two_ids(spark, ranks):
     # made-up texts: each letter follows from the two before it, and from neither alone
     texts = []
